@@ -60,7 +60,8 @@ def delivery_accounts(parsed: DataFrame) -> DataFrame:
 def split_sizes(split: Split) -> DataFrame:
     """Per split: its size, its rows whose movie is not in train (cold), and those whose pair is (seen)."""
     pairs = spool(split.train_totals("user_id", "movie_id"))
-    marked = split.held_out.join(pairs.select("user_id", "movie_id", F.lit(True).alias("seen")), ["user_id", "movie_id"], "left")
+    seen = pairs.select("user_id", "movie_id", F.lit(True).alias("seen"))
+    marked = split.held_out.join(seen, ["user_id", "movie_id"], "left")
     marked = lookup(marked, pairs.select("movie_id", F.lit(True).alias("warm")).distinct(), "movie_id")
     train = pairs.withColumns({"split": F.lit("train"), "seen": F.lit(True), "warm": F.lit(True)})
     held_out = marked.withColumns({"n_ratings": F.lit(1), "rating_sum": F.col("rating")}).select(*train.columns)
@@ -92,7 +93,8 @@ def time_leakage(split: Split) -> DataFrame:
         summed = running_total(timeline, [F.desc("ts")], F.col("n"), name, within)
         return summed.where("asked").select(*within, "ts", (F.col(name) - F.col("n")).alias(name))
 
-    rows = lookup(split.held_out, moments.groupBy("movie_id").agg(F.sum("n_ratings").alias("n_movie_train")), "movie_id")
+    per_movie = moments.groupBy("movie_id").agg(F.sum("n_ratings").alias("n_movie_train"))
+    rows = lookup(split.held_out, per_movie, "movie_id")
     rows = lookup(rows, later("n_movie_later", "movie_id"), "movie_id", "ts")
     rows = lookup(rows, later("n_all_later"), "ts")
     return rows.select("user_id", "recency_rank", "split", "movie_id", "n_movie_train", "n_movie_later", "n_all_later")

@@ -1,15 +1,19 @@
 """Hand NumPy one bounded block of rows at a time, with Spark doing the routing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastemill.functions.draws import uniform
+from tastemill.functions.vectors import to_matrix
+
 _MOST_PARTITIONS = 1 << 17
 
 
@@ -20,9 +24,17 @@ class Shape(NamedTuple):
     dims: int
 
 
+class Sample(NamedTuple):
+    """A bounded number of vectors out of a table of ``population``."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    population: int
+
+
 def shapes(*tables: DataFrame) -> list[Shape]:
     """Measure several tables with a ``features`` column in one job. All their vectors must be equally long."""
-    tagged = (table.select(F.lit(at).alias("table"), F.size("features").alias("dims")) for at, table in enumerate(tables))
+    tagged = (table.select(F.lit(at), F.size("features")).toDF("table", "dims") for at, table in enumerate(tables))
     found = union_all(*tagged).groupBy("table").agg(F.count("*"), F.min("dims"), F.max("dims")).collect()
     lengths = {length for _, _, *extremes in found for length in extremes}
     if len(lengths) > 1:
@@ -31,6 +43,27 @@ def shapes(*tables: DataFrame) -> list[Shape]:
     return [Shape(rows.get(at, 0), max(lengths, default=0)) for at in range(len(tables))]
 
 
+def sample_of(vectors: DataFrame, population: int, size: int, seed: int, purpose: str) -> Sample:
+    """At most ``size`` of a table's ``population`` vectors, in random order."""
+    draw = uniform(F.col("id"), seed, purpose)
+    rows = vectors.select("id", "features").where(draw < 1.25 * size / population).orderBy(draw).limit(size).toArrow()
+    return Sample(rows["id"].to_numpy(), to_matrix(rows["features"]), population)
+
+
+def sum_over(vectors: DataFrame, summary: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """Add up a ``summary`` of fixed ``shape`` over all batches of ``features``: per task, then cell by cell."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((summary(to_matrix(batch["features"])) for batch in batches), np.zeros(shape))
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "value": total.flat[cells]})
+
+    parts = vectors.select("features").mapInArrow(per_task, "cell long, value double")
+    sums, total = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow(), np.zeros(shape)
+    total.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
+    return total
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """The rows of all ``frames``, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

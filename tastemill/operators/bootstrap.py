@@ -76,6 +76,7 @@ def _quota(sizes: np.ndarray, stratum: int, resamples: int, seed: int) -> np.nda
     low, high, quota = 0, len(sizes), np.full(resamples, sizes.sum())
     while high - low > 1:
         middle = (low + high) // 2
-        lower = np.random.default_rng([seed, low, high]).binomial(quota, sizes[low:middle].sum() / sizes[low:high].sum())
+        chance = sizes[low:middle].sum() / sizes[low:high].sum()
+        lower = np.random.default_rng([seed, low, high]).binomial(quota, chance)
         low, high, quota = (low, middle, lower) if stratum < middle else (middle, high, quota - lower)
     return quota

@@ -1,29 +1,45 @@
-"""Segment a vector table by k-means."""
+"""Segment a vector table by k-means.
 
-from pyspark.ml.clustering import KMeans
+MLlib's ``KMeans`` cannot be given a start, and its own often leaves two distinct groups under one center. So the
+centers are seeded on a sample, and then moved by passes over the whole table until hardly a vector changes sides.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.centers import center_sums, means_of, seed_centers
+from tastemill.functions.closeness import nearest_center
 from tastemill.functions.draws import DEFAULT_SEED
-from tastemill.functions.vectors import distance
+from tastemill.functions.vectors import distance, to_matrix
+from tastemill.operators.blocks import sample_of, sum_over
 from tastemill.workspace import pin, pin_measured
 
+_SAMPLE_PER_CLUSTER = 200
+_MOST_PASSES = 100
+_SETTLED_SHARE = 0.995
+
 
-def segment(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED, starts: int = 1) -> DataFrame:
-    """``id, cluster_id, cluster_size, distance`` (to the cluster's mean), the best of some random ``starts``.
+def segment(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``id, cluster_id, cluster_size, distance``, the last being the distance to the cluster's mean.
 
     There are exactly ``k`` clusters unless there are fewer distinct vectors. They are numbered from 1 in order
     of their lowest id.
     """
-    points = vectors.select("id", "features", array_to_vector("features").alias("point"))
-    labelled = points.withColumn("label", F.lit(0))
-    if k > 1 and not points.isEmpty():
-        kmeans = KMeans(k=k, featuresCol="point", predictionCol="label", maxIter=60, tol=0.0)
-        models = [kmeans.setSeed(seed + start).fit(points) for start in range(starts)]
-        labelled = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    if k < 1:
+        raise ValueError("There must be at least one cluster.")
+    centers = _settled_centers(vectors, k, seed)
 
+    @F.arrow_udf("long")
+    def nearest(features: pa.Array) -> pa.Array:
+        return pa.array(nearest_center(to_matrix(features), centers))
+
+    labelled = vectors.select("id", "features", nearest("features").alias("label"))
     # K-means can leave clusters empty. Each is refilled with the worst-placed vector and its copies.
     for spare_label in range(k, 2 * k):
         members, n_clusters, any_mixed = _with_clusters(labelled)
@@ -35,13 +51,35 @@ def segment(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED, starts: int =
     return members.select("id", "cluster_id", "cluster_size", "distance")
 
 
+def _settled_centers(vectors: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Centers such that nearly every vector is nearest to the mean of its own cluster."""
+    n_vectors = vectors.count()
+    if not n_vectors:
+        return np.zeros((0, 0))
+    centers = seed_centers(sample_of(vectors, n_vectors, _SAMPLE_PER_CLUSTER * k, seed, "cluster").vectors, k, seed)
+    means = centers
+    for number in range(_MOST_PASSES):
+        sums = sum_over(vectors, partial(_regroup, centers, means), (len(means), means.shape[1] + 2))
+        if number and sums[:, -1].sum() >= _SETTLED_SHARE * n_vectors:
+            break
+        centers, means = means[sums[:, 0] > 0], means_of(sums[:, :-1])
+    return centers
+
+
+def _regroup(centers: np.ndarray, means: np.ndarray, batch: np.ndarray) -> np.ndarray:
+    """``center_sums`` by nearest mean, followed by how many vectors thereby stay with their center."""
+    labels = nearest_center(batch, means)
+    stayed = np.bincount(labels[labels == nearest_center(batch, centers)], minlength=len(means))
+    return np.column_stack([center_sums(batch, labels, len(means)), stayed])
+
+
 def _with_clusters(labelled: DataFrame) -> tuple[DataFrame, int, bool]:
     """Attach each vector's cluster. Also returns their number, and whether any holds different vectors."""
     fingerprint = F.xxhash64("features")
     clusters = labelled.groupBy("label").agg(
         F.count("*").alias("cluster_size"),
         F.min("id").alias("lowest_id"),
-        vector_to_array(Summarizer.mean(F.col("point"))).alias("mean"),
+        vector_to_array(Summarizer.mean(array_to_vector("features"))).alias("mean"),
         (F.min(fingerprint) != F.max(fingerprint)).alias("mixed"),
     )
     clusters, found = pin_measured(clusters, lowest_ids=F.collect_list("lowest_id"), mixed=F.max("mixed"))

@@ -90,7 +90,8 @@ def _count_common(audiences: pa.Table) -> _Overlap:
         reached = np.cumsum(lengths)
         entries = np.repeat(ends[first:last] - reached, lengths) + np.arange(reached[-1])
         common[row] = np.bincount(rated[entries], minlength=len(right))
-    return _Overlap(left["movie_id"].to_numpy(), np.diff(left_offsets), right["movie_id"].to_numpy(), right_sizes, common)
+    left_ids, right_ids = left["movie_id"].to_numpy(), right["movie_id"].to_numpy()
+    return _Overlap(left_ids, np.diff(left_offsets), right_ids, right_sizes, common)
 
 
 def _add_counts(shards: pa.Table) -> _Overlap:

@@ -26,7 +26,8 @@ def component_correlations(vectors: DataFrame, attributes: DataFrame, names: Seq
         value, coordinate = F.col(name), F.when(F.col(name).isNotNull(), F.col("coordinate"))
         both_vary = (F.min(value) < F.max(value)) & (F.min(coordinate) < F.max(coordinate))
         ratio = F.try_divide(F.covar_pop(value, coordinate), F.stddev_pop(value) * F.stddev_pop(coordinate))
-        return F.struct(F.lit(name).alias("attribute"), F.count(value).alias("n"), F.when(both_vary, ratio).alias("correlation"))
+        correlation = F.when(both_vary, ratio).alias("correlation")
+        return F.struct(F.lit(name).alias("attribute"), F.count(value).alias("n"), correlation)
 
     found = rows.groupBy("component").agg(F.array(*map(pearson, names)).alias("found"))
     return found.select("component", F.inline("found")).select("attribute", "component", "n", "correlation")

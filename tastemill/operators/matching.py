@@ -101,7 +101,7 @@ def candidates_to_tiles(candidates: DataFrame) -> DataFrame:
     step = F.col("candidate_parts")
     start = F.col("first_tile") + bucket(step, "id")
     tiles = F.sequence(start, start + (F.col("query_parts") - 1) * step, step)
-    return candidates.select(F.explode(tiles).alias("block"), F.col("id").alias("match"), F.col("features").alias("vector"))
+    return candidates.select(F.explode(tiles), "id", "features").toDF("block", "match", "vector")
 
 
 def match_tiles(
@@ -137,7 +137,9 @@ def _query_offset(identifier: str) -> Column:
     return bucket(F.col("query_parts"), identifier) * F.col("candidate_parts")
 
 
-def _barred_to_tiles(barred: DataFrame, queries: DataFrame, candidates: DataFrame, tiling: dict[str, Column]) -> DataFrame:
+def _barred_to_tiles(
+    barred: DataFrame, queries: DataFrame, candidates: DataFrame, tiling: dict[str, Column]
+) -> DataFrame:
     """Send each barred pair to the one tile that compares it. Pairs that no tile compares are dropped."""
     pairs = barred.select("id", "match").distinct()
     for name, table in (("match", candidates), ("id", queries)):

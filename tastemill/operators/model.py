@@ -62,7 +62,7 @@ def recommend_unseen(
     """
     raters = ratings.select(F.col("user_id").alias("id")).distinct()
     newcomers = raters.join(model.users, "id", "anti").withColumn("features", F.array(F.lit(1.0)))
-    popular = rating_totals(ratings, F.col("movie_id").alias("id")).select("id", F.array(damped_mean(prior)).alias("features"))
+    popular = rating_totals(ratings, "movie_id").select("movie_id", F.array(damped_mean(prior))).toDF("id", "features")
     seen = ratings.select(F.col("user_id").alias("id"), F.col("movie_id").alias("match"))
 
     def lists(source: FactorModel, origin: str) -> DataFrame:

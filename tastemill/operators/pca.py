@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import to_lists, to_matrix
+from tastemill.operators.blocks import sum_over
 
 
 class Components(NamedTuple):
@@ -27,10 +28,12 @@ class Components(NamedTuple):
 
 def moments(vectors: DataFrame, origin: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
     """The number, the sum and the summed outer products of all ``features``, taken relative to ``origin``."""
-    sums = vectors.select("features").mapInArrow(partial(_partition_moments, origin), "cell long, value double")
-    cells = sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    matrix = np.zeros((len(origin) + 1, len(origin) + 1))
-    matrix.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
+
+    def products(batch: np.ndarray) -> np.ndarray:
+        extended = np.column_stack([np.ones(len(batch)), batch - origin])
+        return extended.T @ extended
+
+    matrix = sum_over(vectors, products, (len(origin) + 1, len(origin) + 1))
     return int(matrix[0, 0]), matrix[0, 1:], matrix[1:, 1:]
 
 
@@ -81,15 +84,6 @@ def variance_spectrum(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _partition_moments(origin: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    matrix = np.zeros((len(origin) + 1, len(origin) + 1))
-    for batch in batches:
-        extended = np.column_stack([np.ones(len(batch)), to_matrix(batch["features"]) - origin])
-        matrix += extended.T @ extended
-    if matrix[0, 0]:
-        yield pa.record_batch({"cell": np.arange(matrix.size), "value": matrix.ravel()})
-
-
 def _project(mean: np.ndarray, axes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         # Unlike a matrix product, einsum gives identical vectors identical coordinates to the last bit.

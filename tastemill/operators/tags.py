@@ -77,6 +77,7 @@ def _joined_tags() -> Column:
 def _contributions(tags: DataFrame, occurrences: dict[str, DataFrame], unit: str, units: Column) -> DataFrame:
     """Per ``unit`` of the array ``units`` made from a tag, how often each table of occurrences contributes it."""
     labelled = union_all(*(rows.select("movie_id", F.lit(name).alias("source")) for name, rows in occurrences.items()))
-    per_movie = labelled.groupBy("movie_id").agg(*(F.count_if(F.col("source") == name).alias(name) for name in occurrences))
+    counts = (F.count_if(F.col("source") == name).alias(name) for name in occurrences)
+    per_movie = labelled.groupBy("movie_id").agg(*counts)
     weighted = lookup(tag_counts(tags), per_movie, "movie_id", how="inner").withColumn(unit, F.explode(units))
     return weighted.groupBy(unit).agg(*(F.sum(F.col(name) * F.col("copies")).alias(name) for name in occurrences))

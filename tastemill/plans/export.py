@@ -33,7 +33,8 @@ def export_model(
     Returns ``predictions`` (``user_id, relevant, recommended``), whose lists ``prediction_lines`` repeats as text.
     """
     stored, factors = read_split(spark, split), load_model(spark, model)
-    table, text, *_ = claim(spark, output, "predictions", "prediction_lines", "popularity", *SAMPLES, overwrite=overwrite)
+    outputs = "predictions", "prediction_lines", "popularity", *SAMPLES
+    table, text, *_ = claim(spark, output, *outputs, overwrite=overwrite)
     store_popularity(stored, output, prior)
     export_samples(spark, model, output, seed=seed)
     lists = recommendation_lists(factors, length, stored.test)
@@ -42,7 +43,9 @@ def export_model(
     return predictions
 
 
-def export_popularity(spark: SparkSession, split: str, output: str, prior: int = DEFAULT_PRIOR, overwrite: bool = False) -> DataFrame:
+def export_popularity(
+    spark: SparkSession, split: str, output: str, prior: int = DEFAULT_PRIOR, overwrite: bool = False
+) -> DataFrame:
     """Write every train movie's totals and damped mean as the CSV folder ``popularity``, and return it."""
     return store_popularity(read_split(spark, split), output, prior, overwrite)
 
@@ -64,10 +67,12 @@ def export_samples(
 ) -> DataFrame:
     """Print a random sample of each side's vectors to a text folder. Returns the stored ``side, line``."""
     sides = load_model(spark, model).sides()
-    folders = dict(zip(sides, claim(spark, output, *SAMPLES, overwrite=overwrite)))
-    for side, fraction in (("user", user_fraction), ("movie", movie_fraction)):
-        print_vectors(sample_vectors(sides[side], fraction, seed, side)).write.text(folders[side])
-    return union_all(*(spark.read.text(folder).select(F.lit(side), "value").toDF("side", "line") for side, folder in folders.items()))
+    folders = claim(spark, output, *SAMPLES, overwrite=overwrite)
+    stored = []
+    for side, fraction, folder in zip(sides, (user_fraction, movie_fraction), folders):
+        print_vectors(sample_vectors(sides[side], fraction, seed, side)).write.text(folder)
+        stored.append(spark.read.text(folder).select(F.lit(side).alias("side"), F.col("value").alias("line")))
+    return union_all(*stored)
 
 
 def export_serving_lists(

@@ -36,7 +36,12 @@ def merge_catalog(spark: SparkSession, movies: str, deliveries: str, output: str
 
 
 def import_vectors(
-    spark: SparkSession, user_dump: str, movie_dump: str, output: str, dimensions: int = dumps.DIMENSIONS, overwrite: bool = False
+    spark: SparkSession,
+    user_dump: str,
+    movie_dump: str,
+    output: str,
+    dimensions: int = dumps.DIMENSIONS,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Load printed vectors into the tables ``user_vectors`` and ``movie_vectors``. Returns ``side, id, features``."""
     tables = (

@@ -31,7 +31,8 @@ def upsert_ratings(spark: SparkSession, history: str, deliveries: str, output: s
     changes, found = pin_measured(merging.rating_changes(before, delivered), n=F.count("*"))
     if found["n"]:
         table.upsert(table.latest_version() + 1, changes.drop("change_type"))
-    return before.join(changes, merging.RATING_KEY, "anti").withColumn("change_type", F.lit("kept")).unionByName(changes)
+    kept = before.join(changes, merging.RATING_KEY, "anti").withColumn("change_type", F.lit("kept"))
+    return kept.unionByName(changes)
 
 
 def refresh_popular(

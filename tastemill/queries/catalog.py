@@ -20,7 +20,18 @@ from tastemill.queries import (
 from tastemill.sources.files import claim
 from tastemill.sources.tables import write_parquet
 
-_MODULES = (splitting, ingestion, descriptions, baseline, training, recommendations, metrics, errors, factor_space, streams)
+_MODULES = (
+    splitting,
+    ingestion,
+    descriptions,
+    baseline,
+    training,
+    recommendations,
+    metrics,
+    errors,
+    factor_space,
+    streams,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

@@ -38,6 +38,8 @@ def build_session(name: str) -> SparkSession:
     return (
         SparkSession.builder.appName(name)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Recording the Python call site of every column expression makes building a plan several times slower.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 

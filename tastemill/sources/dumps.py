@@ -15,7 +15,8 @@ _DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
 
 def print_vectors(vectors: DataFrame) -> DataFrame:
     """One ``line`` of the form ``Row(id=7, features=[0.5, -1.25e-5])`` per vector. No digit is lost."""
-    values = F.replace(F.array_join(F.col("features").cast("array<double>").cast("array<string>"), ", "), F.lit("E"), F.lit("e"))
+    numbers = F.col("features").cast("array<double>").cast("array<string>")
+    values = F.translate(F.array_join(numbers, ", "), "E", "e")
     return vectors.select(F.format_string("Row(id=%d, features=[%s])", "id", values).alias("line"))
 
 
@@ -63,4 +64,5 @@ def _parse_rows(lines: DataFrame, printed: tuple[str, str], item: str, kind: str
 
 def _with_status(rows: DataFrame, well_shaped: Column, usable: Column, names: tuple[str, str]) -> DataFrame:
     status = F.when(well_shaped & usable & F.col("key").isNotNull(), "accepted").when(well_shaped, "bad_value")
-    return rows.withColumn("status", status.otherwise("bad_shape")).withColumnsRenamed(dict(zip(("key", "items"), names)))
+    rows = rows.withColumn("status", status.otherwise("bad_shape"))
+    return rows.withColumnsRenamed({"key": names[0], "items": names[1]})

@@ -32,7 +32,8 @@ def claim(spark: SparkSession, root: str, *names: str, overwrite: bool = False)
         raise FileExistsError(f"{root} already holds {', '.join(taken)}. Ask to overwrite, or choose another folder.")
     for name in taken:
         system, location = _locate(spark, f"{root}/{name}")
-        if not system.rename(location, _locate(spark, f"{root}/_replaced-{uuid.uuid4().hex[:8]}-{name.replace('=', '-')}")[1]):
+        _, aside = _locate(spark, f"{root}/_replaced-{uuid.uuid4().hex[:8]}-{name.replace('=', '-')}")
+        if not system.rename(location, aside):
             raise OSError(f"Could not set {root}/{name} aside.")
     return [f"{root}/{name}" for name in names]
 

@@ -24,6 +24,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.repartition(cores, "line_id") if 2 * lines.rdd.getNumPartitions() <= cores else lines
 
 
+def source_file_name() -> Column:
+    """The ``file_name`` that a row was read from. Spark reports it percent-encoded."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that later filters read, instead of being given their own copy of a costly expression."""
     return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
@@ -45,7 +50,7 @@ def _numbered_text(spark: SparkSession, path: str) -> DataFrame:
     read = spark.read.text(path, lineSep="\n").select(
         "_metadata.file_path",
         "_metadata.file_block_start",
-        "_metadata.file_name",
+        source_file_name(),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line"),
     )

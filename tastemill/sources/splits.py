@@ -26,7 +26,8 @@ def write_split(labelled: DataFrame, root: str) -> None:
 def read_split_rows(spark: SparkSession, root: str, *names: str) -> DataFrame:
     """The rows of the named splits, or of all three, with their ``split``."""
     reader = spark.read.options(**CSV_DIALECT).schema(SPLIT_ROWS)
-    return union_all(*(reader.csv(f"{root}/{FOLDERS[name]}").withColumn("split", F.lit(name)) for name in names or FOLDERS))
+    parts = (reader.csv(f"{root}/{FOLDERS[name]}").withColumn("split", F.lit(name)) for name in names or FOLDERS)
+    return union_all(*parts)
 
 
 def read_split(spark: SparkSession, root: str) -> Split:

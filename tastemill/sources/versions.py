@@ -39,7 +39,7 @@ class VersionedTable:
         snapshot = reader.parquet(folders.pop(min(folders)))
         if not folders:
             return snapshot
-        log = union_all(*(reader.parquet(path).withColumn("_version", F.lit(number)) for number, path in folders.items()))
+        log = union_all(*(reader.parquet(path).withColumn("_version", F.lit(n)) for n, path in folders.items()))
         newest = log.groupBy(*self.key).agg(F.max_by(F.struct(*snapshot.columns), "_version").alias("row"))
         return self._overlay(snapshot, newest.select("row.*"))
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tastemill.functions.ratings import RATING_COLUMNS
 from tastemill.sources.deliveries import RATING_FILES
@@ -21,11 +22,12 @@ def follow_deliveries(
     """
     parsed = RATING_FILES.parse(stream_lines(spark, deliveries, files_per_batch))
     fresh = accepted(parsed).select(*RATING_COLUMNS).mapInArrow(_thin_out_copies, RATINGS).dropDuplicates()
-    writers = (
-        rows.writeStream.format("parquet").options(path=f"{output}/{name}", checkpointLocation=f"{output}/_progress/{name}")
-        for name, rows in (("ratings", fresh), ("quarantine", rejected(parsed)))
-    )
-    run(spark, *writers, every=every)
+
+    def appending(rows: DataFrame, name: str) -> DataStreamWriter:
+        places = {"path": f"{output}/{name}", "checkpointLocation": f"{output}/_progress/{name}"}
+        return rows.writeStream.format("parquet").options(**places)
+
+    run(spark, appending(fresh, "ratings"), appending(rejected(parsed), "quarantine"), every=every)
     return spark.read.schema(RATINGS).parquet(f"{output}/ratings")
 
 

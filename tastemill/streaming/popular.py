@@ -8,7 +8,7 @@ from tastemill.operators.holdout import valid_ratings
 from tastemill.operators.popularity import DEFAULT_PRIOR, LIST_LENGTH, rating_totals, top_movies
 from tastemill.sources.versions import VersionedTable
 from tastemill.streaming.runner import FILES_PER_BATCH, each_batch, run, stream_ratings
-from tastemill.workspace import pin_measured
+from tastemill.workspace import pin, pin_measured
 
 _LIST = "pos long, movie_id long, n_ratings long, score double"
 _MONTH_TOTALS = "rating_month string, movie_id long, n_ratings long, rating_sum double"
@@ -27,7 +27,8 @@ def follow_popular(
     published = VersionedTable(spark, f"{output}/list", _LIST, ["pos"])
 
     def publish(totals: DataFrame, batch: int) -> None:
-        published.replace(batch, top_movies(totals, prior, length).drop("rating_sum"))
+        # Spark saves a batch's state only if the batch is computed, which a replay would otherwise skip.
+        published.replace(batch, pin(top_movies(totals, prior, length).drop("rating_sum")))
 
     stream = rating_totals(valid_ratings(stream_ratings(spark, ratings, files_per_batch)), "movie_id")
     run(spark, each_batch(stream, output, publish, "complete"), every=every)
@@ -53,7 +54,8 @@ def follow_monthly_popular(
         affected = totals.read().where(F.col("rating_month").isin(found["months"]))
         lists.upsert(batch, top_movies(affected, prior, length, per=["rating_month"]).drop("rating_sum"))
 
-    dated = valid_ratings(stream_ratings(spark, ratings, files_per_batch)).withColumn("rating_month", utc_month(F.col("ts")))
-    stream = rating_totals(dated.dropna(subset="rating_month"), "rating_month", "movie_id")
+    arriving = valid_ratings(stream_ratings(spark, ratings, files_per_batch))
+    dated = arriving.withColumn("rating_month", utc_month(F.col("ts"))).dropna(subset="rating_month")
+    stream = rating_totals(dated, "rating_month", "movie_id")
     run(spark, each_batch(stream, output, update, "update"), every=every)
     return lists.read()

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tastemill.session import configured
 from tastemill.sources.files import holds_parquet
-from tastemill.sources.lines import LINES
+from tastemill.sources.lines import LINES, source_file_name
 from tastemill.sources.tables import CSV_DIALECT, RATINGS
 
 FILES_PER_BATCH = 1000
@@ -20,7 +20,9 @@ _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def stream_ratings(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """Typed ratings from Parquet or headered CSV files as they appear under ``path``."""
     reader = spark.readStream.schema(RATINGS).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(_pattern(path)) if holds_parquet(spark, path) else reader.options(**CSV_DIALECT).csv(_pattern(path))
+    if holds_parquet(spark, path):
+        return reader.parquet(_pattern(path))
+    return reader.options(**CSV_DIALECT).csv(_pattern(path))
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
@@ -29,10 +31,12 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFr
     if holds_parquet(spark, path):
         return reader.schema(LINES).parquet(_pattern(path))
     text = reader.text(_pattern(path), lineSep="\n")
-    return text.select(F.lit(None).cast("long").alias("line_id"), "_metadata.file_name", F.col("value").alias("line"))
+    return text.select(F.lit(None).cast("long").alias("line_id"), source_file_name(), F.col("value").alias("line"))
 
 
-def each_batch(stream: DataFrame, output: str, store: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, output: str, store: Callable[[DataFrame, int], None], mode: str = "append"
+) -> DataStreamWriter:
     """Hand each batch and its number to ``store``. After a stop, Spark replays the open batch under the same number."""
     return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/_progress").foreachBatch(store)
 

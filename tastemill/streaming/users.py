@@ -25,7 +25,12 @@ _VECTORS = "user_id long, n_ratings long, features array<double>"
 
 
 def follow_latest_ratings(
-    spark: SparkSession, ratings: str, output: str, keep: int = 3, files_per_batch: int = FILES_PER_BATCH, every: str = ""
+    spark: SparkSession,
+    ratings: str,
+    output: str,
+    keep: int = 3,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str = "",
 ) -> DataFrame:
     """Keep each user's latest ratings by event time, and their number of ratings, in ``latest``. Returns it."""
     table = VersionedTable(spark, f"{output}/latest", _LATEST, ["user_id", "recency_rank"])
