@@ -1,6 +1,6 @@
 """Check what the models silently assume about ratings, deliveries, splits and saved vectors."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import RATING_COLUMNS, is_valid, on_scale
@@ -11,6 +11,9 @@ from tastemill.operators.ordering import running_total
 from tastemill.operators.skew import lookup
 from tastemill.workspace import spool
 
+# Spans of 2 ** 21 seconds are about 24 days long.
+_SPAN_BITS = 21
+
 
 def rating_quality(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``check_name, n_rows, share`` for ten checks of raw ratings. A row counts under every check it meets."""
@@ -82,19 +85,27 @@ def split_sizes(split: Split) -> DataFrame:
 def time_leakage(split: Split) -> DataFrame:
     """For each held-out row, the train rows of its movie, and those of its movie and of all that are later.
 
-    Joining on "later than" would be quadratic. Held-out moments are instead slipped into the timeline of
-    train, where a running total from the newest end gives the answer.
+    Joining on "later than" would be quadratic. Held-out moments are instead slipped into the timeline of train.
+    Time is cut into spans: a window counts within a span, which has at most one row per second however crowded
+    it is, and a running total adds the later spans.
     """
-    train = split.train_totals("movie_id", "ts").select("movie_id", "ts", "n_ratings", F.lit(False).alias("asked"))
-    moments = spool(train.union(split.held_out.select("movie_id", "ts", F.lit(0), F.lit(True))))
+    train = split.ledger.select("movie_id", "ts", "copies", F.lit(False).alias("asked"))
+    both = train.union(split.held_out.select("movie_id", "ts", F.lit(0), F.lit(True)))
+    both = both.withColumn("span", F.shiftright("ts", _SPAN_BITS))
 
-    def later(name: str, *within: str) -> DataFrame:
-        timeline = moments.groupBy(*within, "ts").agg(F.sum("n_ratings").alias("n"), F.max("asked").alias("asked"))
-        summed = running_total(timeline, [F.desc("ts")], F.col("n"), name, within)
-        return summed.where("asked").select(*within, "ts", (F.col(name) - F.col("n")).alias(name))
+    def merged(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("copies").alias("copies"), F.max("asked").alias("asked"))
 
-    per_movie = moments.groupBy("movie_id").agg(F.sum("n_ratings").alias("n_movie_train"))
-    rows = lookup(split.held_out, per_movie, "movie_id")
+    def later(name: str, *within: str) -> DataFrame:
+        spans = running_total(merged(by_span, *within, "span"), [F.desc("span")], F.col("copies"), "so_far", within)
+        spans = spans.where("asked").select(*within, "span", (F.col("so_far") - F.col("copies")).alias("beyond"))
+        seconds = merged(both, *within, "span", "ts").join(spans, [*within, "span"])
+        newer = Window.partitionBy(*within, "span").orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, 0)
+        counted = seconds.withColumn(name, F.col("beyond") + F.sum("copies").over(newer) - F.col("copies"))
+        return counted.where("asked").select(*within, "ts", name)
+
+    by_span = spool(merged(both, "movie_id", "span"))
+    rows = lookup(split.held_out, by_span.groupBy("movie_id").agg(F.sum("copies").alias("n_movie_train")), "movie_id")
     rows = lookup(rows, later("n_movie_later", "movie_id"), "movie_id", "ts")
     rows = lookup(rows, later("n_all_later"), "ts")
     return rows.select("user_id", "recency_rank", "split", "movie_id", "n_movie_train", "n_movie_later", "n_all_later")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tastemill.functions.draws import uniform
 from tastemill.functions.vectors import to_matrix
+from tastemill.session import limits
 
 _MOST_PARTITIONS = 1 << 17
 
@@ -74,6 +75,12 @@ def parts_of(total: float, each: float) -> int:
     return max(1, int(-(-total // max(each, 1))))
 
 
+def spread(stored: DataFrame, key: str) -> DataFrame:
+    """Ahead of costly work per row, shuffle a stored table by a unique ``key`` if it would leave most cores idle."""
+    cores = limits(stored.sparkSession).cores
+    return stored.repartition(cores, key) if 2 * stored.rdd.getNumPartitions() <= cores else stored
+
+
 def place(frame: DataFrame, partitions: int) -> DataFrame:
     """Deal the numbered ``block``s out over partitions in turn. Hashing would put some in the same one."""
     return frame.repartitionById(min(partitions, _MOST_PARTITIONS), "block")

@@ -145,11 +145,13 @@ def _barred_to_tiles(
     for name, table in (("match", candidates), ("id", queries)):
         pairs = lookup(pairs, sized(table.select(F.col("id").alias(name)), stored=True), name, how="semi")
     tile = _query_offset("id") + bucket(F.col("candidate_parts"), "match")
-    return pairs.withColumns(tiling).select(tile.alias("block"), "match", F.col("id").alias("barred_for"))
+    # An empty vector marks these rows, since Spark converts long runs of null arrays to Arrow in quadratic time.
+    rows = pairs.withColumns(tiling).select(tile, "match", F.array(), "id")
+    return rows.toDF("block", "match", "vector", "barred_for")
 
 
 def _match_tile(k: int, measure: Measure, skip_self: bool, queries: pa.Table, offered: pa.Table) -> pa.Table:
-    is_vector = pc.is_valid(offered["vector"])
+    is_vector = pc.greater(pc.list_value_length(offered["vector"]), 0)
     candidates = offered.filter(is_vector).sort_by("match")
     lengths, matches, values = np.zeros(len(queries), int), np.zeros(0, np.int64), np.zeros(0)
     if len(queries) and len(candidates):

@@ -82,7 +82,7 @@ def likely_audience(model: FactorModel, ratings: DataFrame, length: int) -> Data
 def predict(model: FactorModel, pairs: DataFrame, drop_unknown: bool = False) -> DataFrame:
     """Add the unclipped ``prediction`` to ``user_id, movie_id`` rows. It is null if either has no vector."""
     scored = _with_vectors(model, pairs, "inner" if drop_unknown else "left")
-    return scored.select(*pairs.columns, dot(F.col("user_vector"), F.col("movie_vector")).alias("prediction"))
+    return scored.select(*pairs.columns, dot("user_vector", "movie_vector").alias("prediction"))
 
 
 def full_ranks(model: FactorModel, pairs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tastemill.workspace import pin_measured
 _DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # The history is booked under a day that sorts before every delivery.
 _HISTORY = ""
-_DAY_TOTALS = "delivery_day string, movie_id long, n_ratings long, rating_sum double"
+_FILE_TOTALS = "delivery_day string, file_name string, movie_id long, n_ratings long, rating_sum double"
 _DAY_LISTS = "delivery_day string, pos long, movie_id long, n_ratings long, score double"
 
 
@@ -45,20 +45,21 @@ def refresh_popular(
 ) -> DataFrame:
     """Merge deliveries into the stored movie ``totals``, and write and return each day's list as ``lists``.
 
-    A line's day is the first date in its file's name, and ``deliveries`` must hold all files of each day it
-    touches. Totals are stored per day, so merging a day again replaces it and can never count it twice.
+    A line's day is the first date in its file's name; files without one are passed over. Totals are stored per
+    file, so files may come in any order and grouping, and one that is merged again can never count twice.
     """
-    totals = VersionedTable(spark, f"{output}/totals", _DAY_TOTALS, ["delivery_day", "movie_id"])
+    totals = VersionedTable(spark, f"{output}/totals", _FILE_TOTALS, ["delivery_day", "file_name", "movie_id"])
     lists = VersionedTable(spark, f"{output}/lists", _DAY_LISTS, ["delivery_day", "pos"])
     if totals.latest_version() < 0:
-        old = valid_ratings(read_ratings(spark, history))
-        totals.replace(0, popularity.rating_totals(old, F.lit(_HISTORY).alias("delivery_day"), "movie_id"))
+        old = popularity.rating_totals(valid_ratings(read_ratings(spark, history)), "movie_id")
+        totals.replace(0, old.withColumns({"delivery_day": F.lit(_HISTORY), "file_name": F.lit(_HISTORY)}))
 
     lines = read_lines(spark, deliveries).withColumn("delivery_day", F.regexp_extract("file_name", _DAY, 0))
-    delivered = accepted(RATING_FILES.parse(lines.where(F.col("delivery_day") != "")))
-    totals.upsert(totals.latest_version() + 1, popularity.rating_totals(delivered, "delivery_day", "movie_id"))
+    delivered = RATING_FILES.parse(lines).where((F.col("status") == "accepted") & (F.col("delivery_day") != ""))
+    totals.upsert(totals.latest_version() + 1, popularity.rating_totals(delivered, *totals.key))
 
-    stored, found = pin_measured(totals.read(), days=F.collect_set("delivery_day"))
+    by_day = popularity.add_totals(totals.read().drop("file_name"), "delivery_day", "movie_id")
+    stored, found = pin_measured(by_day, days=F.collect_set("delivery_day"))
     to_date = popularity.totals_to_date(stored, "delivery_day", sorted(set(found["days"]) - {_HISTORY}))
     daily = popularity.top_movies(to_date, prior, length, per=["delivery_day"])
     lists.replace(lists.latest_version() + 1, daily.drop("rating_sum"))

@@ -7,9 +7,9 @@ and so of no interest, or is broken, in which case the status gives the reason.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.operators.blocks import spread
 from tastemill.operators.ordering import running_total
 from tastemill.operators.skew import lookup
-from tastemill.session import limits
 from tastemill.sources.files import holds_parquet
 from tastemill.workspace import spool
 
@@ -19,9 +19,7 @@ LINES = "line_id long, file_name string, line string"
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files, taken to have arrived in order of their paths, or a Parquet table of their lines."""
     lines = spark.read.schema(LINES).parquet(path) if holds_parquet(spark, path) else _numbered_text(spark, path)
-    # Parsing costs far more than reading, so a few small files are worth spreading over the idle cores.
-    cores = limits(spark).cores
-    return lines.repartition(cores, "line_id") if 2 * lines.rdd.getNumPartitions() <= cores else lines
+    return spread(lines, "line_id")
 
 
 def source_file_name() -> Column:

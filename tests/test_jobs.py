@@ -55,10 +55,11 @@ def test_merging_ratings_again_changes_nothing(spark, tmp_path, out):
 
 def test_daily_refresh_counts_late_and_repeated_days_once(spark, tmp_path, out):
     history = write_lines(tmp_path / "history.csv", RATING_HEADER, "1,10,4,5")
-    first = write_lines(tmp_path / "r_2025-01-01.csv", "2,20,5,6", "3,20,5,6")
+    late = [write_lines(tmp_path / f"r_2025-01-01_{part}.csv", "2,20,5,6") for part in "ab"]
     second = write_lines(tmp_path / "r_2025-01-02.csv", "2,10,5,7")
     refresh.refresh_popular(spark, history, second, out, prior=1)
-    refresh.refresh_popular(spark, "never read", first, out, prior=1)
+    for delivery in late:
+        refresh.refresh_popular(spark, "never read", delivery, out, prior=1)
     assert rows(refresh.refresh_popular(spark, "never read", second, out, prior=1)) == [
         ("2025-01-01", 1, 20, 2, 10 / 3),
         ("2025-01-01", 2, 10, 1, 2.0),

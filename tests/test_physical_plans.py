@@ -67,4 +67,4 @@ def test_questions_about_pairs_are_answered_without_forming_them(spark, small_di
 )
 def test_beyond_the_size_limit_only_the_few_hot_keys_are_broadcast(spark, cramped, odd_dir, plan, name):
     broadcasts = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan(QUERIES[name](spark, odd_dir)))
-    assert all(re.fullmatch(r"\[\w+_id#\w+, _salts#\w+\]", columns) for columns in broadcasts)
+    assert all(re.fullmatch(r"\[\w+#\w+, _salts#\w+\]", columns) for columns in broadcasts)
