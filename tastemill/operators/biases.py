@@ -1,5 +1,7 @@
 """Separate how good a movie is from how generous its raters are."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +20,17 @@ def fit_biases(ratings: DataFrame, damping: float = 10, sweeps: int = 10) -> Dat
         raise ValueError("Fitting biases takes at least one sweep.")
     pairs = spool(rating_totals(ratings, "user_id", "movie_id"))
     mean = pairs.agg(F.try_divide(F.sum("rating_sum"), F.sum("n_ratings"))).first()[0] or 0.0
-    by_user, by_movie = Lookup(pairs, "user_id"), Lookup(pairs, "movie_id")
 
     def refit(key: str, with_other_bias: DataFrame) -> Sized:
         residual = F.sum(F.col("rating_sum") - F.col("n_ratings") * (mean + F.col("bias")))
         count = F.sum("n_ratings")
         return sized(with_other_bias.groupBy(key).agg(count.alias("n"), (residual / (count + damping)).alias("bias")))
 
-    users = None
-    for _ in range(sweeps):
-        movies = refit("movie_id", pairs.withColumn("bias", F.lit(0.0)) if users is None else by_user.join(users))
-        users = refit("user_id", by_movie.join(movies))
+    with ExitStack() as scope:
+        by_user, by_movie = Lookup(pairs, "user_id", scope=scope), Lookup(pairs, "movie_id", scope=scope)
+        users = None
+        for _ in range(sweeps):
+            movies = refit("movie_id", by_user.join(users) if users else pairs.withColumn("bias", F.lit(0.0)))
+            users = refit("user_id", by_movie.join(movies))
     both = users.frame.select(F.lit("user"), "*").union(movies.frame.select(F.lit("movie"), "*"))
     return both.toDF("side", "id", "n_ratings", "bias")

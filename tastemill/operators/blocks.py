@@ -15,7 +15,7 @@ from tastemill.functions.draws import uniform
 from tastemill.functions.vectors import to_matrix
 from tastemill.session import limits
 
-_MOST_PARTITIONS = 1 << 17
+MOST_PARTITIONS = 1 << 17
 
 
 class Shape(NamedTuple):
@@ -24,6 +24,10 @@ class Shape(NamedTuple):
     rows: int
     dims: int
 
+    @property
+    def n_bytes(self) -> int:
+        return self.rows * 8 * (self.dims + 1)
+
 
 class Sample(NamedTuple):
     """A bounded number of vectors out of a table of ``population``."""
@@ -83,16 +87,16 @@ def spread(stored: DataFrame, key: str) -> DataFrame:
 
 def place(frame: DataFrame, partitions: int) -> DataFrame:
     """Deal the numbered ``block``s out over partitions in turn. Hashing would put some in the same one."""
-    return frame.repartitionById(min(partitions, _MOST_PARTITIONS), "block")
+    return frame.repartitionById(min(partitions, MOST_PARTITIONS), "block")
 
 
-def each_block(frame: DataFrame, routine: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``routine`` to the rows of each block of a placed table."""
+def each_block(frame: DataFrame, routine: Callable[[pa.Table], pa.Table], schema: str, *by: str) -> DataFrame:
+    """Apply ``routine`` to each block of a placed table, or to each group ``by`` further columns within it."""
 
     def apply(rows: pa.Table) -> pa.Table:
         return routine(rows)
 
-    return frame.groupBy("block").applyInArrow(apply, schema)
+    return frame.groupBy("block", *by).applyInArrow(apply, schema)
 
 
 def meet(left: DataFrame, right: DataFrame, routine: Callable[..., pa.Table], schema: str) -> DataFrame:

@@ -22,8 +22,9 @@ from tastemill.functions.closeness import first_per_row
 from tastemill.functions.draws import bucket
 from tastemill.functions.ratings import whole_quotient
 from tastemill.functions.vectors import flat_values, list_offsets, to_lists
-from tastemill.operators.blocks import each_block, parts_of, place
+from tastemill.operators.blocks import MOST_PARTITIONS, each_block, parts_of, place
 from tastemill.operators.ordering import top_per_group
+from tastemill.operators.skew import key_sizes
 from tastemill.session import limits
 
 _SHARDS_PER_MERGE = 8
@@ -47,9 +48,12 @@ class _Overlap(NamedTuple):
 def corating_neighbors(ratings: DataFrame, k: int) -> DataFrame:
     """``movie_id, pos, neighbor_id, n_common, similarity``: each movie's ``k`` most similar, ties by lower id."""
     bounds = limits(ratings.sparkSession)
-    n_ratings, n_movies = ratings.agg(F.count("*"), F.approx_count_distinct("movie_id")).first()
-    n_parts = parts_of(n_movies, math.isqrt(bounds.block_bytes // _BYTES_PER_CELL))
-    n_shards = parts_of(n_ratings * min(2 / n_parts, 1), bounds.block_bytes // _BYTES_PER_RATING)
+    movies = key_sizes(ratings, "movie_id")
+    n_parts = parts_of(movies.n_keys, math.isqrt(bounds.block_bytes // _BYTES_PER_CELL))
+    # Shards are sized for the most rated part, which may be far above the average.
+    loads = movies.frame.groupBy(bucket(n_parts, "movie_id")).agg(F.sum("n_rows").alias("load"))
+    heaviest = loads.agg(F.max("load")).first()[0] or 0
+    n_shards = parts_of(2 * heaviest, bounds.block_bytes // _BYTES_PER_RATING)
 
     audiences = ratings.groupBy("movie_id", bucket(n_shards, "user_id").alias("shard"))
     audiences = audiences.agg(F.collect_set("user_id").alias("users")).withColumn("part", bucket(n_parts, "movie_id"))
@@ -59,20 +63,20 @@ def corating_neighbors(ratings: DataFrame, k: int) -> DataFrame:
 
     gather = _count_common
     while n_shards > 1:
-        counted = each_block(_place_tiles(rows, n_parts, n_shards), partial(_pass_on, gather), _COUNTS)
+        counted = _each_tile(rows, n_parts, n_shards, partial(_pass_on, gather), _COUNTS)
         n_shards = parts_of(n_shards, _SHARDS_PER_MERGE)
         rows, gather = counted.withColumn("shard", F.col("shard") % n_shards), _add_counts
     schema = "movie_id long, neighbor_id long, n_common long, similarity double"
-    shortlist = each_block(_place_tiles(rows, n_parts, 1), partial(_shortlist, gather, k), schema)
+    shortlist = _each_tile(rows, n_parts, 1, partial(_shortlist, gather, k), schema)
     best = top_per_group(shortlist, ["movie_id"], [F.desc("similarity"), "neighbor_id"], k)
     return best.select("movie_id", "pos", "neighbor_id", "n_common", "similarity")
 
 
-def _place_tiles(rows: DataFrame, n_parts: int, n_shards: int) -> DataFrame:
-    """Make each pair of parts within each shard a block of its own."""
+def _each_tile(rows: DataFrame, n_parts: int, n_shards: int, routine: partial, schema: str) -> DataFrame:
+    """Apply ``routine`` to each pair of parts within each shard."""
     tile = whole_quotient(F.col("high").cast("long") * (F.col("high") + 1), 2) + F.col("low")
-    numbered = rows.withColumn("block", (tile * n_shards + F.col("shard")).cast("int"))
-    return place(numbered, math.comb(n_parts + 1, 2) * n_shards)
+    numbered = rows.withColumn("block", ((tile * n_shards + F.col("shard")) % MOST_PARTITIONS).cast("int"))
+    return each_block(place(numbered, math.comb(n_parts + 1, 2) * n_shards), routine, schema, *_TILE, "shard")
 
 
 def _count_common(audiences: pa.Table) -> _Overlap:

@@ -1,27 +1,28 @@
 """Exact top-k search between two vector tables, each with a unique ``id`` and ``features``.
 
-Both tables are hashed into parts of bounded size, and each pairing of a query part with a candidate part is
-a *tile* that one task scores by matrix products. Only each query's ``k`` best leave a tile, so no row per
-compared pair ever exists, and neither table has to fit in one place.
+A task scores a bounded part of the queries against a bounded part of the candidates by matrix products. Only each
+query's ``k`` best leave the task, so no row per compared pair ever exists. Candidates that are measured to be few,
+like most catalogues, are broadcast, and the queries stay where they are. Otherwise both go to ``tiles``.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.closeness import Measure, best_candidates, count_better, paired_scores
-from tastemill.functions.draws import bucket
 from tastemill.functions.vectors import to_lists, to_matrix
-from tastemill.operators.blocks import meet, parts_of, place, shapes
+from tastemill.operators.blocks import meet, shapes, spread
 from tastemill.operators.ordering import top_per_group
 from tastemill.operators.skew import lookup, sized
-from tastemill.session import Limits, limits
+from tastemill.operators.tiles import Tiling, plan_tiling
+from tastemill.session import limits
 
-TILING_COLUMNS = ("first_tile", "query_parts", "candidate_parts")
 _MATCHES = "id long, matches array<long>, values array<double>"
 
 
@@ -39,14 +40,19 @@ def top_matches(
     Ties go to the lower id. Pairs in ``barred`` (``id, match``) are left out before the cut, so a list is
     short only if the candidates run out. Both tables are read twice and should be stored or pinned.
     """
-    tiling, n_tiles, merge = _tiling(queries, candidates, k)
-    candidate_rows = candidates_to_tiles(candidates.withColumns(tiling))
+    if k < 1:
+        raise ValueError("A list must have at least one position.")
+    queries, candidates = queries.select("id", "features"), candidates.select("id", "features")
+    spark, bounds = queries.sparkSession, limits(queries.sparkSession)
+    asked, offered = shapes(queries, candidates)
+    tiling = plan_tiling(bounds, asked, offered, k, 0 if barred is None else barred.count())
     if barred is not None:
-        barred_rows = _barred_to_tiles(barred, queries, candidates, tiling)
-        candidate_rows = candidate_rows.unionByName(barred_rows, allowMissingColumns=True)
-    query_rows = queries_to_tiles(queries.select("id", "features").withColumns(tiling))
-    found = match_tiles(query_rows, candidate_rows, n_tiles, k, measure, skip_self)
-    return merge_matches(found, k, measure) if merge else found
+        barred = tiling.on_one_grid(_comparable(barred, queries, candidates))
+    elif not skip_self and tiling.across == 1 and offered.n_bytes <= bounds.broadcast_bytes:
+        shared = spark.sparkContext.broadcast(candidates.toDF("match", "vector").toArrow())
+        return spread(queries, "id").mapInArrow(partial(_match_broadcast, k, measure, shared), _MATCHES)
+    grids = tiling.on_one_grid(queries), tiling.on_one_grid(candidates)
+    return match_in_tiles(tiling, *grids, k, measure, barred=barred, skip_self=skip_self)
 
 
 def nearest_neighbors(vectors: DataFrame, k: int) -> DataFrame:
@@ -59,10 +65,10 @@ def rank_targets(targets: DataFrame, candidates: DataFrame) -> DataFrame:
 
     Returns ``id, target, score, full_rank, rank_share``. Tiles only count better candidates; nothing is sorted.
     """
-    tiling, n_tiles, _ = _tiling(targets, candidates, 1)
+    tiling = plan_tiling(limits(targets.sparkSession), *shapes(targets, candidates), k=1)
     counts = meet(
-        place(queries_to_tiles(targets.withColumns(tiling)), n_tiles),
-        place(candidates_to_tiles(candidates.withColumns(tiling)), n_tiles),
+        tiling.place_queries(tiling.on_one_grid(targets)),
+        tiling.place_candidates(tiling.on_one_grid(candidates)),
         _count_tile,
         "id long, target long, score double, better long, compared long",
     )
@@ -83,38 +89,23 @@ def match_rows(found: DataFrame, id_name: str, match_name: str, value_name: str)
     )
 
 
-def part_sizes(bounds: Limits, dims: int, k: int) -> tuple[int, int]:
-    """How many queries, with their results, and how many candidates a tile may hold."""
-    room = bounds.block_bytes // 4
-    return room // (8 * dims + 16 * k), room // (8 * dims + 8)
-
-
-def queries_to_tiles(queries: DataFrame) -> DataFrame:
-    """Copy each query, which carries the ``TILING_COLUMNS``, to its row of tiles."""
-    start = F.col("first_tile") + _query_offset("id")
-    tiles = F.sequence(start, start + F.col("candidate_parts") - 1)
-    return queries.withColumn("block", F.explode(tiles)).drop(*TILING_COLUMNS)
-
-
-def candidates_to_tiles(candidates: DataFrame) -> DataFrame:
-    """Copy each candidate, which carries the ``TILING_COLUMNS``, to its column of tiles."""
-    step = F.col("candidate_parts")
-    start = F.col("first_tile") + bucket(step, "id")
-    tiles = F.sequence(start, start + (F.col("query_parts") - 1) * step, step)
-    return candidates.select(F.explode(tiles), "id", "features").toDF("block", "match", "vector")
-
-
-def match_tiles(
-    queries: DataFrame, candidates: DataFrame, partitions: int, k: int, measure: Measure, skip_self: bool
+def match_in_tiles(
+    tiling: Tiling,
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    measure: Measure,
+    *,
+    barred: DataFrame | None = None,
+    skip_self: bool = False,
 ) -> DataFrame:
-    """Each query's best candidates within each of its tiles."""
-    if k < 1:
-        raise ValueError("A list must have at least one position.")
+    """``top_matches`` for rows that carry the ``tiles.GRID`` columns: a query meets the candidates of its grid."""
     routine = partial(_match_tile, k, measure, skip_self)
-    return meet(place(queries, partitions), place(candidates, partitions), routine, _MATCHES)
+    found = meet(tiling.place_queries(queries), tiling.place_candidates(candidates, barred), routine, _MATCHES)
+    return _merged(found, k, measure) if tiling.across > 1 else found
 
 
-def merge_matches(found: DataFrame, k: int, measure: Measure) -> DataFrame:
+def _merged(found: DataFrame, k: int, measure: Measure) -> DataFrame:
     """Reduce the lists that a query has from several tiles to one."""
     entries = found.select("id", F.inline_outer(F.arrays_zip("matches", "values")))
     best = top_per_group(entries, ["id"], [(measure.sign * F.col("values")).asc_nulls_last(), "matches"], k)
@@ -123,31 +114,19 @@ def merge_matches(found: DataFrame, k: int, measure: Measure) -> DataFrame:
     return lists.select("id", "entries.matches", "entries.values")
 
 
-def _tiling(queries: DataFrame, candidates: DataFrame, k: int) -> tuple[dict[str, Column], int, bool]:
-    """The ``TILING_COLUMNS``, the number of tiles, and whether a query meets several tiles."""
-    bounds = limits(queries.sparkSession)
-    asked, offered = shapes(queries, candidates)
-    query_rows, candidate_rows = part_sizes(bounds, asked.dims, k)
-    across = parts_of(offered.rows, candidate_rows)
-    down = max(parts_of(asked.rows, query_rows), min(parts_of(bounds.cores, across), parts_of(asked.rows, 64)))
-    return dict(zip(TILING_COLUMNS, map(F.lit, (0, down, across)))), down * across, across > 1
-
-
-def _query_offset(identifier: str) -> Column:
-    return bucket(F.col("query_parts"), identifier) * F.col("candidate_parts")
-
-
-def _barred_to_tiles(
-    barred: DataFrame, queries: DataFrame, candidates: DataFrame, tiling: dict[str, Column]
-) -> DataFrame:
-    """Send each barred pair to the one tile that compares it. Pairs that no tile compares are dropped."""
-    pairs = barred.select("id", "match").distinct()
+def _comparable(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The distinct ``pairs`` that have both vectors, of which a tile can get no more than it has cells."""
+    pairs = pairs.select("id", "match").distinct()
     for name, table in (("match", candidates), ("id", queries)):
         pairs = lookup(pairs, sized(table.select(F.col("id").alias(name)), stored=True), name, how="semi")
-    tile = _query_offset("id") + bucket(F.col("candidate_parts"), "match")
-    # An empty vector marks these rows, since Spark converts long runs of null arrays to Arrow in quadratic time.
-    rows = pairs.withColumns(tiling).select(tile, "match", F.array(), "id")
-    return rows.toDF("block", "match", "vector", "barred_for")
+    return pairs
+
+
+def _match_broadcast(
+    k: int, measure: Measure, candidates: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _match_tile(k, measure, False, pa.table(batch), candidates.value).to_batches()
 
 
 def _match_tile(k: int, measure: Measure, skip_self: bool, queries: pa.Table, offered: pa.Table) -> pa.Table:
@@ -160,7 +139,7 @@ def _match_tile(k: int, measure: Measure, skip_self: bool, queries: pa.Table, of
             barred.append(_positions(queries["id"], queries["id"], queries, candidates))
         if len(candidates) < len(offered):
             bans = offered.filter(pc.invert(is_vector))
-            barred.append(_positions(bans["barred_for"], bans["match"], queries, candidates))
+            barred.append(_positions(bans["id"], bans["match"], queries, candidates))
         lengths, columns, values = best_candidates(
             to_matrix(queries["features"]), to_matrix(candidates["vector"]), k, measure, np.hstack(barred)
         )

@@ -47,13 +47,16 @@ def principal_components(vectors: DataFrame) -> Components:
     n, total, products = moments(vectors, origin)
     variances, axes = np.linalg.eigh((products - np.outer(total, total) / n) / max(n - 1, 1))
     axes = axes * np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(axes))])
-    return Components(n, origin + total / n, np.maximum(variances[::-1], 0), axes[:, ::-1])
+    variances[variances <= variances[-1] * len(variances) * np.finfo(float).eps] = 0
+    return Components(n, origin + total / n, variances[::-1], axes[:, ::-1])
 
 
 def reduce_dimensions(vectors: DataFrame, k: int) -> DataFrame:
     """Replace each ``id``'s ``features`` by its coordinates on the first ``k`` principal components."""
     components = principal_components(vectors)
-    project = partial(_project, components.mean, np.ascontiguousarray(components.axes[:, :k].T))
+    # Along a component without variance, coordinates are zero rather than floating-point noise.
+    axes = (components.axes * (components.variances > 0))[:, :k]
+    project = partial(_project, components.mean, np.ascontiguousarray(axes.T))
     return vectors.select("id", "features").mapInArrow(project, "id long, features array<double>")
 
 

@@ -1,5 +1,7 @@
 """Find the keys that would overload one task, and join around them."""
 
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,21 +11,24 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from tastemill.functions.draws import bucket
 from tastemill.session import limits
-from tastemill.workspace import pin_measured
+from tastemill.workspace import cached, pin_measured
 
 
 @dataclass(frozen=True)
 class KeySizes:
-    """The number of rows under each key of a table. ``frame`` has the key columns and ``n_rows``."""
+    """The number of rows under each key of a table.
+
+    ``frame`` has the key columns, ``n_rows`` and any further aggregates, and ``highest`` has their maxima.
+    """
 
     frame: DataFrame
     n_keys: int
     n_rows: int
-    largest: int
+    highest: Mapping[str, int]
 
     def above(self, threshold: int) -> DataFrame | None:
         """The keys with more than ``threshold`` rows, if any. There are under ``n_rows / threshold``."""
-        return self.frame.where(F.col("n_rows") > threshold) if self.largest > threshold else None
+        return self.frame.where(F.col("n_rows") > threshold) if self.highest["n_rows"] > threshold else None
 
     @property
     def fair_share(self) -> int:
@@ -38,13 +43,11 @@ class KeySizes:
 
 def key_sizes(frame: DataFrame, *keys: str, **more: Column) -> KeySizes:
     """Count rows per key, and take any ``more`` aggregates per key in the same pass."""
-    sizes, found = pin_measured(
-        frame.groupBy(*keys).agg(F.count("*").alias("n_rows"), *(more[name].alias(name) for name in more)),
-        n_keys=F.count("*"),
-        n_rows=F.sum("n_rows"),
-        largest=F.max("n_rows"),
-    )
-    return KeySizes(sizes, **{name: value or 0 for name, value in found.items()})
+    aggregates = {"n_rows": F.count("*"), **more}
+    sizes = frame.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    maxima = {name: F.max(name) for name in aggregates}
+    sizes, found = pin_measured(sizes, n_keys=F.count("*"), total=F.sum("n_rows"), **maxima)
+    return KeySizes(sizes, found["n_keys"], found["total"] or 0, {name: found[name] or 0 for name in maxima})
 
 
 @dataclass(frozen=True)
@@ -73,33 +76,43 @@ class Lookup:
 
     A table that is measured to be small is broadcast. Otherwise the facts of each hot key are salted over
     several tasks and the matching table row is copied to each. The salt hashes the whole fact row, so
-    identical facts should be aggregated first.
+    identical facts should be aggregated first. Given a ``scope``, facts that had to be shuffled stay cached until
+    it closes, so that further joins move only their tables.
     """
 
-    def __init__(self, facts: DataFrame, *keys: str) -> None:
-        self._facts, self._keys = facts, list(keys)
+    def __init__(self, facts: DataFrame, *keys: str, scope: ExitStack | None = None) -> None:
+        self._facts, self._keys, self._scope = facts, list(keys), scope
 
     def join(self, table: Sized, how: str = "left") -> DataFrame:
         """Join the facts to ``table``; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``."""
         if table.broadcastable:
             return self._facts.join(F.broadcast(table.frame), self._keys, how)
-        if self._salts is None:
-            return self._facts.join(table.frame, self._keys, how)
-        salts = F.coalesce("_salts", F.lit(1))
-        facts = self._salted(self._facts, bucket(salts, *self._facts.columns))
-        copies = self._salted(table.frame, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return facts.join(copies, [*self._keys, "_salt"], how).drop("_salt")
+        copies = self._salted(table.frame, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+        return self._salted_facts.join(copies, self._salted_keys, how).drop("_salt")
 
     @cached_property
     def _salts(self) -> DataFrame | None:
         sizes = key_sizes(self._facts, *self._keys)
-        hot = sizes.hot()
-        if hot is None:
-            return None
-        return hot.select(*self._keys, F.ceil(4 * F.col("n_rows") / sizes.fair_share).cast("int").alias("_salts"))
+        hot, salts = sizes.hot(), F.ceil(4 * F.col("n_rows") / sizes.fair_share).cast("int")
+        return None if hot is None else hot.select(*self._keys, salts.alias("_salts"))
 
-    def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
-        return frame.join(F.broadcast(self._salts), self._keys, "left").select(*frame.columns, salt.alias("_salt"))
+    @property
+    def _salted_keys(self) -> list[str]:
+        return self._keys if self._salts is None else [*self._keys, "_salt"]
+
+    @cached_property
+    def _salted_facts(self) -> DataFrame:
+        facts = self._salted(self._facts, lambda salts: bucket(salts, *self._facts.columns))
+        if self._scope is None:
+            return facts
+        shuffled = facts.repartition(limits(facts.sparkSession).shuffle_partitions, *self._salted_keys)
+        return self._scope.enter_context(cached(shuffled.sortWithinPartitions(*self._salted_keys)))
+
+    def _salted(self, frame: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        if self._salts is None:
+            return frame
+        marked = frame.join(F.broadcast(self._salts), self._keys, "left")
+        return marked.select(*frame.columns, salt(F.coalesce("_salts", F.lit(1))).alias("_salt"))
 
 
 def lookup(facts: DataFrame, table: DataFrame | Sized, *keys: str, how: str = "left") -> DataFrame:

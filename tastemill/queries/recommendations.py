@@ -8,7 +8,6 @@ from tastemill.operators.corating import corating_neighbors
 from tastemill.operators.model import likely_audience, recommend, recommend_approximately
 from tastemill.plans import export
 from tastemill.queries.dataset import SCORES_CLAUSE, SPLIT_CLAUSE, VALID_CLAUSE, Dataset
-from tastemill.sources.dumps import parse_vectors
 
 
 def recommend_top_100(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +92,4 @@ FROM truth JOIN rankings USING (user_id) WHERE split = 'test' AND pos <= 500 GRO
 def factor_sample_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print 10% of the movie vectors and 1% of the user vectors, and return the stored lines."""
     lines = export.export_samples(spark, data_dir, Dataset(spark, data_dir).new_output())
-    return parse_vectors(lines).select("side", "id", "line")
+    return lines.select("side", F.regexp_extract("line", r"id=(-?[0-9]+)", 1).cast("long").alias("id"), "line")

@@ -12,6 +12,7 @@ from tastemill.functions.closeness import Measure, best_candidates, count_better
 from tastemill.operators.approximate import approximate_matches, approximate_neighbors
 from tastemill.operators.matching import match_rows, nearest_neighbors, top_matches
 from tastemill.operators.model import recommend
+from tastemill.operators.tiles import Tiling
 from tastemill.queries import factor_space, recommendations
 from tastemill.sources.models import load_model
 from tests.helpers import distances, ratings_frame, rows, sql_vectors, vector_frame
@@ -61,6 +62,14 @@ def test_a_query_without_candidates_keeps_an_empty_list(spark, cramped):
     assert rows(found) == [(0, [], []), (1, [0, 1], [64.0, 64.0])]
 
 
+def test_copies_made_in_stages_bring_each_pair_together_exactly_once(spark):
+    tiling, vectors = Tiling(down=1100, across=33, partitions=4), vector_frame(spark, np.ones((40, 1)))
+    queries = tiling.place_queries(tiling.on_one_grid(vectors))
+    candidates = tiling.place_candidates(tiling.on_one_grid(vectors))
+    assert (queries.count(), candidates.count()) == (40 * 33, 40 * 1100)
+    assert rows(queries.join(candidates, "block"), "id", "match") == [(a, b) for a in range(40) for b in range(40)]
+
+
 def test_vectors_of_different_lengths_are_refused(spark):
     with pytest.raises(ValueError, match="equally long"):
         top_matches(vector_frame(spark, np.ones((2, 3))), vector_frame(spark, np.ones((2, 4))), 1, Measure.SCORE)

@@ -1,16 +1,20 @@
 """The plans have the shape that lets them scale."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
 
 from tastemill.operators.holdout import latest_ratings
+from tastemill.operators.model import FactorModel, recommend
 from tastemill.operators.popularity import top_movies
+from tastemill.operators.skew import Lookup, sized
 from tastemill.operators.tags import tag_text
 from tastemill.queries.catalog import QUERIES
 from tastemill.queries.dataset import Dataset
 from tastemill.sources.deliveries import RATING_FILES
 from tastemill.sources.lines import accepted, read_lines
+from tastemill.workspace import pin
 
 PAIR_QUESTIONS = [
     "ranking_report",
@@ -51,6 +55,20 @@ def test_the_global_list_needs_no_full_sort(data, plan):
     assert "TakeOrderedAndProject" in plan(top_movies(data.movie_totals))
 
 
+def test_users_are_not_shuffled_to_meet_a_small_catalogue(spark, data, plan):
+    users = pin(data.model.users.repartition(spark.sparkContext.defaultParallelism))
+    assert "Exchange" not in plan(recommend(FactorModel(users, data.model.movies)))
+
+
+def test_repeated_joins_shuffle_the_facts_only_once(cramped, data, capsys):
+    with ExitStack() as scope:
+        joined = Lookup(data.ratings, "movie_id", scope=scope).join(sized(data.movie_totals))
+        joined.collect()
+        joined.explain()
+    above_the_cache = capsys.readouterr().out.split("InMemoryRelation")[0]
+    assert "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
+
+
 def test_a_line_is_split_only_once(spark, data, plan):
     parsed = accepted(RATING_FILES.parse(read_lines(spark, data.path("rating_lines"))))
     assert plan(parsed.where("user_id > 5")).count("split(") == 1

@@ -19,7 +19,7 @@ def facts(spark):
 
 def test_only_the_oversized_key_is_hot(cramped, facts):
     sizes = key_sizes(facts, "key")
-    assert (sizes.n_keys, sizes.n_rows, sizes.largest) == (201, 3000, 1500)
+    assert (sizes.n_keys, sizes.n_rows, sizes.highest["n_rows"]) == (201, 3000, 1500)
     assert rows(sizes.hot()) == [(0, 1500)]
 
 
