@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 
@@ -64,7 +65,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
-    job(build_session(f"tastemill {job.__name__}"), **options).show()
+    logging.basicConfig(format="tastemill: %(message)s")
+    logging.getLogger("tastemill").setLevel(logging.INFO)
+    try:
+        job(build_session(f"tastemill {job.__name__}"), **options).show()
+    except (FileExistsError, ValueError) as refusal:
+        raise SystemExit(f"tastemill: {refusal}") from refusal
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, object]:

@@ -30,9 +30,10 @@ def newest_first() -> list[Column]:
 def damped_mean(prior: Column | int) -> Column:
     """``rating_sum / (n_ratings + prior)``: the mean, had ``prior`` more people given zero stars.
 
-    A movie therefore needs both good and many ratings to score high.
+    A movie therefore needs both good and many ratings to score high. The sum loses its last few bits, so that equal
+    totals of stars like 3.3 still tie in whatever order they were added.
     """
-    return F.try_divide(F.col("rating_sum"), F.col("n_ratings") + prior)
+    return F.try_divide(F.bround("rating_sum", 11), F.col("n_ratings") + prior)
 
 
 def whole_quotient(dividend: Column, divisor: int) -> Column:

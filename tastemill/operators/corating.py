@@ -24,12 +24,13 @@ from tastemill.functions.ratings import whole_quotient
 from tastemill.functions.vectors import flat_values, list_offsets, to_lists
 from tastemill.operators.blocks import MOST_PARTITIONS, each_block, parts_of, place
 from tastemill.operators.ordering import top_per_group
-from tastemill.operators.skew import key_sizes
+from tastemill.operators.skew import key_sizes, lookup
 from tastemill.session import limits
 
 _SHARDS_PER_MERGE = 8
 _BYTES_PER_CELL = 96
 _BYTES_PER_RATING = 48
+_VOTES_PER_UNIT = 10**9
 _TILE = ("low", "high")
 _COUNTS = """low int, high int, shard int, left_ids array<long>, left_sizes array<long>,
     right_ids array<long>, right_sizes array<long>, cells array<int>, counts array<long>"""
@@ -72,6 +73,22 @@ def corating_neighbors(ratings: DataFrame, k: int) -> DataFrame:
     return best.select("movie_id", "pos", "neighbor_id", "n_common", "similarity")
 
 
+def recommend_by_corating(watched: DataFrame, neighbors: DataFrame, length: int) -> DataFrame:
+    """``user_id, pos, movie_id, score``: unseen movies by their summed similarity to those a user has watched.
+
+    ``watched`` has distinct ``user_id, movie_id`` rows, each of which votes for its movie's ``corating_neighbors``.
+    Votes are whole billionths, so that their sum, and with it every tie, is the same in any order.
+    """
+    vote = F.struct("neighbor_id", F.floor(F.col("similarity") * _VOTES_PER_UNIT).alias("votes"))
+    ballots = neighbors.groupBy("movie_id").agg(F.collect_list(vote).alias("ballot"))
+    votes = lookup(watched, ballots, "movie_id", how="inner").select("user_id", F.inline("ballot"))
+    score = (F.sum("votes") / _VOTES_PER_UNIT).alias("score")
+    scored = votes.groupBy("user_id", F.col("neighbor_id").alias("movie_id")).agg(score)
+    unseen = scored.join(watched, ["user_id", "movie_id"], "anti")
+    best = top_per_group(unseen, ["user_id"], [F.desc("score"), "movie_id"], length)
+    return best.select("user_id", "pos", "movie_id", "score")
+
+
 def _each_tile(rows: DataFrame, n_parts: int, n_shards: int, routine: partial, schema: str) -> DataFrame:
     """Apply ``routine`` to each pair of parts within each shard."""
     tile = whole_quotient(F.col("high").cast("long") * (F.col("high") + 1), 2) + F.col("low")

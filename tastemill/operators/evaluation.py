@@ -105,14 +105,20 @@ def metrics_at_cutoffs(pairs: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> Da
     return find_hits(pairs).agg(F.array(*map(means, cutoffs)).alias("rows")).select(F.inline("rows"))
 
 
-def compare_recommenders(truth: DataFrame, lists: DataFrame, ranked: DataFrame, k: int = CUTOFF) -> DataFrame:
-    """Score personal ``lists`` (``model``) and one shared list (``popular``) on exactly the same users.
-
-    ``n_wins`` counts the users whom a recommender serves with a higher average precision than the other.
-    """
+def head_to_head(truth: DataFrame, lists: DataFrame, ranked: DataFrame, k: int = CUTOFF) -> DataFrame:
+    """For each user with a personal list, the metrics of it (``model``) and of one shared list (``popular``)."""
     metrics = F.struct(*metric_names(k))
     model = user_metrics(pair_with_own_lists(truth, lists), k).select("relevant", metrics.alias("model"))
-    both = user_metrics(pair_with_shared_list(model, ranked), k).select("model", metrics.alias("popular"))
+    return user_metrics(pair_with_shared_list(model, ranked), k).select("model", metrics.alias("popular"))
+
+
+def metric_differences(both: DataFrame, k: int = CUTOFF) -> DataFrame:
+    """Per ``head_to_head`` user, by how much the personal list beats the shared one in each metric."""
+    return both.select(*((F.col("model")[name] - F.col("popular")[name]).alias(name) for name in metric_names(k)))
+
+
+def compare_recommenders(both: DataFrame, k: int = CUTOFF) -> DataFrame:
+    """Each side's means over ``head_to_head``, and ``n_wins``: the users for whom its average precision is higher."""
 
     def means(own: str, rival: str) -> Column:
         return F.struct(

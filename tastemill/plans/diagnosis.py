@@ -13,7 +13,6 @@ from tastemill.operators.pca import plane
 from tastemill.operators.tags import tag_terms
 from tastemill.plans.ingest import import_lists, import_side
 from tastemill.sources import tables
-from tastemill.sources.dumps import DIMENSIONS
 from tastemill.sources.files import claim
 
 
@@ -23,7 +22,7 @@ def map_movies(
     popularity: str,
     movies: str,
     output: str,
-    dimensions: int = DIMENSIONS,
+    dimensions: int = 0,
     seed: int = DEFAULT_SEED,
     overwrite: bool = False,
 ) -> DataFrame:
@@ -43,7 +42,7 @@ def map_movies(
 
 
 def map_users(
-    spark: SparkSession, dump: str, ratings: str, output: str, dimensions: int = DIMENSIONS, overwrite: bool = False
+    spark: SparkSession, dump: str, ratings: str, output: str, dimensions: int = 0, overwrite: bool = False
 ) -> DataFrame:
     """Place the users of a vector dump in a plane, with their mean rating and activity. Writes and returns ``map``."""
     rows = tables.read_ratings(spark, ratings)

@@ -11,7 +11,7 @@ from tastemill.sources import dumps
 from tastemill.sources.deliveries import MOVIE_FILES, RATING_FILES, TAG_FILES
 from tastemill.sources.files import claim
 from tastemill.sources.lines import accepted, read_lines, rejected
-from tastemill.sources.tables import read_movies, write_parquet
+from tastemill.sources.tables import quarantine, read_movies, write_parquet
 from tastemill.workspace import cached
 
 
@@ -40,10 +40,13 @@ def import_vectors(
     user_dump: str,
     movie_dump: str,
     output: str,
-    dimensions: int = dumps.DIMENSIONS,
+    dimensions: int = 0,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Load printed vectors into the tables ``user_vectors`` and ``movie_vectors``. Returns ``side, id, features``."""
+    """Load printed vectors into the tables ``user_vectors`` and ``movie_vectors``.
+
+    Vectors must have ``dimensions`` numbers, by default the most common length. Returns ``side, id, features``.
+    """
     tables = (
         import_side(spark, dump, output, side, dimensions, overwrite).select(F.lit(side).alias("side"), "*")
         for side, dump in (("user", user_dump), ("movie", movie_dump))
@@ -66,8 +69,8 @@ def store_parsed(
     parsed: DataFrame, to_table: Callable[[DataFrame], DataFrame], output: str, name: str, overwrite: bool
 ) -> DataFrame:
     """Write the table ``name`` and its ``<name>_quarantine``, parsing each line once. Returns the table."""
-    table, quarantine = claim(parsed.sparkSession, output, name, f"{name}_quarantine", overwrite=overwrite)
+    table, aside = claim(parsed.sparkSession, output, name, f"{name}_quarantine", overwrite=overwrite)
     text_of_others = F.when(F.col("status") != "accepted", F.col("line"))
     with cached(parsed.withColumn("line", text_of_others)) as lines:
-        rejected(lines).write.parquet(quarantine)
+        quarantine(rejected(lines), aside)
         return write_parquet(to_table(lines), table)

@@ -10,7 +10,7 @@ from tastemill.operators.cohorts import FRACTIONS, SplitRule
 from tastemill.operators.holdout import label_ratings, valid_ratings
 from tastemill.sources import splits
 from tastemill.sources.files import claim
-from tastemill.sources.tables import read_ratings
+from tastemill.sources.tables import quarantine, read_ratings
 
 
 def split_ratings(
@@ -32,5 +32,5 @@ def split_ratings(
     rows = read_ratings(spark, ratings)
     invalid, *_ = claim(spark, output, "invalid", *splits.FOLDERS.values(), overwrite=overwrite)
     splits.write_split(label_ratings(valid_ratings(rows), rule), output)
-    rows.where(~is_valid()).write.parquet(invalid)
+    quarantine(rows.where(~is_valid()), invalid)
     return splits.read_split_rows(spark, output)

@@ -1,6 +1,7 @@
 """The whole study, from raw ratings to a diagnosis of the model, as stages that share only files."""
 
 import hashlib
+import logging
 from functools import partial
 from itertools import dropwhile
 
@@ -49,6 +50,7 @@ def run_study(
 
     pending = list(dropwhile(is_finished, stages))
     for name, folder in zip(pending, files.claim(spark, output, *pending, overwrite=True)):
+        logging.getLogger(__name__).info("Running the stage %s", name)
         stages[name](spark, output=folder)
         files.mark_complete(spark, folder, _fingerprint(stages[name]))
     return _inventory(spark, output)

@@ -15,6 +15,9 @@ from tastemill.sources.lines import read_lines
 from tastemill.sources.models import load_model
 from tastemill.workspace import scratch_folder
 
+# The length of the vectors in a data folder's dumps.
+DIMENSIONS = 64
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -37,7 +40,8 @@ class Dataset:
         return root
 
     def dumped_vectors(self, side: str) -> DataFrame:
-        return dumps.latest_vectors(dumps.parse_vectors(read_lines(self.spark, self.path(f"{side}_factor_lines"))))
+        lines = read_lines(self.spark, self.path(f"{side}_factor_lines"))
+        return dumps.latest_vectors(dumps.parse_vectors(lines, DIMENSIONS))
 
     @cached_property
     def raw_ratings(self) -> DataFrame:

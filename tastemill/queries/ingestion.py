@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from tastemill.operators import audits
 from tastemill.operators.model import factor_rows
 from tastemill.plans import ingest, refresh
-from tastemill.queries.dataset import DELIVERED_CLAUSE, SERVED_CLAUSE, VALID_CLAUSE, Dataset, csv_clause, dump_clause
+from tastemill.queries.dataset import (
+    DELIVERED_CLAUSE,
+    DIMENSIONS,
+    SERVED_CLAUSE,
+    VALID_CLAUSE,
+    Dataset,
+    csv_clause,
+    dump_clause,
+)
 from tastemill.sources.deliveries import RATING_FILES
 from tastemill.sources.lines import read_lines
 
@@ -99,7 +107,7 @@ def factor_dump_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the printed user and movie vectors into typed tables, and return them one number per row."""
     data = Dataset(spark, data_dir)
     dumps = data.path("user_factor_lines"), data.path("movie_factor_lines")
-    return factor_rows(ingest.import_vectors(spark, *dumps, data.new_output()))
+    return factor_rows(ingest.import_vectors(spark, *dumps, data.new_output(), DIMENSIONS))
 
 
 FACTOR_DUMP_IMPORT_SQL = f"""

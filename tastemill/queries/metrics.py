@@ -34,10 +34,7 @@ FROM truth LEFT JOIN measured USING (split, user_id) GROUP BY split"""
 
 def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popularity baseline against the saved model, on exactly the test users that both can serve."""
-    data = Dataset(spark, data_dir)
-    test, popular = data.split.test, top_movies(data.split.train_totals("movie_id"))
-    lists = recommendation_lists(data.model, users=test)
-    return evaluation.compare_recommenders(evaluation.truth_lists(test), lists, popular)
+    return evaluation.compare_recommenders(_head_to_head(Dataset(spark, data_dir)))
 
 
 RECOMMENDER_COMPARISON_SQL = f"""
@@ -123,3 +120,14 @@ FROM measured JOIN raters USING (user_id) GROUP BY band_start"""
 def metric_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% confidence intervals for the served lists' mean metrics, to tell real differences from noise."""
     return bootstrap_means(evaluation.user_metrics(Dataset(spark, data_dir).served_pairs), evaluation.metric_names())
+
+
+def recommender_difference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% confidence intervals for the saved model's lead over popularity, each test user scored by both."""
+    differences = evaluation.metric_differences(_head_to_head(Dataset(spark, data_dir)))
+    return bootstrap_means(differences, differences.columns)
+
+
+def _head_to_head(data: Dataset) -> DataFrame:
+    test, popular = data.split.test, top_movies(data.split.train_totals("movie_id"))
+    return evaluation.head_to_head(evaluation.truth_lists(test), recommendation_lists(data.model, users=test), popular)

@@ -4,10 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.text import joined_ids
-from tastemill.operators.corating import corating_neighbors
+from tastemill.operators.corating import corating_neighbors, recommend_by_corating
 from tastemill.operators.model import likely_audience, recommend, recommend_approximately
+from tastemill.operators.skew import lookup
 from tastemill.plans import export
 from tastemill.queries.dataset import SCORES_CLAUSE, SPLIT_CLAUSE, VALID_CLAUSE, Dataset
+from tastemill.workspace import spool
+
+# Ranks the movies that share raters in a clause named "watched".
+_CORATING_CLAUSE = """
+audience AS (
+    SELECT *, count(*) OVER (PARTITION BY movie_id) AS size FROM (SELECT DISTINCT user_id, movie_id FROM watched)),
+shared AS (
+    SELECT a.movie_id, b.movie_id AS neighbor_id, count(*) AS n_common,
+           count(*) / (a.size + b.size - count(*)) AS similarity
+    FROM audience a JOIN audience b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+    GROUP BY a.movie_id, b.movie_id, a.size, b.size),
+corated AS (
+    SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, neighbor_id) AS pos,
+           neighbor_id, n_common, similarity
+    FROM shared)"""
 
 
 def recommend_top_100(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +73,25 @@ def movie_corating_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOVIE_CORATING_NEIGHBORS_SQL = f"""
-WITH {VALID_CLAUSE},
-audience AS (
-    SELECT *, count(*) OVER (PARTITION BY movie_id) AS size FROM (SELECT DISTINCT user_id, movie_id FROM valid)),
-shared AS (
-    SELECT a.movie_id, b.movie_id AS neighbor_id, count(*) AS n_common,
-           count(*) / (a.size + b.size - count(*)) AS similarity
-    FROM audience a JOIN audience b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
-    GROUP BY a.movie_id, b.movie_id, a.size, b.size)
-SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, neighbor_id) AS pos,
-       neighbor_id, n_common, similarity
-FROM shared QUALIFY pos <= 20"""
+WITH {VALID_CLAUSE}, watched AS (FROM valid), {_CORATING_CLAUSE} SELECT * FROM corated WHERE pos <= 20"""
+
+
+def corating_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-100 lists for test users from the 50 co-rating neighbors of each movie they rated: a model-free rival."""
+    split = Dataset(spark, data_dir).split
+    watched = spool(split.train_totals("user_id", "movie_id").select("user_id", "movie_id"))
+    of_test_users = lookup(watched, split.test.select("user_id").distinct(), "user_id", how="semi")
+    return recommend_by_corating(of_test_users, corating_neighbors(watched, 50), 100)
+
+
+CORATING_RECOMMEND_SQL = f"""
+WITH {SPLIT_CLAUSE}, watched AS (FROM train), {_CORATING_CLAUSE},
+voted AS (
+    SELECT user_id, neighbor_id AS movie_id, sum(floor(similarity * 1e9)) / 1e9 AS score
+    FROM audience JOIN corated USING (movie_id) JOIN truth USING (user_id)
+    WHERE split = 'test' AND pos <= 50 GROUP BY user_id, neighbor_id)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS pos, movie_id, score
+FROM voted ANTI JOIN train USING (user_id, movie_id) QUALIFY pos <= 100"""
 
 
 def model_export_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,6 @@ from tastemill.functions.text import joined_ids
 from tastemill.operators.merging import last_delivered
 from tastemill.sources.lines import accepted, evaluate_once
 
-DIMENSIONS = 64
-
 _WHOLE = "[0-9]++"
 _DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
 
@@ -20,9 +18,14 @@ def print_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.format_string("Row(id=%d, features=[%s])", "id", values).alias("line"))
 
 
-def parse_vectors(lines: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Add ``id``, ``features`` and a ``status``. Only lines with ``dimensions`` finite numbers are accepted."""
+def parse_vectors(lines: DataFrame, dimensions: int = 0) -> DataFrame:
+    """Add ``id``, ``features`` and a ``status``. Only lines with ``dimensions`` finite numbers are accepted.
+
+    Without ``dimensions``, an extra pass finds the most common length.
+    """
     rows = _parse_rows(lines, ("id", "features"), _DECIMAL, "double")
+    if not dimensions:
+        dimensions = rows.agg(F.mode(F.nullifzero(F.array_size("items")), deterministic=True)).first()[0]
     largest = F.greatest(F.array_max("items"), -F.array_min("items"))
     return _with_status(rows, F.array_size("items") == dimensions, largest < float("inf"), ("id", "features"))
 

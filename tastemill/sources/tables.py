@@ -1,6 +1,9 @@
 """Typed tables, stored as Parquet or as headered CSV. Schemas are declared, so no read starts with a scan."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tastemill.sources.files import holds_parquet
 
@@ -40,6 +43,14 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def quarantine(rows: DataFrame, path: str) -> None:
+    """Write unusable rows to a new Parquet folder, and warn if there are any."""
+    seen = Observation()
+    rows.observe(seen, F.count("*").alias("rows")).write.parquet(path)
+    if count := seen.get["rows"]:
+        logging.getLogger(__name__).warning("Set %d unusable rows aside in %s", count, path)
+
+
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """``user_id, movie_id, rating, ts``, invalid rows included."""
     return read_table(spark, path, RATINGS)

@@ -26,7 +26,7 @@ def stream_ratings(spark: SparkSession, path: str, files_per_batch: int) -> Data
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """Lines from text files, or from Parquet tables of lines, as they appear under ``path``."""
+    """Lines from text files, or from Parquet tables of lines, as they appear. An empty folder means text."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if holds_parquet(spark, path):
         return reader.schema(LINES).parquet(_pattern(path))

@@ -40,11 +40,17 @@ def movie_mean_rmse(train):
     return rms(train["rating"] - train.groupby("movie_id")["rating"].transform("mean"))
 
 
-def assert_folded_in(result, ratings, movies):
-    users = result.toPandas().sort_values("dim").groupby("user_id")
-    found = {user: group["factor_value"].to_numpy() for user, group in users}
-    assert_same_vectors(found, ridge_solutions(ratings, "user_id", "movie_id", movies, 0.001))
-    assert users["n_ratings"].max().to_dict() == ratings.groupby("user_id").size().to_dict()
+def assert_folded_in(result, ratings, fixed, own="user_id", other="movie_id"):
+    solved = result.toPandas().sort_values("dim").groupby(own)
+    found = {key: group["factor_value"].to_numpy() for key, group in solved}
+    assert_same_vectors(found, ridge_solutions(ratings, own, other, fixed, 0.001))
+    assert solved["n_ratings"].max().to_dict() == ratings.groupby(own).size().to_dict()
+
+
+def test_a_movie_that_everyone_rated_is_folded_in_from_parts(spark, cramped, odd_dir):
+    usable = run_sql(odd_dir, f"WITH {VALID_CLAUSE} FROM valid SEMI JOIN user_vectors USING (user_id)").to_pandas()
+    users = dict(zip(*sql_vectors(odd_dir, "FROM user_vectors")))
+    assert_folded_in(training.movie_fold_in(spark, odd_dir), usable, users, "movie_id", "user_id")
 
 
 def test_fold_in_solves_each_users_regression(spark, any_limits, odd_dir):

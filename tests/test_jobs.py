@@ -35,11 +35,12 @@ def test_the_split_job_reads_csv_sets_invalid_rows_aside_and_guards_its_output(s
     assert rows(again.groupBy("split").count()) == [("train", 50)]
 
 
-def test_ingest_quarantines_broken_lines_with_their_reason(spark, tmp_path, out):
+def test_ingest_quarantines_broken_lines_with_their_reason(spark, tmp_path, out, caplog):
     delivery = write_lines(tmp_path / "day.csv", RATING_HEADER, "1,10,4,5\r", "", '1,"10,4,5', "1,10,four,5")
     assert rows(ingest.ingest_ratings(spark, delivery, out)) == [(2, 1, 10, 4.0, 5)]
     expected = [(4, "day.csv", '1,"10,4,5', "bad_shape"), (5, "day.csv", "1,10,four,5", "bad_value")]
     assert rows(spark.read.parquet(f"{out}/ratings_quarantine")) == expected
+    assert "Set 2 unusable rows aside" in caplog.text
 
 
 def test_merging_ratings_again_changes_nothing(spark, tmp_path, out):
@@ -148,6 +149,8 @@ def test_the_command_line_runs_jobs_and_queries(spark, odd_dir, out, capsys, mon
     assert rows(read_split(spark, out).held_out.agg(F.max("recency_rank"), F.collect_set("split"))) == [(1, ["test"])]
     cli.main(["run-query", "--name", "ratings_quality_report", "--data", odd_dir, "--output", out])
     assert "off_scale" in capsys.readouterr().out and Path(out, "ratings_quality_report").exists()
+    with pytest.raises(SystemExit, match="already holds"):
+        cli.main(["run-query", "--name", "ratings_quality_report", "--data", odd_dir, "--output", out])
 
 
 @pytest.mark.parametrize("arguments", [[], *([job.__name__.replace("_", "-")] for job in cli.JOBS)], ids=str)

@@ -61,6 +61,15 @@ def test_bootstrap_intervals_match_plain_resampling(spark, request, folder):
         assert_near_plain_bootstrap(interval, np.sort(per_user[interval["metric"]].to_numpy()))
 
 
+def test_difference_intervals_surround_the_difference_of_the_means(spark, odd_dir):
+    means = run_sql(odd_dir, metrics.RECOMMENDER_COMPARISON_SQL).to_pandas().set_index("recommender")
+    lead = (means.loc["model"] - means.loc["popular"]).rename({"mean_ap": "ap"})
+    intervals = metrics.recommender_difference_intervals(spark, odd_dir).collect()
+    assert len(intervals) == 3
+    for metric, n_users, mean, lower, upper in intervals:
+        assert n_users == means["n_users"]["model"] and lower < mean < upper and mean == pytest.approx(lead[metric])
+
+
 def test_bootstrap_over_many_strata_ignores_input_order(spark):
     frame = spark.range(1200).select(F.exp(F.col("id") % 900 / 200).alias("skewed"), F.lit(0.25).alias("constant"))
     constant, skewed = bootstrap_means(frame, frame.columns).orderBy("metric").collect()

@@ -47,7 +47,7 @@ def test_printed_vectors_read_back_to_the_last_bit(spark, out):
     extremes = np.array([[0.1, -1.25e-5, 3.4e38, 1e-45], [0.0, -0.0, 1e7, 1 / 3]], np.float32)
     frame = vector_frame(spark, extremes, [7, 2**63 - 1]).withColumn("features", F.col("features").cast("array<float>"))
     dumps.print_vectors(frame).write.text(out)
-    assert rows(dumps.latest_vectors(dumps.parse_vectors(read_lines(spark, out), dimensions=4))) == rows(frame)
+    assert rows(dumps.latest_vectors(dumps.parse_vectors(read_lines(spark, out)))) == rows(frame)
 
 
 def test_printed_lists_read_back_in_order(spark, out):
