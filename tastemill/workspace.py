@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -21,14 +22,15 @@ def shared_folder(spark: SparkSession, fallback: str = "") -> str:
     Without either, only a single-machine session gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir() or fallback
+    in_use = context.getCheckpointDir()
+    folder = (spark.conf.get(SHARED_FOLDER, None) or in_use or fallback).rstrip("/")
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="tastemill-")
-    if context.getCheckpointDir() is None:
+    if not in_use or f"{urlparse(folder).path}/" not in f"{in_use}/":
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -81,12 +81,28 @@ def test_claiming_refuses_existing_output_and_overwriting_keeps_it_aside(spark,
     assert [path.read_text() for path in tmp_path.glob("_replaced-*")] == ["earlier"]
 
 
+def cluster_session(conf, checkpoint_folders):
+    """A stand-in for a session on a cluster, which appends each checkpoint folder it is given to a list."""
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: checkpoint_folders[-1], setCheckpointDir=checkpoint_folders.append
+    )
+    return SimpleNamespace(sparkContext=context, conf=conf)
+
+
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/shared/"})
-    assert shared_folder(named, fallback="hdfs:/other") == "hdfs:/shared"
+        shared_folder(cluster_session({}, [None]))
+    assert shared_folder(cluster_session({}, [None]), fallback="hdfs:/other") == "hdfs:/other"
+
+
+@pytest.mark.parametrize(
+    ("before", "after"),
+    [(None, "hdfs:/shared"), ("file:/local/1", "hdfs:/shared"), ("hdfs://host/shared/1", "hdfs://host/shared/1")],
+)
+def test_checkpoints_go_to_the_folder_that_the_session_names(before, after):
+    folders = [before]
+    session = cluster_session({"spark.checkpoint.dir": "hdfs:/shared/"}, folders)
+    assert shared_folder(session, fallback="hdfs:/other") == "hdfs:/shared" and folders[-1] == after
 
 
 @pytest.fixture
