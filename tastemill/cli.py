@@ -27,6 +27,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     export.export_model,
     export.export_popularity,
     export.export_samples,
+    export.export_lists,
     export.export_serving_lists,
     diagnosis.map_movies,
     diagnosis.map_users,

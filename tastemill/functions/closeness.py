@@ -108,7 +108,7 @@ def _pair_values(
     values = np.empty(len(rows))
     for start in range(0, len(rows), _PAIRS_PER_STEP):
         part = slice(start, start + _PAIRS_PER_STEP)
-        left, right = queries[rows[part]], candidates[columns[part]]
+        left, right = queries.take(rows[part], axis=0), candidates.take(columns[part], axis=0)
         if measure is Measure.DISTANCE:
             left = right = left - right
         values[part] = np.einsum("ij,ij->i", left, right)

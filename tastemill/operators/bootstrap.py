@@ -20,7 +20,11 @@ _DRAWS_PER_STEP = 1 << 20
 
 
 def bootstrap_means(
-    frame: DataFrame, metrics: Sequence[str], resamples: int = 5000, confidence: float = 0.95, seed: int = DEFAULT_SEED
+    frame: DataFrame,
+    metrics: Sequence[str],
+    resamples: int = 10_000,
+    confidence: float = 0.95,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """``metric, n_users, mean_value, lower_bound, upper_bound`` for some non-null columns with a row per user.
 

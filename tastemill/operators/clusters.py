@@ -74,7 +74,7 @@ def _regroup(centers: np.ndarray, means: np.ndarray, batch: np.ndarray) -> np.nd
 
 
 def _with_clusters(labelled: DataFrame) -> tuple[DataFrame, int, bool]:
-    """Attach each vector's cluster. Also returns their number, and whether any holds different vectors."""
+    """Broadcast the at most ``k`` clusters to their vectors. Also returns their number, and whether any is mixed."""
     fingerprint = F.xxhash64("features")
     clusters = labelled.groupBy("label").agg(
         F.count("*").alias("cluster_size"),

@@ -97,6 +97,7 @@ def _ranked(ratings: DataFrame, sizes: KeySizes) -> DataFrame:
     hot = sizes.hot()
     if hot is None:
         return _ranked_in_place(ratings)
+    # There are at most two hot users per shuffle partition.
     light = _ranked_in_place(ratings.join(F.broadcast(hot), "user_id", "anti"))
     return light.unionByName(_ranked_in_slices(ratings.join(F.broadcast(hot), "user_id")))
 

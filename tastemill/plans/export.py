@@ -7,13 +7,13 @@ from tastemill.functions.draws import DEFAULT_SEED
 from tastemill.operators.blocks import union_all
 from tastemill.operators.evaluation import pair_with_own_lists, truth_lists
 from tastemill.operators.holdout import Split, valid_ratings
-from tastemill.operators.model import recommend_unseen, recommendation_lists, sample_vectors
+from tastemill.operators.model import recommend, recommend_unseen, recommendation_lists, sample_vectors
 from tastemill.operators.popularity import DEFAULT_PRIOR, LIST_LENGTH, with_popularity
 from tastemill.sources.dumps import print_lists, print_vectors
 from tastemill.sources.files import claim
 from tastemill.sources.models import load_model
 from tastemill.sources.splits import read_split
-from tastemill.sources.tables import read_ratings, write_parquet, write_popularity
+from tastemill.sources.tables import read_ratings, read_table, write_parquet, write_popularity
 
 SAMPLES = ("user_sample", "movie_sample")
 
@@ -75,6 +75,15 @@ def export_samples(
     return union_all(*stored)
 
 
+def export_lists(
+    spark: SparkSession, model: str, output: str, users: str = "", length: int = LIST_LENGTH, overwrite: bool = False
+) -> DataFrame:
+    """Write and return ``lists``: the model's best movies, seen or not, for all its users or a table of ``users``."""
+    factors, chosen = load_model(spark, model), read_table(spark, users, "user_id long") if users else None
+    [table] = claim(spark, output, "lists", overwrite=overwrite)
+    return write_parquet(recommend(factors, length, chosen), table)
+
+
 def export_serving_lists(
     spark: SparkSession, ratings: str, model: str, output: str, length: int = LIST_LENGTH, overwrite: bool = False
 ) -> DataFrame:

@@ -1,15 +1,21 @@
 """Session settings, and the size limits that operators plan with."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tastemill.broadcastBytes"
 BLOCK_BYTES = "spark.tastemill.blockBytes"
 HOT_KEY_ROWS = "spark.tastemill.hotKeyRows"
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -58,3 +64,10 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Do independent ``work`` for a few items at a time, so that their short Spark jobs overlap."""
+    with ThreadPoolExecutor(4) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [each.result() for each in started]

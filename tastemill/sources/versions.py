@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemill.operators.blocks import union_all
 from tastemill.sources import files
@@ -60,7 +61,7 @@ class VersionedTable:
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         if version > self.latest_version():
             [folder] = files.claim(self.spark, self.root, f"{version:010d}-{kind}", overwrite=True)
-            rows.write.parquet(folder)
+            rows.select(*StructType.fromDDL(self.schema).names).write.parquet(folder)
             files.mark_complete(self.spark, folder)
 
     def _live_folders(self, before: int | None = None) -> dict[int, str]:

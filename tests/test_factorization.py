@@ -117,9 +117,11 @@ def test_a_model_beats_popularity_when_tastes_differ(spark):
     assert personal["precision_at_100"] > 3 * popular["precision_at_100"]
 
 
-def test_the_production_model_fits_train(spark, small_dir):
-    train, _ = split_rows(small_dir)
-    saved = training.als_train_job(spark, small_dir)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_the_production_model_fits_train(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    train, _ = split_rows(data_dir)
+    saved = training.als_train_job(spark, data_dir)
     users, movies = (vectors(saved.where(F.col("side") == side)) for side in ("user", "movie"))
     assert {len(vector) for vector in movies.values()} == {200}
     assert_same_vectors(users, ridge_solutions(train, "user_id", "movie_id", movies, 0.001), 1e-4)
@@ -145,6 +147,22 @@ def test_the_iteration_curve_improves_on_train(spark, small_dir):
     assert (curve["val_rmse"] > curve["train_rmse"]).all() and curve["val_map"].between(0, 1).all()
 
 
+def test_the_iteration_curve_reports_what_its_vectors_give(spark, odd_dir):
+    split, setting = Dataset(spark, odd_dir).split, Setting(3, 0.1)
+    model = factorization.fit_many(split.train_totals("user_id", "movie_id"), [setting], [1])[setting, 1]
+    users, movies = vectors(model.users), vectors(model.movies)
+    train, held_out = split_rows(odd_dir)
+    val = held_out.query("split == 'val'")
+    known = val[val["movie_id"].isin(train["movie_id"])]
+    precisions = []
+    for user, truth in val.groupby("user_id")["movie_id"].agg(set).items():
+        best = sorted(movies, key=lambda movie: (-users[user] @ movies[movie], movie))[:100]
+        hits = [position for position, movie in enumerate(best, start=1) if movie in truth]
+        precisions.append(sum(nth / position for nth, position in enumerate(hits, start=1)) / len(truth))
+    expected = 1, len(known), rms(errors(train, users, movies)), rms(errors(known, users, movies)), np.mean(precisions)
+    assert rows(tuning.iteration_curve(split, setting, [1])) == [pytest.approx(expected)]
+
+
 def test_implicit_lists_are_about_as_precise_as_popularity_or_better(spark, medium_dir):
     _, held_out = split_rows(medium_dir)
     test = held_out.query("split == 'test'")[["user_id", "movie_id"]].drop_duplicates()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastemill import cli
 from tastemill.operators import tuning
 from tastemill.operators.evaluation import truth_lists
-from tastemill.plans import diagnosis, experiments, export, ingest, refresh, study
+from tastemill.plans import diagnosis, experiments, export, ingest, refresh, study, training
 from tastemill.plans.split import split_ratings
 from tastemill.queries.baseline import BASELINE_EXPERIMENT_JOB_SQL
 from tastemill.queries.dataset import SPLIT_CLAUSE
@@ -95,6 +95,23 @@ def test_an_export_feeds_the_movie_map(spark, small_dir, out):
         export.export_popularity(spark, out, out)
 
 
+def test_lists_can_be_exported_for_a_table_of_users(spark, odd_dir, tmp_path, out):
+    users = write_lines(tmp_path / "users.csv", "userId", "3", "3", "4", "123456")
+    assert rows(export.export_lists(spark, odd_dir, out, users, length=2), "user_id") == [(3,), (3,), (4,), (4,)]
+
+
+def test_continued_training_saves_a_new_model_that_no_job_overwrites_unasked(spark, odd_dir, out):
+    ratings = f"{odd_dir}/movie_ratings.parquet"
+    training.continue_training(spark, ratings, odd_dir, out, sweeps=1)
+    old, new = (dict(rows(load_model(spark, folder).movies)) for folder in (odd_dir, out))
+    unrated, rated = 5, 10
+    assert new.keys() == old.keys() and new[unrated] == old[unrated] and new[rated] != old[rated]
+    with pytest.raises(FileExistsError):
+        training.train_model(spark, ratings, out)
+    with pytest.raises(FileExistsError):
+        training.fold_in_users(spark, ratings, odd_dir, out)
+
+
 def test_the_saved_winner_of_a_search_reproduces_its_test_row(spark, small_dir, out):
     split_ratings(spark, f"{small_dir}/movie_ratings.parquet", out)
     grid = {"ranks": [2, 20], "regs": [0.01, 0.3], "search_iterations": 2, "final_iterations": 1}
