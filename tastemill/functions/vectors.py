@@ -43,8 +43,8 @@ def list_offsets(lists: ArrowColumn) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
 
 
-def to_matrix(lists: ArrowColumn, dtype: type | None = np.float64) -> np.ndarray:
-    """One matrix row for each of one or more equally long lists. ``dtype=None`` keeps the element type."""
+def to_matrix(lists: ArrowColumn, dtype: type = np.float64) -> np.ndarray:
+    """One matrix row for each of one or more equally long lists."""
     return np.asarray(flat_values(lists), dtype).reshape(len(lists), -1)
 
 

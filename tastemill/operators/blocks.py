@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -109,9 +109,10 @@ def meet(left: DataFrame, right: DataFrame, routine: Callable[..., pa.Table], sc
     return left.groupBy("block").cogroup(right.groupBy("block")).applyInArrow(apply, schema)
 
 
-def deliver(vectors: DataFrame, n_blocks: int) -> DataFrame:
-    """Send each ``id, features`` once to each block in its ``readers``, however often it is used there."""
-    return place(vectors.select(F.explode("readers").alias("block"), "id", "features"), n_blocks)
+def deliver(vectors: DataFrame, partitions: int, offset: Column | int = 0) -> DataFrame:
+    """Send each ``id, features`` once to each block in its ``readers``, which are counted from ``offset``."""
+    copies = vectors.select("*", F.explode("readers").alias("reader"))
+    return place(copies.select((F.col("reader") + offset).alias("block"), "id", "features"), partitions)
 
 
 def addressed(vectors: DataFrame, uses: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def test_implicit_users_solve_the_dense_weighted_problem_with_either_solver(spar
     assert_same_vectors(vectors(model.users), expected, 1e-4)
 
 
-def test_a_setting_fitted_alongside_others_equals_one_fitted_alone(spark, odd_dir):
+def test_a_setting_fitted_alongside_others_equals_one_fitted_alone(spark, any_limits, odd_dir):
     pairs = rating_totals(Dataset(spark, odd_dir).ratings, "user_id", "movie_id")
     setting = Setting(20, 0.05)
     together = factorization.fit_many(pairs, [Setting(3, 1.0), setting, Setting(30, 0.01)], [1, 2])[setting, 2]
