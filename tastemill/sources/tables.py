@@ -2,10 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tastemill.functions.text import csv_fields
+from tastemill.operators.skew import lookup
 from tastemill.sources.files import holds_parquet
+from tastemill.sources.lines import evaluate_once
 
 RATINGS = "user_id long, movie_id long, rating double, ts long"
 MOVIES = "movie_id long, title string, genres string"
@@ -16,19 +20,48 @@ POPULARITY = "movie_id long, popularity double, n_ratings long, rating_sum doubl
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: str, with_line: bool = False) -> DataFrame:
     """Read Parquet by column name, or CSV as ``read_csv`` does."""
-    return spark.read.schema(schema).parquet(path) if holds_parquet(spark, path) else read_csv(spark, path, schema)
+    if holds_parquet(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return read_csv(spark, path, schema, with_line)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read headered CSV by column position, whatever the header calls the columns.
+def read_csv(spark: SparkSession, path: str, schema: str, with_line: bool = False) -> DataFrame:
+    """Read CSV by the names in each file's header. A column under an unknown name is taken by its position.
 
-    A value that does not parse becomes null. Rows without a single number are dropped: those are the headers
-    that remain inside a file when part files are concatenated.
+    Only blank lines and copies of the header are skipped. A value that does not parse becomes null, and so do all
+    values of a line with broken quoting or another number of fields than its header. ``with_line`` adds the raw
+    ``line``, for a quarantine table.
     """
-    rows = spark.read.options(**CSV_DIALECT).csv(path, schema)
-    return rows.dropna(how="all", subset=[name for name, kind in rows.dtypes if kind != "string"])
+    text = spark.read.text(path).where(F.trim("value") != "")
+    lines = text.select("_metadata.file_path", F.col("value").alias("line"))
+    openings = text.where(F.col("_metadata.file_block_start") == 0)
+    openings = openings.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    headers = openings.groupBy("file_path").agg(F.min_by("value", "place").alias("line"))
+    headers = headers.select("file_path", csv_fields(F.col("line")).alias("header"))
+
+    columns = StructType.fromDDL(schema).fields
+    names, wanted = F.transform("header", _plain_name), F.array(*(_plain_name(F.lit(each.name)) for each in columns))
+
+    def place_of(name: Column, at: Column) -> Column:
+        unclaimed = F.when(~F.array_contains(wanted, F.get(names, at)), at)
+        return F.coalesce(F.nullifzero(F.array_position(names, name)) - 1, unclaimed).cast("int")
+
+    lines = lookup(lines, headers.withColumn("places", F.transform(wanted, place_of)), "file_path")
+    lines = evaluate_once(lines, fields=csv_fields(F.col("line")))
+    lines = lines.where(~(F.col("fields") == F.col("header")).eqNullSafe(True))
+    fields = F.when(F.array_size("fields") == F.array_size("header"), F.col("fields"))
+    values = (
+        F.nullif(F.get(fields, F.col("places")[at]), F.lit("")).try_cast(each.dataType).alias(each.name)
+        for at, each in enumerate(columns)
+    )
+    return lines.select(*values, *(["line"] if with_line else []))
+
+
+def _plain_name(name: Column) -> Column:
+    """One spelling for ``userId`` and ``user_id``, and for ``timestamp`` and ``ts``."""
+    return F.regexp_replace(F.regexp_replace(F.lower(name), "[^a-z0-9]", ""), "^timestamp$", "ts")
 
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
@@ -51,9 +84,9 @@ def quarantine(rows: DataFrame, path: str) -> None:
         logging.getLogger(__name__).warning("Set %d unusable rows aside in %s", count, path)
 
 
-def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+def read_ratings(spark: SparkSession, path: str, with_line: bool = False) -> DataFrame:
     """``user_id, movie_id, rating, ts``, invalid rows included."""
-    return read_table(spark, path, RATINGS)
+    return read_table(spark, path, RATINGS, with_line)
 
 
 def read_movies(spark: SparkSession, path: str) -> DataFrame:
