@@ -1,13 +1,13 @@
-"""Starting centers for k-means, found on a small sample."""
+"""Starting centers for k-means, found among a few weighted candidates."""
 
 import numpy as np
 
 from tastemill.functions.closeness import nearest_center
 
 
-def center_sums(points: np.ndarray, labels: np.ndarray, n_centers: int) -> np.ndarray:
-    """Per label, the number of its points followed by their sum."""
-    columns = (np.bincount(labels, weights, n_centers) for weights in (np.ones(len(points)), *points.T))
+def center_sums(points: np.ndarray, labels: np.ndarray, n_centers: int, weights: np.ndarray | int = 1) -> np.ndarray:
+    """Per label, the weighted number of its points followed by their weighted sum."""
+    columns = (np.bincount(labels, weights * values, n_centers) for values in (np.ones(len(points)), *points.T))
     return np.column_stack(list(columns))
 
 
@@ -17,14 +17,16 @@ def means_of(sums: np.ndarray) -> np.ndarray:
     return used[:, 1:] / used[:, :1]
 
 
-def refine_centers(points: np.ndarray, centers: np.ndarray, steps: int) -> np.ndarray:
+def refine_centers(points: np.ndarray, centers: np.ndarray, steps: int, weights: np.ndarray | int = 1) -> np.ndarray:
     """Move each center to the mean of the points nearest to it, some times over."""
     for _ in range(steps):
-        centers = means_of(center_sums(points, nearest_center(points, centers), len(centers)))
+        centers = means_of(center_sums(points, nearest_center(points, centers), len(centers), weights))
     return centers
 
 
-def seed_centers(points: np.ndarray, k: int, seed: int, starts: int = 8, trials: int = 8) -> np.ndarray:
+def seed_centers(
+    points: np.ndarray, weights: np.ndarray, k: int, seed: int, starts: int = 8, trials: int = 8
+) -> np.ndarray:
     """At most ``k`` centers: the best of several ``starts`` of greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
     generator, squares = np.random.default_rng(seed % 2**64), np.einsum("ij,ij->i", points, points)
 
@@ -32,16 +34,16 @@ def seed_centers(points: np.ndarray, k: int, seed: int, starts: int = 8, trials:
         return np.maximum(squares[chosen, None] - 2 * points[chosen] @ points.T + squares, 0)
 
     def one_start() -> np.ndarray:
-        chosen = generator.integers(len(points), size=1)
+        chosen = generator.choice(len(points), 1, p=weights / weights.sum())
         [gaps] = gaps_to(chosen)
         while len(chosen) < k and gaps.any():
-            drawn = generator.choice(len(points), trials, p=gaps / gaps.sum())
+            drawn = generator.choice(len(points), trials, p=weights * gaps / (weights @ gaps))
             remaining = np.minimum(gaps_to(drawn), gaps)
-            best = remaining.sum(axis=1).argmin()
+            best = (remaining @ weights).argmin()
             chosen, gaps = np.append(chosen, drawn[best]), remaining[best]
-        return refine_centers(points, np.unique(points[chosen], axis=0), 12)
+        return refine_centers(points, np.unique(points[chosen], axis=0), 12, weights)
 
     def cost(centers: np.ndarray) -> float:
-        return np.square(points - centers[nearest_center(points, centers)]).sum()
+        return np.square(points - centers[nearest_center(points, centers)]).sum(axis=1) @ weights
 
     return min((one_start() for _ in range(starts)), key=cost)

@@ -1,7 +1,8 @@
 """Segment a vector table by k-means.
 
 MLlib's ``KMeans`` cannot be given a start, and its own often leaves two distinct groups under one center. So the
-centers are seeded on a sample, and then moved by passes over the whole table until hardly a vector changes sides.
+centers are seeded from candidates that are drawn from all rows by squared distance (Bahmani et al., 2012), and then
+moved by passes over the whole table until hardly a vector changes sides.
 """
 
 from functools import partial
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.centers import center_sums, means_of, seed_centers
 from tastemill.functions.closeness import nearest_center
-from tastemill.functions.draws import DEFAULT_SEED
+from tastemill.functions.draws import DEFAULT_SEED, uniform
 from tastemill.functions.vectors import distance, to_matrix
-from tastemill.operators.blocks import sample_of, sum_over
+from tastemill.operators.blocks import sum_over
 from tastemill.workspace import pin, pin_measured
 
-_SAMPLE_PER_CLUSTER = 200
-_MOST_PASSES = 100
+_DRAWS_PER_CLUSTER = 20
+_DRAWING_PASSES = 4
+_MOST_PASSES = 300
 _SETTLED_SHARE = 0.995
 
 
@@ -56,14 +58,35 @@ def _settled_centers(vectors: DataFrame, k: int, seed: int) -> np.ndarray:
     n_vectors = vectors.count()
     if not n_vectors:
         return np.zeros((0, 0))
-    centers = seed_centers(sample_of(vectors, n_vectors, _SAMPLE_PER_CLUSTER * k, seed, "cluster").vectors, k, seed)
+    centers = seed_centers(*_candidates(vectors, n_vectors, _DRAWS_PER_CLUSTER * k, seed), k, seed)
     means = centers
     for number in range(_MOST_PASSES):
         sums = sum_over(vectors, partial(_regroup, centers, means), (len(means), means.shape[1] + 2))
         if number and sums[:, -1].sum() >= _SETTLED_SHARE * n_vectors:
-            break
+            return centers
         centers, means = means[sums[:, 0] > 0], means_of(sums[:, :-1])
-    return centers
+    raise RuntimeError(f"The clusters have not settled after {_MOST_PASSES} passes.")
+
+
+def _candidates(vectors: DataFrame, n_vectors: int, n_draws: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Points that stand for the whole table, small and distant groups included, and for how many rows each does."""
+    points = to_matrix(vectors.orderBy(uniform(F.col("id"), seed, "cluster")).limit(n_draws).toArrow()["features"])
+
+    def squared_gap(features: pa.Array) -> pa.Array:
+        batch = to_matrix(features)
+        return pa.array(np.square(batch - points[nearest_center(batch, points)]).sum(axis=1), pa.float64())
+
+    for number in range(_DRAWING_PASSES):
+        waiting = F.try_divide(-F.log1p(-uniform(F.col("id"), seed, f"cluster {number}")), "gap")
+        gaps = vectors.withColumn("gap", F.arrow_udf(squared_gap, "double")("features"))
+        drawn = gaps.orderBy(waiting.asc_nulls_last(), "id").limit(n_draws).toArrow()
+        points = np.unique(np.vstack([points, to_matrix(drawn["features"])]), axis=0)
+    sums = sum_over(
+        vectors,
+        lambda batch: center_sums(batch, nearest_center(batch, points), len(points)),
+        (len(points), points.shape[1] + 1),
+    )
+    return means_of(sums), sums[sums[:, 0] > 0, 0]
 
 
 def _regroup(centers: np.ndarray, means: np.ndarray, batch: np.ndarray) -> np.ndarray:
