@@ -14,24 +14,27 @@ def last_delivered(accepted: DataFrame, key: str, *values: str) -> DataFrame:
     return accepted.groupBy(key).agg(F.max_by(F.struct(*values), "line_id").alias("last")).select(key, "last.*")
 
 
-def current_ratings(ratings: DataFrame, tie_break: str = "rating") -> DataFrame:
-    """One rating per user and movie: the latest, and within one second the one with the higher ``tie_break``."""
-    newest = F.max_by("rating", F.struct("ts", tie_break))
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """One rating per user and movie: the latest, and within one second the highest."""
+    newest = F.max_by("rating", F.struct("ts", "rating"))
     return ratings.groupBy(*RATING_KEY).agg(newest.alias("rating"), F.max("ts").alias("ts"))
 
 
 def rating_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The delivered ratings that alter ``current``, with ``change_type`` ``inserted`` or ``updated``.
+    """The delivered ratings that supersede ``current``, with ``change_type`` ``inserted``, ``updated`` or ``kept``.
 
-    A delivered rating replaces a stored one of the same second or earlier, so a late arrival changes nothing.
+    Both tables have a sortable ``arrival``, which decides within one second. So neither a late rating nor a
+    replayed delivery changes anything. A row is ``kept`` if only its arrival is new.
     """
-    winners = pin(current_ratings(delivered, tie_break="line_id"))
+    winners = delivered.groupBy(*RATING_KEY).agg(F.max(F.struct("ts", "arrival", "rating")).alias("new"))
+    winners = pin(winners.select(*RATING_KEY, "new.rating", "new.ts", "new.arrival"))
     touched = prefilter(current, sized(winners.select(*RATING_KEY), stored=True))
-    stored = touched.select(*RATING_KEY, F.col("rating").alias("old_rating"), F.col("ts").alias("old_ts"))
-    ts, old_ts = F.col("ts"), F.col("old_ts")
-    replaces = (ts > old_ts) | ((ts == old_ts) & (F.col("rating") != F.col("old_rating")))
-    change = F.when(old_ts.isNull(), "inserted").when(replaces, "updated")
-    return winners.join(stored, RATING_KEY, "left").select(*winners.columns, change.alias("change_type")).dropna()
+    order, old = F.struct("ts", "arrival"), F.col("old")
+    stored = touched.select(*RATING_KEY, order.alias("old"), F.col("rating").alias("old_rating"))
+    same = (F.col("ts") == old["ts"]) & (F.col("rating") == F.col("old_rating"))
+    change = F.when(old.isNull(), "inserted").when(same, "kept").otherwise("updated")
+    newer = winners.join(stored, RATING_KEY, "left").where(old.isNull() | (order > old))
+    return newer.select(*winners.columns, change.alias("change_type"))
 
 
 def merge_catalog(movies: DataFrame, delivered: DataFrame) -> DataFrame:

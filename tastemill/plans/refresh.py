@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tastemill.operators import merging, popularity
 from tastemill.operators.holdout import valid_ratings
 from tastemill.sources.deliveries import RATING_FILES
+from tastemill.sources.files import holds_parquet
 from tastemill.sources.lines import accepted, read_lines
 from tastemill.sources.tables import RATINGS, read_ratings
 from tastemill.sources.versions import VersionedTable
@@ -23,16 +24,20 @@ def upsert_ratings(spark: SparkSession, history: str, deliveries: str, output: s
 
     Returns the table with this run's ``change_type`` for each row: ``inserted``, ``updated`` or ``kept``.
     """
-    table = VersionedTable(spark, f"{output}/ratings", RATINGS, merging.RATING_KEY)
+    table = VersionedTable(spark, f"{output}/ratings", f"{RATINGS}, arrival string", merging.RATING_KEY)
     if table.latest_version() < 0:
-        table.replace(0, merging.current_ratings(valid_ratings(read_ratings(spark, history))))
+        stored = merging.current_ratings(valid_ratings(read_ratings(spark, history)))
+        table.replace(0, stored.withColumn("arrival", F.lit(_HISTORY)))
     before = table.read()
-    delivered = accepted(RATING_FILES.parse(read_lines(spark, deliveries)))
+    # A table of lines is numbered once and for all. Text files are numbered anew by each run, and arrive by name.
+    source = F.lit("") if holds_parquet(spark, deliveries) else F.col("file_name")
+    arrival = F.format_string("%s %020d", source, "line_id")
+    delivered = accepted(RATING_FILES.parse(read_lines(spark, deliveries)).withColumn("arrival", arrival))
     changes, found = pin_measured(merging.rating_changes(before, delivered), n=F.count("*"))
     if found["n"]:
         table.upsert(table.latest_version() + 1, changes.drop("change_type"))
     kept = before.join(changes, merging.RATING_KEY, "anti").withColumn("change_type", F.lit("kept"))
-    return kept.unionByName(changes)
+    return kept.unionByName(changes).drop("arrival")
 
 
 def refresh_popular(
