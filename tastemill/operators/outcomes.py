@@ -17,10 +17,11 @@ DEPTH = 50
 
 
 def pair_with_latest(lists: DataFrame, ratings: DataFrame, latest: int = 3) -> DataFrame:
-    """Pair each served list with the movies of its user's ``latest`` valid ratings."""
+    """Pair each served list with the movies of its user's ``latest`` valid ratings, or of all if that is 0."""
     lists = pin(lists)
     served = prefilter(ratings, sized(lists.select("user_id"), stored=True))
-    return evaluation.pair_with_own_lists(evaluation.truth_lists(latest_ratings(served, latest)), lists)
+    truth = latest_ratings(served, latest) if latest else served
+    return evaluation.pair_with_own_lists(evaluation.truth_lists(truth), lists)
 
 
 def truth_positions(pairs: DataFrame) -> DataFrame:

@@ -59,13 +59,13 @@ def analyze_errors(
     output: str,
     depth: int = outcomes.DEPTH,
     stop_words: Sequence[str] = STOP_WORDS,
-    latest: int = 3,
+    latest: int = 0,
     overwrite: bool = False,
 ) -> DataFrame:
     """Count the words in the tags of the movies that printed lists hit, and of those they missed.
 
-    ``truth`` is a rating history or a test split; each user's ``latest`` valid ratings in it are what the list
-    should have held. Writes ``hit_terms`` and ``missed_terms`` as CSV, and returns both.
+    ``truth`` holds the ratings that the lists should have foreseen. If it is a whole history instead, ``latest`` says
+    how many of each user's newest ratings count. Writes ``hit_terms`` and ``missed_terms`` as CSV, and returns both.
     """
     ratings, tag_rows = valid_ratings(tables.read_ratings(spark, truth)), tables.read_tags(spark, tags)
     folders = claim(spark, output, "hit_terms", "missed_terms", overwrite=overwrite)

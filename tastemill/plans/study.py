@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+from collections.abc import Sequence
 from functools import partial
 from itertools import dropwhile
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.draws import DEFAULT_SEED
 from tastemill.operators.blocks import union_all
+from tastemill.operators.cohorts import FRACTIONS
 from tastemill.operators.evaluation import user_metrics
 from tastemill.plans.diagnosis import analyze_errors
 from tastemill.plans.experiments import BASELINE_REPORT, tune_baseline
@@ -29,6 +31,8 @@ def run_study(
     rank: int = 50,
     reg: float = 0.01,
     iterations: int = 15,
+    mode: str = "activity",
+    fractions: Sequence[float] = FRACTIONS,
 ) -> DataFrame:
     """Run the stages split, baseline, model, export and diagnosis, resuming after the last finished one.
 
@@ -38,7 +42,7 @@ def run_study(
     split, model = f"{output}/split", f"{output}/model"
     train, test = (f"{split}/{splits.FOLDERS[name]}" for name in ("train", "test"))
     stages = {
-        "split": partial(split_ratings, ratings=ratings, seed=seed),
+        "split": partial(split_ratings, ratings=ratings, mode=mode, fractions=tuple(fractions), seed=seed),
         "baseline": partial(tune_baseline, split=split),
         "model": partial(train_model, train=train, rank=rank, reg=reg, iterations=iterations, seed=seed),
         "export": partial(export_model, split=split, model=model, seed=seed),

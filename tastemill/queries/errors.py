@@ -35,7 +35,7 @@ def error_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words in the tags of hit movies and of missed movies, weighted for a word cloud."""
     data = Dataset(spark, data_dir)
     inputs = data.path("prediction_lines"), data.path("movie_ratings"), data.path("movie_tags")
-    return analyze_errors(spark, *inputs, data.new_output())
+    return analyze_errors(spark, *inputs, data.new_output(), latest=3)
 
 
 ERROR_ANALYSIS_JOB_SQL = f"""

@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession, fallback: str = "") -> str:
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
-    folder = (spark.conf.get(SHARED_FOLDER, None) or in_use or fallback).rstrip("/")
+    folder = (spark.conf.get(SHARED_FOLDER, None) or fallback or in_use or "").rstrip("/")
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that every executor can reach.")
