@@ -1,7 +1,7 @@
 """Score texts with a logistic context-mixing model of their bits (after Mahoney, 2005).
 
 Several predictors each look up bit counts under a hashed context. Their logits are mixed by a weight set that is
-gated by how many contexts have been seen and by the bit's place, and an adaptive probability map refines the result.
+gated by how many contexts have been seen and how often, and an adaptive probability map refines the result.
 Mixer and map learn online inside tasks, whose results are averaged; they are frozen for scoring, so that a text's
 score does not depend on its neighbors.
 
@@ -29,7 +29,9 @@ _END = "\n"
 _ORDERS = (1, 2, 3, 5)
 _N_PREDICTORS = len(_ORDERS) + 1
 _LINK_CONTEXT = 4
-_N_GATES = 8 * (_N_PREDICTORS + 1)
+_TABLE_SIZES = 1 << np.array([16, 18, 20, 21, 22])
+_CONFIDENCE_EDGES = (2, 6, 30)
+_N_GATES = 2 * (len(_CONFIDENCE_EDGES) + 1) * (_N_PREDICTORS + 1)
 _N_KNOTS = 25
 _LOGIT_LIMIT = 12
 _STEP_BYTES = 2048
@@ -37,7 +39,7 @@ _BLOCK_BYTES = 8 << 20
 _UNITS_PER_LEARNER = 100_000
 
 
-def score_texts(docs: DataFrame, held_out: Column, table_bits: int = 20) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Learn from all rows that are not ``held_out``, and score every row.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``. Tokens are the
@@ -57,7 +59,7 @@ def score_texts(docs: DataFrame, held_out: Column, table_bits: int = 20) -> Data
     trained = units.where(F.col("n") > 0)
     word = ~F.col("link")
     n_units, n_words, n_train = trained.agg(F.count("*"), F.count_if(word), F.sum(F.when(word, F.col("n")))).first()
-    model = _fit(trained, n_units, table_bits)
+    model = _fit(trained, n_units)
 
     costs = map_slices(units, lambda part: (*part.columns, model.costs(part)), f"{units.schema.toDDL()}, bits double")
     priced = lookup(uses.drop("n"), sized(spool(costs), stored=True), "unit", "link").drop("unit", "link")
@@ -89,8 +91,8 @@ class _Mixer:
     def costs(self, units: pa.RecordBatch) -> np.ndarray:
         """The code length of each unit in bits."""
         total = np.zeros(len(units))
-        for rows, slots, bits in _events(units, len(self.counts)):
-            *_, refined = self._predict(self.counts.take(slots, axis=0))
+        for rows, links, slots, bits in _events(units):
+            *_, refined = self._predict(self.counts.take(slots, axis=0), links)
             total += np.bincount(rows, np.log2(1 + np.exp(np.where(bits, -refined, refined))), len(units))
         return total
 
@@ -98,36 +100,36 @@ class _Mixer:
         """One online pass. Each bit is taken out of its own counts, so that the mixer sees what new text would."""
         weights = units["n"].to_numpy()
         squares = np.full(self.weights.shape, 1.0)
-        for rows, slots, bits in _events(units, len(self.counts)):
+        for rows, links, slots, bits in _events(units):
             others = np.maximum(self.counts.take(slots, axis=0) - np.column_stack([1 - bits, bits]), 0)
-            inputs, gates, knots, mixed, refined = self._predict(others)
+            inputs, gates, knots, mixed, refined = self._predict(others, links)
             errors = weights[rows] * (bits - arrays.sigmoid(mixed))
             of_mixer = [np.bincount(gates, errors * logits, _N_GATES) for logits in inputs]
             errors = weights[rows] * (bits - arrays.sigmoid(refined))
             of_map = np.bincount(gates * _N_KNOTS + knots, errors, _N_GATES * _N_KNOTS).reshape(_N_GATES, -1)
             gradient = np.column_stack([*of_mixer, of_map])
             squares += gradient**2
-            self.weights += 0.05 * gradient / np.sqrt(squares)
+            self.weights += 0.1 * gradient / np.sqrt(squares)
 
-    def _predict(self, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _predict(self, counts: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, ...]:
         zeros, ones = counts[..., 0], counts[..., 1]
         inputs = np.log((ones + 0.2) / (zeros + 0.2))
-        gates = 8 * (zeros + ones > 0).sum(axis=0) + np.arange(inputs.shape[1]) % 8
+        seen = zeros + ones
+        confidence = sum(seen[-1] >= edge for edge in _CONFIDENCE_EDGES)
+        gates = (2 * confidence + links) * (_N_PREDICTORS + 1) + (seen > 0).sum(axis=0)
         mixed = np.einsum("pb,bp->b", inputs, self.weights[:, :_N_PREDICTORS].astype(np.float32).take(gates, axis=0))
         mixed = mixed.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT)
         knots = np.rint(mixed).astype(int) + _LOGIT_LIMIT
         return inputs, gates, knots, mixed, mixed + self.weights[gates, _N_PREDICTORS + knots]
 
 
-def _fit(units: DataFrame, n_units: int, table_bits: int) -> _Mixer:
-    n_slots = _N_PREDICTORS << table_bits
-
+def _fit(units: DataFrame, n_units: int) -> _Mixer:
     def count(total: np.ndarray, part: pa.RecordBatch) -> None:
         weights = part["n"].to_numpy().astype(float)
-        for rows, slots, bits in _events(part, n_slots):
+        for rows, _, slots, bits in _events(part):
             np.add.at(total, (2 * slots + bits).ravel(), np.tile(weights[rows], _N_PREDICTORS))
 
-    counts = sum_arrays(units, count, (2 * n_slots,)).astype(np.float32).reshape(-1, 2)
+    counts = sum_arrays(units, count, (2 * _TABLE_SIZES.sum(),)).astype(np.float32).reshape(-1, 2)
     start = np.zeros((_N_GATES, _N_PREDICTORS + _N_KNOTS))
     start[:, :_N_PREDICTORS] = 1 / _N_PREDICTORS
 
@@ -146,14 +148,14 @@ def _fit(units: DataFrame, n_units: int, table_bits: int) -> _Mixer:
     return _Mixer(counts, weights)
 
 
-def _events(units: pa.RecordBatch, n_slots: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield, some thousand at a time, each coded bit's unit, its slot in every predictor, and its value."""
+def _events(units: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield, some thousand at a time, each coded bit's unit, whether that is a link, its slots, and its value."""
     data, offsets = arrays.raw_bytes(units["unit"])
     rows, places = arrays.owners(np.diff(offsets)), arrays.places(np.diff(offsets))
     is_link = units["link"].to_numpy(zero_copy_only=False)[rows]
     terms = arrays.mix((places * 256 + data + 1).astype(np.uint64))
     before = np.cumsum(terms) - terms
-    coded, size = np.flatnonzero(places >= np.where(is_link, _LINK_CONTEXT, 1)), n_slots // _N_PREDICTORS
+    coded = np.flatnonzero(places >= np.where(is_link, _LINK_CONTEXT, 1))
     for start in range(0, len(coded), _STEP_BYTES):
         at = coded[start : start + _STEP_BYTES]
         history, contexts = np.ones(len(at), np.uint64), []
@@ -164,9 +166,9 @@ def _events(units: pa.RecordBatch, n_slots: int) -> Iterator[tuple[np.ndarray, n
         contexts = arrays.mix(np.array([*contexts, before[at] - before[at - places[at]]]))
         # The bits of a byte seen so far, behind a leading one, pick a slot close to the context's own.
         partial_bytes = (data[at, None].astype(int) | 256) >> np.arange(8, 0, -1)
-        homes = (contexts % np.uint64(size)).astype(int) + size * np.arange(_N_PREDICTORS)[:, None]
+        homes = (contexts.view(np.int64) & _TABLE_SIZES[:, None] - 1) + arrays.offsets_of(_TABLE_SIZES)[:-1, None]
         slots = (homes[:, :, None] ^ partial_bytes).reshape(_N_PREDICTORS, -1)
-        yield np.repeat(rows[at], 8), slots, np.unpackbits(data[at])
+        yield np.repeat(rows[at], 8), np.repeat(is_link[at], 8), slots, np.unpackbits(data[at])
 
 
 def _links(words: pa.Array, tokens: np.ndarray) -> tuple[pa.Array, np.ndarray]:
