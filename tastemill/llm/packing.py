@@ -22,6 +22,8 @@ from tastemill.workspace import spool
 _MOST_CACHED_WORDS = 1_000_000
 _SLICE_BYTES = 4 << 20
 _ID_BYTES = 4
+_WORDS_PER_CALL = 128
+_SEPARATOR = "~"
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -149,9 +151,19 @@ class _Encoder:
             self.known.clear()
         split, known = pc.ascii_split_whitespace(texts), self.known
         words = split.flatten().dictionary_encode()
-        ids = [known.get(word) or known.setdefault(word, self._ids(word)) for word in words.dictionary.to_pylist()]
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in known]
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            self._learn(new[start : start + _WORDS_PER_CALL])
+        ids = [known[word] for word in distinct]
         per_text = pa.ListArray.from_arrays(split.offsets, pa.array(ids, pa.binary()).take(words.indices))
         return pc.binary_join(per_text, b"").to_pylist()
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode many words in one call, unless their own ids could be mistaken for the separator's."""
+        parts = self._ids(f" {_SEPARATOR} ".join(words)).split(self._ids(_SEPARATOR))
+        clear = len(parts) == len(words) and not any(len(part) % _ID_BYTES for part in parts)
+        self.known.update(zip(words, parts if clear else map(self._ids, words)))
+
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
