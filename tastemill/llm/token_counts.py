@@ -78,7 +78,7 @@ class CountingTransducer:
         data = np.frombuffer(joined.encode(), np.uint8)
         offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80)[starts], len(data))
         pieces = arrays.byte_strings(data, offsets).dictionary_encode()
-        counts = self._emissions(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        counts = self._emissions(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())[pieces.indices.to_numpy()]
         # The end of a segment stands for one special token, except for the last of each text.
         end_pieces = np.searchsorted(starts, ends)
         counts[end_pieces] = 1
