@@ -75,7 +75,7 @@ def test_warm_start_retraces_plain_alternation(spark, odd_dir):
     np.testing.assert_allclose(rows(training.als_warm_start(spark, odd_dir)), expected, rtol=1e-8)
 
 
-def test_fitted_users_solve_their_equations_with_either_solver(spark, any_limits, odd_dir):
+def test_fitted_users_solve_their_equations_under_any_limits(spark, any_limits, odd_dir):
     ratings = Dataset(spark, odd_dir).ratings
     model = factorization.fit(rating_totals(ratings, "user_id", "movie_id"), Setting(4, 0.1), iterations=2)
     ratings, movies = ratings.toPandas(), vectors(model.movies)
@@ -83,7 +83,7 @@ def test_fitted_users_solve_their_equations_with_either_solver(spark, any_limits
     assert_same_vectors(vectors(model.users), ridge_solutions(ratings, "user_id", "movie_id", movies, 0.1), 1e-4)
 
 
-def test_implicit_users_solve_the_dense_weighted_problem_with_either_solver(spark, any_limits, odd_dir):
+def test_implicit_users_solve_the_dense_weighted_problem_under_any_limits(spark, any_limits, odd_dir):
     best = Dataset(spark, odd_dir).ratings.groupBy("user_id", "movie_id").agg(F.max("rating").alias("rating"))
     model = factorization.fit_implicit(best, Setting(4, 0.1), iterations=2)
     stars = best.toPandas().pivot(index="user_id", columns="movie_id", values="rating").fillna(0)
