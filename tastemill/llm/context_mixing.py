@@ -204,7 +204,8 @@ def _encode_block(part: pa.RecordBatch) -> list:
 
 
 def _total_block(block: pa.Table, prices: pa.Table) -> list:
-    doc_ids, held_out, n_tokens, words = (block[name][0].values for name in ("doc_ids", "held_out", "n_tokens", "units"))
+    doc_ids, held_out, n_tokens = (block[name][0].values for name in ("doc_ids", "held_out", "n_tokens"))
+    words = block["units"][0].values
     tokens, prices = np.frombuffer(block["tokens"][0].as_py(), np.int32), prices.sort_by("place")
     counts, bits = prices["n"].to_numpy(), prices["bits"].to_numpy()
     per_text = partial(np.add.reduceat, indices=arrays.offsets_of(n_tokens.to_numpy())[:-1])

@@ -219,5 +219,6 @@ def _search(index: _Index, rules: Rules, part: pa.RecordBatch) -> list:
             text = words.hashes[words.offsets[row] : words.offsets[row + 1]]
             overlap, has_answer = item.check(text, passages.starts[passage], least)
             if overlap >= (least if has_answer else rules.min_overlap):
-                found.append((part["doc_id"][row].as_py(), item.item_id, min(round(cosine, 4), 1.0), overlap, has_answer))
+                doc_id = part["doc_id"][row].as_py()
+                found.append((doc_id, item.item_id, min(round(cosine, 4), 1.0), overlap, has_answer))
     return [list(column) for column in zip(*found)] or [[]] * 5
