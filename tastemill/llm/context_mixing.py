@@ -5,9 +5,11 @@ gated by how many contexts have been seen and how often, and an adaptive probabi
 Mixer and map learn online inside tasks, whose results are averaged; they are frozen for scoring, so that a text's
 score does not depend on its neighbors.
 
-A text is coded as *units*: a token's first byte given the end of the token before, and its other bytes and a closing
-space given its start. Equal units cost the same, so bits are predicted once per distinct unit of the corpus, and the
-costs are joined back to blocks of documents. A frequent word is thereby one row per block, not one per use.
+A token and its closing space are coded as three *units*. The *link* codes the first byte given the end of the token
+before, the *head* the next two, and the *word* the rest given its start. Link and head also see the *register*, a
+hash of the word that the text has used most so far, which tells its language and style. Equal units cost the same,
+so bits are predicted once per distinct unit of the corpus, and the costs are joined back to blocks of documents.
+A frequent word is thereby one row per block, not one per use.
 """
 
 from collections.abc import Iterator
@@ -28,10 +30,15 @@ from tastemill.workspace import spool
 _END = "\n"
 _ORDERS = (1, 2, 3, 5)
 _N_PREDICTORS = len(_ORDERS) + 1
-_LINK_CONTEXT = 4
+_KINDS = _WORD, _LINK, _HEAD = range(3)
+_TAIL_BYTES = 2
+_HEAD_BYTES = 3
+# Per kind of unit, how many of its leading bytes are only context.
+_GIVEN_BYTES = np.array([_HEAD_BYTES, _TAIL_BYTES + 1, 2])
+_REGISTER_USES = 3
 _TABLE_SIZES = 1 << np.array([16, 18, 20, 21, 22])
 _CONFIDENCE_EDGES = (2, 6, 30)
-_N_GATES = 2 * (len(_CONFIDENCE_EDGES) + 1) * (_N_PREDICTORS + 1)
+_N_GATES = len(_KINDS) * (len(_CONFIDENCE_EDGES) + 1) * (_N_PREDICTORS + 1)
 _N_KNOTS = 25
 _LOGIT_LIMIT = 12
 _STEP_BYTES = 2048
@@ -49,23 +56,23 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     texts = texts_of(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     schema = (
-        "doc_ids array<long>, held_out array<boolean>, n_tokens array<long>, tokens binary, "
-        "units array<struct<unit: binary, link: boolean, n: long>>"
+        "doc_ids array<long>, held_out array<boolean>, n_tokens array<long>, tokens binary, registers binary, "
+        "units array<struct<unit: binary, kind: byte, n: long>>"
     )
     blocks = map_slices(texts, _encode_block, schema, _BLOCK_BYTES)
     blocks = spool(blocks.withColumn("block", F.monotonically_increasing_id()))
     uses = blocks.select("block", F.posexplode("units").alias("place", "use")).select("block", "place", "use.*")
-    units = spool(uses.groupBy("unit", "link").agg(F.sum("n").alias("n")))
+    units = spool(uses.groupBy("unit", "kind").agg(F.sum("n").alias("n")))
     trained = units.where(F.col("n") > 0)
-    word = ~F.col("link")
+    word = F.col("kind") == _WORD
     n_units, n_words, n_train = trained.agg(F.count("*"), F.count_if(word), F.sum(F.when(word, F.col("n")))).first()
     model = _fit(trained, n_units)
 
     costs = map_slices(units, lambda part: (*part.columns, model.costs(part)), f"{units.schema.toDDL()}, bits double")
-    priced = lookup(uses.drop("n"), sized(spool(costs), stored=True), "unit", "link").drop("unit", "link")
+    priced = lookup(uses.drop("n"), sized(spool(costs), stored=True), "unit", "kind").drop("unit", "kind")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, bits double, n_bytes long"
     target = arrow_schema(schema)
-    met = blocks.withColumn("units", F.filter("units", lambda use: ~use["link"])["unit"]).groupBy("block")
+    met = blocks.withColumn("units", F.filter("units", lambda use: use["kind"] == _WORD)["unit"]).groupBy("block")
     totals = met.cogroup(priced.toDF(*priced.columns).groupBy("block")).applyInArrow(
         lambda block, prices: pa.table(_total_block(block, prices), schema=target), schema
     )
@@ -91,8 +98,8 @@ class _Mixer:
     def costs(self, units: pa.RecordBatch) -> np.ndarray:
         """The code length of each unit in bits."""
         total = np.zeros(len(units))
-        for rows, links, slots, bits in _events(units):
-            *_, refined = self._predict(self.counts.take(slots, axis=0), links)
+        for rows, kinds, slots, bits in _events(units):
+            *_, refined = self._predict(self.counts.take(slots, axis=0), kinds)
             total += np.bincount(rows, np.log2(1 + np.exp(np.where(bits, -refined, refined))), len(units))
         return total
 
@@ -100,9 +107,9 @@ class _Mixer:
         """One online pass. Each bit is taken out of its own counts, so that the mixer sees what new text would."""
         weights = units["n"].to_numpy()
         squares = np.full(self.weights.shape, 1.0)
-        for rows, links, slots, bits in _events(units):
+        for rows, kinds, slots, bits in _events(units):
             others = np.maximum(self.counts.take(slots, axis=0) - np.column_stack([1 - bits, bits]), 0)
-            inputs, gates, knots, mixed, refined = self._predict(others, links)
+            inputs, gates, knots, mixed, refined = self._predict(others, kinds)
             errors = weights[rows] * (bits - arrays.sigmoid(mixed))
             of_mixer = [np.bincount(gates, errors * logits, _N_GATES) for logits in inputs]
             errors = weights[rows] * (bits - arrays.sigmoid(refined))
@@ -111,12 +118,12 @@ class _Mixer:
             squares += gradient**2
             self.weights += 0.1 * gradient / np.sqrt(squares)
 
-    def _predict(self, counts: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _predict(self, counts: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
         zeros, ones = counts[..., 0], counts[..., 1]
         inputs = np.log((ones + 0.2) / (zeros + 0.2))
         seen = zeros + ones
         confidence = sum(seen[-1] >= edge for edge in _CONFIDENCE_EDGES)
-        gates = (2 * confidence + links) * (_N_PREDICTORS + 1) + (seen > 0).sum(axis=0)
+        gates = (len(_KINDS) * confidence + kinds) * (_N_PREDICTORS + 1) + (seen > 0).sum(axis=0)
         mixed = np.einsum("pb,bp->b", inputs, self.weights[:, :_N_PREDICTORS].astype(np.float32).take(gates, axis=0))
         mixed = mixed.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT)
         knots = np.rint(mixed).astype(int) + _LOGIT_LIMIT
@@ -139,7 +146,7 @@ def _fit(units: DataFrame, n_units: int) -> _Mixer:
             mixer.learn(part)
         return pa.table({"place": np.arange(start.size), "weight": mixer.weights.ravel()})
 
-    shares = units.withColumn("draw", F.xxhash64("unit", "link"))
+    shares = units.withColumn("draw", F.xxhash64("unit", "kind"))
     shares = shares.withColumn("learner", F.pmod("draw", F.lit(n_units // _UNITS_PER_LEARNER + 1)))
     learned = shares.groupBy("learner").applyInArrow(learn, "place long, weight double")
     weights = start.copy()
@@ -149,38 +156,62 @@ def _fit(units: DataFrame, n_units: int) -> _Mixer:
 
 
 def _events(units: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield, some thousand at a time, each coded bit's unit, whether that is a link, its slots, and its value."""
+    """Yield, some thousand at a time, each coded bit's unit, that unit's kind, its slots, and its value."""
     data, offsets = arrays.raw_bytes(units["unit"])
     rows, places = arrays.owners(np.diff(offsets)), arrays.places(np.diff(offsets))
-    is_link = units["link"].to_numpy(zero_copy_only=False)[rows]
+    kinds = units["kind"].to_numpy()[rows]
     terms = arrays.mix((places * 256 + data + 1).astype(np.uint64))
     before = np.cumsum(terms) - terms
-    coded = np.flatnonzero(places >= np.where(is_link, _LINK_CONTEXT, 1))
+    coded = np.flatnonzero(places >= _GIVEN_BYTES[kinds])
     for start in range(0, len(coded), _STEP_BYTES):
         at = coded[start : start + _STEP_BYTES]
-        history, contexts = np.ones(len(at), np.uint64), []
+        history = kind = kinds[at].astype(np.uint64) + 1
+        contexts = []
         for order in range(1, max(_ORDERS) + 1):
             history = history << 8 | data.take(at - order, mode="clip") * (order <= places[at])
             if order in _ORDERS:
                 contexts.append(history)
-        contexts = arrays.mix(np.array([*contexts, before[at] - before[at - places[at]]]))
+        contexts = arrays.mix(np.array([*contexts, before[at] - before[at - places[at]] + kind]))
         # The bits of a byte seen so far, behind a leading one, pick a slot close to the context's own.
         partial_bytes = (data[at, None].astype(int) | 256) >> np.arange(8, 0, -1)
         homes = (contexts.view(np.int64) & _TABLE_SIZES[:, None] - 1) + arrays.offsets_of(_TABLE_SIZES)[:-1, None]
         slots = (homes[:, :, None] ^ partial_bytes).reshape(_N_PREDICTORS, -1)
-        yield np.repeat(rows[at], 8), np.repeat(is_link[at], 8), slots, np.unpackbits(data[at])
+        yield np.repeat(rows[at], 8), np.repeat(kinds[at], 8), slots, np.unpackbits(data[at])
 
 
-def _links(words: pa.Array, tokens: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The distinct links of a block, each a token's last bytes and the next one's first, and every token's link."""
+def _registers(words: pa.Array, tokens: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
+    """Per token, a byte for the word used most before it in its text; 0 until one has ``_REGISTER_USES`` uses."""
+    data, offsets = arrays.raw_bytes(words)
+    terms = arrays.mix((arrays.places(np.diff(offsets)) * 256 + data + 1).astype(np.uint64))
+    marks = (np.add.reduceat(terms, offsets[:-1]) % 255 + 1).astype(np.int64)
+    rows, positions = arrays.owners(n_tokens), np.arange(len(tokens))
+    order = np.sort(tokens.astype(np.int64) << 32 | positions) & 0xFFFFFFFF
+    first_use = np.diff(rows[order] * len(words) + tokens[order], prepend=-1) != 0
+    uses = np.empty(len(tokens), np.int64)
+    uses[order] = positions - np.maximum.accumulate(positions * first_use) + 1
+    leaders = np.maximum.accumulate(rows << 40 | uses << 8 | marks[tokens] * (uses >= _REGISTER_USES))
+    registers = np.roll(leaders, 1).astype(np.uint8)
+    registers[arrays.offsets_of(n_tokens)[:-1]] = 0
+    return registers
+
+
+def _openings(words: pa.Array, tokens: np.ndarray, registers: np.ndarray) -> tuple[list[pa.Array], list[np.ndarray]]:
+    """The distinct links and heads of a block, and the place of every token's two among all units of the block."""
     data, offsets = arrays.raw_bytes(words)
     tails = np.zeros(len(words), np.int64)
-    for back in range(_LINK_CONTEXT, 0, -1):
+    for back in range(_TAIL_BYTES + 1, 1, -1):
         tails = tails << 8 | data.take(offsets[1:] - back, mode="clip") * (back <= np.diff(offsets))
     # Every text closes with the end token, so rolling puts one before each text, the first included.
-    distinct, links = arrays.factorize(tails[np.roll(tokens, 1)] << 8 | data[offsets[:-1]][tokens])
-    spelled = distinct.astype(">i8").view(np.uint8).reshape(-1, 8)[:, -_LINK_CONTEXT - 1 :]
-    return arrays.byte_strings(spelled.flatten(), spelled.shape[1] * np.arange(len(distinct) + 1)), links
+    links, link_of = arrays.factorize((tails[np.roll(tokens, 1)] << 8 | registers) << 8 | data[offsets[:-1]][tokens])
+    starts = pc.binary_slice(words, 0, _HEAD_BYTES).dictionary_encode()
+    heads, head_of = arrays.factorize(starts.indices.to_numpy().astype(np.int64)[tokens] << 8 | registers)
+    heads = pc.binary_join_element_wise(_low_bytes(heads, 1), starts.dictionary.take(heads >> 8), b"")
+    return [_low_bytes(links, _TAIL_BYTES + 2), heads], [len(words) + link_of, len(words) + len(links) + head_of]
+
+
+def _low_bytes(numbers: np.ndarray, width: int) -> pa.Array:
+    spelled = numbers.astype(">i8").view(np.uint8).reshape(-1, 8)[:, -width:]
+    return arrays.byte_strings(spelled.flatten(), width * np.arange(len(numbers) + 1))
 
 
 def _encode_block(part: pa.RecordBatch) -> list:
@@ -193,14 +224,15 @@ def _encode_block(part: pa.RecordBatch) -> list:
     tokens, n_tokens = tokens[kept], np.diff(np.cumsum(kept)[ends], prepend=0)
     words = encoded.dictionary
     words = pc.if_else(pc.equal(words, ""), _END, pc.binary_join_element_wise(words, " ", "")).cast(pa.binary())
-    links, link_of = _links(words, tokens)
+    registers = _registers(words, tokens, n_tokens)
+    openings, opening_of = _openings(words, tokens, registers)
+    kinds = arrays.owners([len(each) for each in (words, *openings)]).astype(np.int8)
     training = np.repeat(~part["held_out"].to_numpy(zero_copy_only=False), n_tokens)
-    n_units = len(words) + len(links)
-    counts = np.bincount(np.append(tokens[training], len(words) + link_of[training]), minlength=n_units)
-    fields = [pa.concat_arrays([words, links]), np.arange(n_units) >= len(words), counts]
-    units = arrays.lists([0, n_units], pa.StructArray.from_arrays(fields, ["unit", "link", "n"]))
+    counts = sum(np.bincount(used[training], minlength=len(kinds)) for used in (tokens, *opening_of))
+    fields = [pa.concat_arrays([words, *openings]), kinds, counts]
+    units = arrays.lists([0, len(kinds)], pa.StructArray.from_arrays(fields, ["unit", "kind", "n"]))
     per_text = (arrays.lists([0, len(part)], column) for column in (part["doc_id"], part["held_out"], n_tokens))
-    return [*per_text, [tokens.tobytes()], units]
+    return [*per_text, [tokens.tobytes()], [registers.tobytes()], units]
 
 
 def _total_block(block: pa.Table, prices: pa.Table) -> list:
@@ -208,6 +240,7 @@ def _total_block(block: pa.Table, prices: pa.Table) -> list:
     words = block["units"][0].values
     tokens, prices = np.frombuffer(block["tokens"][0].as_py(), np.int32), prices.sort_by("place")
     counts, bits = prices["n"].to_numpy(), prices["bits"].to_numpy()
+    _, (link_of, head_of) = _openings(words, tokens, np.frombuffer(block["registers"][0].as_py(), np.uint8))
     per_text = partial(np.add.reduceat, indices=arrays.offsets_of(n_tokens.to_numpy())[:-1])
     return [
         doc_ids,
@@ -215,6 +248,6 @@ def _total_block(block: pa.Table, prices: pa.Table) -> list:
         n_tokens,
         per_text(np.sign(counts)[tokens]),
         per_text(np.log10(counts + 1)[tokens]),
-        per_text(bits[tokens] + bits[len(words) + _links(words, tokens)[1]]),
+        per_text(bits[tokens] + bits[link_of] + bits[head_of]),
         per_text(np.diff(arrays.raw_bytes(words)[1])[tokens]),
     ]
