@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -68,14 +68,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-@contextmanager
-def iterating(*invariants: DataFrame) -> Iterator[None]:
-    """Run a loop of pinned steps: cache what every step reads, and release each step's shuffles when it ends.
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside a ``with`` block of pinned or spooled steps, have Spark release each step's shuffles when it ends.
 
-    Left to the garbage collector, the shuffle files of a long loop can fill the executors' disks.
+    Left to the garbage collector, the shuffle files of many steps can fill the executors' disks.
     """
+    return configured(spark, {_RELEASE_SHUFFLES: "true"})
+
+
+@contextmanager
+def iterating(*invariants: DataFrame) -> Iterator[None]:
+    """Run a loop of pinned steps: cache what every step reads, and release each step's shuffles when it ends."""
     with ExitStack() as stack:
         for frame in invariants:
             stack.enter_context(cached(frame)).count()
-        with configured(invariants[0].sparkSession, {_RELEASE_SHUFFLES: "true"}):
+        with releasing_shuffles(invariants[0].sparkSession):
             yield
