@@ -60,9 +60,15 @@ def map_groups(frame: DataFrame, keys: list[str], work: Callable[[pa.Table], Ite
 
 
 def sum_arrays(
-    frame: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...], size: int = SLICE_BYTES
+    frame: DataFrame,
+    add: Callable[[np.ndarray, pa.RecordBatch], None],
+    shape: tuple[int, ...],
+    finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> np.ndarray:
-    """The array that results when ``add(total, slice)`` has seen all rows. Tasks' totals are merged in stripes."""
+    """The array that results when ``add(total, slice)`` has seen all rows.
+
+    Tasks' totals are merged in stripes. ``finish`` converts the sums element by element before they are collected.
+    """
     length, schema = int(np.prod(shape)), "start long, stripe binary"
 
     def as_row(start: int, stripe: np.ndarray) -> pa.RecordBatch:
@@ -70,7 +76,7 @@ def sum_arrays(
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(length)
-        for part in slices(batches, size):
+        for part in slices(batches):
             add(total.reshape(shape), part)
         for start in range(0, length, _STRIPE):
             if (stripe := total[start : start + _STRIPE]).any():
@@ -81,11 +87,11 @@ def sum_arrays(
         for batch in batches:
             for start, stripe in zip(batch["start"].to_pylist(), batch["stripe"]):
                 sums[start] = sums.get(start, 0) + np.frombuffer(stripe.as_py())
-        yield from (as_row(*each) for each in sums.items())
+        yield from (as_row(start, finish(stripe)) for start, stripe in sums.items())
 
-    result = np.zeros(length)
+    result = finish(np.zeros(1)).repeat(length)
     for start, stripe in frame.mapInArrow(accumulate, schema).repartition("start").mapInArrow(merge, schema).collect():
-        result[start : start + _STRIPE] = np.frombuffer(stripe)
+        result[start : start + _STRIPE] = np.frombuffer(stripe, result.dtype)
     return result.reshape(shape)
 
 

@@ -19,13 +19,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm import arrays
 from tastemill.llm.batches import arrow_schema, map_slices, sum_arrays, texts_of
 from tastemill.operators.skew import lookup, sized
-from tastemill.workspace import spool
+from tastemill.workspace import releasing_shuffles, spool
 
 _END = "\n"
 _ORDERS = (1, 2, 3, 5)
@@ -37,6 +38,8 @@ _HEAD_BYTES = 3
 _GIVEN_BYTES = np.array([_HEAD_BYTES, _TAIL_BYTES + 1, 2])
 _REGISTER_USES = 3
 _TABLE_SIZES = 1 << np.array([16, 18, 20, 21, 22])
+# A count is stored as one byte: exactly below 32, and beyond that on a geometric scale. All slots take 15 MB.
+_LEVELS = np.append(np.arange(32), np.geomspace(32, 1e15, 224)).astype(np.float32)
 _CONFIDENCE_EDGES = (2, 6, 30)
 _N_GATES = len(_KINDS) * (len(_CONFIDENCE_EDGES) + 1) * (_N_PREDICTORS + 1)
 _N_KNOTS = 25
@@ -62,13 +65,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     blocks = map_slices(texts, _encode_block, schema, _BLOCK_BYTES)
     blocks = spool(blocks.withColumn("block", F.monotonically_increasing_id()))
     uses = blocks.select("block", F.posexplode("units").alias("place", "use")).select("block", "place", "use.*")
-    units = spool(uses.groupBy("unit", "kind").agg(F.sum("n").alias("n")))
+    with releasing_shuffles(docs.sparkSession):
+        units = spool(uses.groupBy("unit", "kind").agg(F.sum("n").alias("n")))
     trained = units.where(F.col("n") > 0)
     word = F.col("kind") == _WORD
     n_units, n_words, n_train = trained.agg(F.count("*"), F.count_if(word), F.sum(F.when(word, F.col("n")))).first()
     model = _fit(trained, n_units)
 
-    costs = map_slices(units, lambda part: (*part.columns, model.costs(part)), f"{units.schema.toDDL()}, bits double")
+    costs = map_slices(units, lambda part: (*part.columns, model.costs(part)), f"{units.schema.toDDL()}, bits float")
     priced = lookup(uses.drop("n"), sized(spool(costs), stored=True), "unit", "kind").drop("unit", "kind")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, bits double, n_bytes long"
     target = arrow_schema(schema)
@@ -90,25 +94,25 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
 @dataclass
 class _Mixer:
-    """Bit counts per slot, and per gate the predictors' weights followed by the knots of the probability map."""
+    """Count levels per slot, and per gate the predictors' weights followed by the knots of the probability map."""
 
-    counts: np.ndarray
+    levels: Broadcast
     weights: np.ndarray
 
     def costs(self, units: pa.RecordBatch) -> np.ndarray:
         """The code length of each unit in bits."""
         total = np.zeros(len(units))
         for rows, kinds, slots, bits in _events(units):
-            *_, refined = self._predict(self.counts.take(slots, axis=0), kinds)
+            *_, refined = self._predict(self._counts(slots), kinds)
             total += np.bincount(rows, np.log2(1 + np.exp(np.where(bits, -refined, refined))), len(units))
-        return total
+        return total.astype(np.float32)
 
     def learn(self, units: pa.RecordBatch) -> None:
         """One online pass. Each bit is taken out of its own counts, so that the mixer sees what new text would."""
         weights = units["n"].to_numpy()
         squares = np.full(self.weights.shape, 1.0)
         for rows, kinds, slots, bits in _events(units):
-            others = np.maximum(self.counts.take(slots, axis=0) - np.column_stack([1 - bits, bits]), 0)
+            others = np.maximum(self._counts(slots) - np.column_stack([1 - bits, bits]), 0)
             inputs, gates, knots, mixed, refined = self._predict(others, kinds)
             errors = weights[rows] * (bits - arrays.sigmoid(mixed))
             of_mixer = [np.bincount(gates, errors * logits, _N_GATES) for logits in inputs]
@@ -118,6 +122,9 @@ class _Mixer:
             squares += gradient**2
             self.weights += 0.1 * gradient / np.sqrt(squares)
 
+    def _counts(self, slots: np.ndarray) -> np.ndarray:
+        return _LEVELS.take(self.levels.value.take(slots, axis=0))
+
     def _predict(self, counts: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
         zeros, ones = counts[..., 0], counts[..., 1]
         inputs = np.log((ones + 0.2) / (zeros + 0.2))
@@ -136,12 +143,14 @@ def _fit(units: DataFrame, n_units: int) -> _Mixer:
         for rows, _, slots, bits in _events(part):
             np.add.at(total, (2 * slots + bits).ravel(), np.tile(weights[rows], _N_PREDICTORS))
 
-    counts = sum_arrays(units, count, (2 * _TABLE_SIZES.sum(),)).astype(np.float32).reshape(-1, 2)
+    with releasing_shuffles(units.sparkSession):
+        levels = sum_arrays(units, count, (2 * _TABLE_SIZES.sum(),), _nearest_levels)
+    levels = units.sparkSession.sparkContext.broadcast(levels.reshape(-1, 2))
     start = np.zeros((_N_GATES, _N_PREDICTORS + _N_KNOTS))
     start[:, :_N_PREDICTORS] = 1 / _N_PREDICTORS
 
     def learn(share: pa.Table) -> pa.Table:
-        mixer = _Mixer(counts, start.copy())
+        mixer = _Mixer(levels, start.copy())
         for part in share.sort_by("draw").combine_chunks().to_batches():
             mixer.learn(part)
         return pa.table({"place": np.arange(start.size), "weight": mixer.weights.ravel()})
@@ -152,7 +161,11 @@ def _fit(units: DataFrame, n_units: int) -> _Mixer:
     weights = start.copy()
     for place, weight in learned.groupBy("place").avg("weight").collect():
         weights.flat[place] = round(weight, 6)
-    return _Mixer(counts, weights)
+    return _Mixer(levels, weights)
+
+
+def _nearest_levels(counts: np.ndarray) -> np.ndarray:
+    return np.searchsorted((_LEVELS[1:] + _LEVELS[:-1]) / 2, counts).astype(np.uint8)
 
 
 def _events(units: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
@@ -232,14 +245,17 @@ def _encode_block(part: pa.RecordBatch) -> list:
     fields = [pa.concat_arrays([words, *openings]), kinds, counts]
     units = arrays.lists([0, len(kinds)], pa.StructArray.from_arrays(fields, ["unit", "kind", "n"]))
     per_text = (arrays.lists([0, len(part)], column) for column in (part["doc_id"], part["held_out"], n_tokens))
-    return [*per_text, [tokens.tobytes()], [registers.tobytes()], units]
+    # Stored byte plane by byte plane, the mostly empty upper bytes of the token numbers compress well.
+    planes = tokens.view(np.uint8).reshape(-1, 4).T
+    return [*per_text, [planes.tobytes()], [registers.tobytes()], units]
 
 
 def _total_block(block: pa.Table, prices: pa.Table) -> list:
     doc_ids, held_out, n_tokens = (block[name][0].values for name in ("doc_ids", "held_out", "n_tokens"))
     words = block["units"][0].values
-    tokens, prices = np.frombuffer(block["tokens"][0].as_py(), np.int32), prices.sort_by("place")
-    counts, bits = prices["n"].to_numpy(), prices["bits"].to_numpy()
+    planes = np.frombuffer(block["tokens"][0].as_py(), np.uint8).reshape(4, -1)
+    tokens, prices = planes.T.flatten().view(np.int32), prices.sort_by("place")
+    counts, bits = prices["n"].to_numpy(), prices["bits"].to_numpy().astype(float)
     _, (link_of, head_of) = _openings(words, tokens, np.frombuffer(block["registers"][0].as_py(), np.uint8))
     per_text = partial(np.add.reduceat, indices=arrays.offsets_of(n_tokens.to_numpy())[:-1])
     return [
