@@ -8,8 +8,8 @@ score does not depend on its neighbors.
 A token and its closing space are coded as three *units*. The *link* codes the first byte given the end of the token
 before, the *head* the next two, and the *word* the rest given its start. Link and head also see the *register*, a
 hash of the word that the text has used most so far, which tells its language and style. Equal units cost the same,
-so bits are predicted once per distinct unit of the corpus, and the costs are joined back to blocks of documents.
-A frequent word is thereby one row per block, not one per use.
+so bits are predicted once per distinct unit of the corpus. The costs of a bounded number of frequent units are
+broadcast, and those of all others are joined, so that neither texts nor hot words are shuffled.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm import arrays
-from tastemill.llm.batches import arrow_schema, map_slices, sum_arrays, texts_of
+from tastemill.llm.batches import map_slices, sum_arrays, texts_of
 from tastemill.operators.skew import lookup, sized
 from tastemill.workspace import releasing_shuffles, spool
 
@@ -34,8 +34,8 @@ _N_PREDICTORS = len(_ORDERS) + 1
 _KINDS = _WORD, _LINK, _HEAD = range(3)
 _TAIL_BYTES = 2
 _HEAD_BYTES = 3
-# Per kind of unit, how many of its leading bytes are only context.
-_GIVEN_BYTES = np.array([_HEAD_BYTES, _TAIL_BYTES + 1, 2])
+# A unit's first byte is its kind. Per kind, so many leading bytes are only context.
+_GIVEN_BYTES = 1 + np.array([_HEAD_BYTES, _TAIL_BYTES + 1, 2])
 _REGISTER_USES = 3
 _TABLE_SIZES = 1 << np.array([16, 18, 20, 21, 22])
 # A count is stored as one byte: exactly below 32, and beyond that on a geometric scale. All slots take 15 MB.
@@ -45,41 +45,31 @@ _N_GATES = len(_KINDS) * (len(_CONFIDENCE_EDGES) + 1) * (_N_PREDICTORS + 1)
 _N_KNOTS = 25
 _LOGIT_LIMIT = 12
 _STEP_BYTES = 2048
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
+_LONGEST_BROADCAST_UNIT = 32
 _UNITS_PER_LEARNER = 100_000
 
 
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, broadcast_units: int = 500_000) -> DataFrame:
     """Learn from all rows that are not ``held_out``, and score every row.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``. Tokens are the
     words between ASCII white space, with A-Z lower-cased, and one end. ``score`` is the model's log10 probability
     and ``base_score`` that of add-one unigrams. A null or empty text is its end alone, repeated rows count each
-    time, and a null ``held_out`` is false. Without training text every bit costs one bit.
+    time, and a null ``held_out`` is false. Without training text every bit costs one bit. ``broadcast_units`` bounds
+    what is broadcast, and has no effect on the result.
     """
     texts = texts_of(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    schema = (
-        "doc_ids array<long>, held_out array<boolean>, n_tokens array<long>, tokens binary, registers binary, "
-        "units array<struct<unit: binary, kind: byte, n: long>>"
-    )
-    blocks = map_slices(texts, _encode_block, schema, _BLOCK_BYTES)
-    blocks = spool(blocks.withColumn("block", F.monotonically_increasing_id()))
-    uses = blocks.select("block", F.posexplode("units").alias("place", "use")).select("block", "place", "use.*")
+    uses = map_slices(texts, _count_units, "unit binary, n long, uses long", _BLOCK_BYTES)
     with releasing_shuffles(docs.sparkSession):
-        units = spool(uses.groupBy("unit", "kind").agg(F.sum("n").alias("n")))
+        units = spool(uses.groupBy("unit").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
     trained = units.where(F.col("n") > 0)
-    word = F.col("kind") == _WORD
+    word = _is_word()
     n_units, n_words, n_train = trained.agg(F.count("*"), F.count_if(word), F.sum(F.when(word, F.col("n")))).first()
-    model = _fit(trained, n_units)
-
-    costs = map_slices(units, lambda part: (*part.columns, model.costs(part)), f"{units.schema.toDDL()}, bits float")
-    priced = lookup(uses.drop("n"), sized(spool(costs), stored=True), "unit", "kind").drop("unit", "kind")
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, bits double, n_bytes long"
-    target = arrow_schema(schema)
-    met = blocks.withColumn("units", F.filter("units", lambda use: use["kind"] == _WORD)["unit"]).groupBy("block")
-    totals = met.cogroup(priced.toDF(*priced.columns).groupBy("block")).applyInArrow(
-        lambda block, prices: pa.table(_total_block(block, prices), schema=target), schema
-    )
+    model = _fit(trained.drop("uses"), n_units)
+
+    priced = map_slices(units, lambda part: (*part.columns, model.costs(part)), f"{units.schema.toDDL()}, bits float")
+    totals = _text_totals(texts, spool(priced), broadcast_units)
     return totals.select(
         "doc_id",
         "held_out",
@@ -92,6 +82,37 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     )
 
 
+def _is_word() -> Column:
+    return F.substring("unit", 1, 1) == F.lit(bytes([_WORD]))
+
+
+def _text_totals(texts: DataFrame, priced: DataFrame, broadcast_units: int) -> DataFrame:
+    """Add up each text's ``priced`` units: the frequent ones where the text lies, the others through a join."""
+    octave, short = F.floor(F.log2("uses")), F.octet_length("unit") <= _LONGEST_BROADCAST_UNIT
+    octaves = sorted(priced.where(short).groupBy(octave).count().collect(), reverse=True)
+    reached = np.cumsum([count for _, count in octaves])
+    frequent = short & octave.isin([level for (level, _), total in zip(octaves, reached) if total <= broadcast_units])
+    prices = texts.sparkSession.sparkContext.broadcast(priced.where(frequent).drop("uses").toArrow().combine_chunks())
+
+    schema = (
+        "doc_id long, held_out boolean, n_tokens long, n_bytes long, "
+        "n_known long, log_counts double, bits double, rare array<binary>"
+    )
+    totals = map_slices(texts, partial(_total_block, prices), schema, _BLOCK_BYTES)
+    totals = spool(totals.withColumn("row", F.monotonically_increasing_id()))
+    rare = totals.select("row", F.explode("rare").alias("unit")).groupBy("row", "unit").count()
+    rare = lookup(rare, sized(priced.where(~frequent).drop("uses"), stored=True), "unit", how="inner")
+    of_words = F.when(_is_word(), F.col("count"))
+    rest = {
+        "n_known": of_words * F.least("n", F.lit(1)),
+        "log_counts": of_words * F.log10(F.col("n") + 1),
+        "bits": F.col("count") * F.col("bits").cast("double"),
+    }
+    sums = rare.groupBy("row").agg(F.struct(*(F.sum(value).alias(name) for name, value in rest.items())).alias("rest"))
+    whole = {name: F.col(name) + F.coalesce(F.col("rest")[name], F.lit(0)) for name in rest}
+    return totals.drop("rare").join(sums, "row", "left").withColumns(whole)
+
+
 @dataclass
 class _Mixer:
     """Count levels per slot, and per gate the predictors' weights followed by the knots of the probability map."""
@@ -155,7 +176,7 @@ def _fit(units: DataFrame, n_units: int) -> _Mixer:
             mixer.learn(part)
         return pa.table({"place": np.arange(start.size), "weight": mixer.weights.ravel()})
 
-    shares = units.withColumn("draw", F.xxhash64("unit", "kind"))
+    shares = units.withColumn("draw", F.xxhash64("unit"))
     shares = shares.withColumn("learner", F.pmod("draw", F.lit(n_units // _UNITS_PER_LEARNER + 1)))
     learned = shares.groupBy("learner").applyInArrow(learn, "place long, weight double")
     weights = start.copy()
@@ -172,7 +193,7 @@ def _events(units: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield, some thousand at a time, each coded bit's unit, that unit's kind, its slots, and its value."""
     data, offsets = arrays.raw_bytes(units["unit"])
     rows, places = arrays.owners(np.diff(offsets)), arrays.places(np.diff(offsets))
-    kinds = units["kind"].to_numpy()[rows]
+    kinds = data[offsets[:-1]][rows]
     terms = arrays.mix((places * 256 + data + 1).astype(np.uint64))
     before = np.cumsum(terms) - terms
     coded = np.flatnonzero(places >= _GIVEN_BYTES[kinds])
@@ -227,8 +248,9 @@ def _low_bytes(numbers: np.ndarray, width: int) -> pa.Array:
     return arrays.byte_strings(spelled.flatten(), width * np.arange(len(numbers) + 1))
 
 
-def _encode_block(part: pa.RecordBatch) -> list:
-    split = pc.ascii_split_whitespace(pc.binary_join_element_wise(pc.ascii_lower(part["text"]), " ", ""))
+def _encode(texts: pa.Array) -> tuple[pa.Array, list[np.ndarray], np.ndarray]:
+    """The distinct units of some texts, per kind the place of every token's unit, and each text's number of tokens."""
+    split = pc.ascii_split_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts), " ", ""))
     encoded, ends = split.flatten().dictionary_encode(), split.offsets.to_numpy()[1:] - 1
     # The added space leaves an empty word at each text's end, which serves as the end token. Other empty words go.
     tokens = encoded.indices.to_numpy()
@@ -237,33 +259,34 @@ def _encode_block(part: pa.RecordBatch) -> list:
     tokens, n_tokens = tokens[kept], np.diff(np.cumsum(kept)[ends], prepend=0)
     words = encoded.dictionary
     words = pc.if_else(pc.equal(words, ""), _END, pc.binary_join_element_wise(words, " ", "")).cast(pa.binary())
-    registers = _registers(words, tokens, n_tokens)
-    openings, opening_of = _openings(words, tokens, registers)
-    kinds = arrays.owners([len(each) for each in (words, *openings)]).astype(np.int8)
+    openings, opening_of = _openings(words, tokens, _registers(words, tokens, n_tokens))
+    units = [pc.binary_join_element_wise(bytes([kind]), each, b"") for kind, each in zip(_KINDS, (words, *openings))]
+    return pa.concat_arrays(units), [tokens, *opening_of], n_tokens
+
+
+def _count_units(part: pa.RecordBatch) -> tuple:
+    units, used, n_tokens = _encode(part["text"])
     training = np.repeat(~part["held_out"].to_numpy(zero_copy_only=False), n_tokens)
-    counts = sum(np.bincount(used[training], minlength=len(kinds)) for used in (tokens, *opening_of))
-    fields = [pa.concat_arrays([words, *openings]), kinds, counts]
-    units = arrays.lists([0, len(kinds)], pa.StructArray.from_arrays(fields, ["unit", "kind", "n"]))
-    per_text = (arrays.lists([0, len(part)], column) for column in (part["doc_id"], part["held_out"], n_tokens))
-    # Stored byte plane by byte plane, the mostly empty upper bytes of the token numbers compress well.
-    planes = tokens.view(np.uint8).reshape(-1, 4).T
-    return [*per_text, [planes.tobytes()], [registers.tobytes()], units]
-
-
-def _total_block(block: pa.Table, prices: pa.Table) -> list:
-    doc_ids, held_out, n_tokens = (block[name][0].values for name in ("doc_ids", "held_out", "n_tokens"))
-    words = block["units"][0].values
-    planes = np.frombuffer(block["tokens"][0].as_py(), np.uint8).reshape(4, -1)
-    tokens, prices = planes.T.flatten().view(np.int32), prices.sort_by("place")
-    counts, bits = prices["n"].to_numpy(), prices["bits"].to_numpy().astype(float)
-    _, (link_of, head_of) = _openings(words, tokens, np.frombuffer(block["registers"][0].as_py(), np.uint8))
-    per_text = partial(np.add.reduceat, indices=arrays.offsets_of(n_tokens.to_numpy())[:-1])
-    return [
-        doc_ids,
-        held_out,
+    count = partial(np.bincount, minlength=len(units))
+    return units, sum(count(each[training]) for each in used), sum(map(count, used))
+
+
+def _total_block(prices: Broadcast, part: pa.RecordBatch) -> tuple:
+    """Each text's totals over the units that have a price, and a list of its other units."""
+    units, used, n_tokens = _encode(part["text"])
+    found = pc.index_in(units, prices.value["unit"])
+    counts, bits = (prices.value[name].take(found).fill_null(0).to_numpy() for name in ("n", "bits"))
+    offsets, words = arrays.offsets_of(n_tokens), used[_WORD]
+    per_text = partial(np.add.reduceat, indices=offsets[:-1])
+    in_order = np.column_stack(used).ravel()
+    rare = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False)[in_order])
+    return (
+        part["doc_id"],
+        part["held_out"],
         n_tokens,
-        per_text(np.sign(counts)[tokens]),
-        per_text(np.log10(counts + 1)[tokens]),
-        per_text(bits[tokens] + bits[link_of] + bits[head_of]),
-        per_text(np.diff(arrays.raw_bytes(words)[1])[tokens]),
-    ]
+        per_text((np.diff(arrays.raw_bytes(units)[1]) - 1)[words]),
+        per_text(np.sign(counts)[words]),
+        per_text(np.log10(counts + 1)[words]),
+        sum(per_text(bits[each], dtype=float) for each in used),
+        arrays.lists(np.searchsorted(rare, len(_KINDS) * offsets), units.take(in_order[rare])),
+    )

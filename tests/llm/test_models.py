@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 from tastemill.llm.context_mixing import score_texts
 from tastemill.llm.language import fit_languages
 from tastemill.llm.quality import fit_quality
+from tastemill.llm.queries import language_model_scores
 from tastemill.llm.toxicity import BlockMaxIndex, score_toxicity
+from tests.conftest import data_folder
 from tests.llm.corpus import frame, odd_rows, prose, words
 
 LABELS = "doc_id long, toxic int"
 
 
-def test_unigram_scores_are_exact_and_the_mixer_prefers_familiar_text(spark):
+@pytest.mark.parametrize("broadcast_units", [200, 500_000])
+def test_unigram_scores_are_exact_and_the_mixer_prefers_familiar_text(spark, broadcast_units):
     rows = [(at, prose(at, 80) + " good morning dear friend", "aa") for at in range(100)] + odd_rows()
     probes = [prose("new", 80), prose("new", 80, "bb"), "good morning dear friend", "friend dear morning good"]
     rows += [(-1 - at, text, None) for at, text in enumerate(probes)]
-    found = score_texts(frame(spark, rows), F.col("doc_id") < 0).collect()
+    found = score_texts(frame(spark, rows), F.col("doc_id") < 0, broadcast_units).collect()
     counts = Counter(token for key, text, _ in rows if (key or 0) >= 0 for token in [*words(text), None])
     scored = {row.doc_id: row for row in found}
     assert len(found) == len(rows)
@@ -33,6 +36,12 @@ def test_unigram_scores_are_exact_and_the_mixer_prefers_familiar_text(spark):
     assert scored[-3].score > scored[-4].score + 1
 
 
+def test_the_mixer_beats_unigrams_on_held_out_documents(spark):
+    scores = language_model_scores(spark, data_folder("sf0.1")).where("held_out")
+    mixed, base = scores.agg(F.sum("score") / F.sum("n_tokens"), F.sum("base_score") / F.sum("n_tokens")).first()
+    assert base < mixed < 0
+
+
 def test_quality_is_learned_without_any_negative_label(spark):
     # Deliberately corrupted text, made up for the test.
     spoil = [str.upper, lambda text: text.replace(" ", "### "), lambda text: (text.split()[0] + " ") * 90]
