@@ -12,6 +12,8 @@ from tastemill.operators.matching import nearest_neighbors
 from tastemill.queries import factor_space
 from tastemill.queries.dataset import SPLIT_CLAUSE, VALID_CLAUSE, dump_clause, scaled
 from tastemill.queries.descriptions import PICK_GENRE_SQL
+from tastemill.session import BLOCK_BYTES, configured
+from tastemill.workspace import pin
 from tests.helpers import assert_same_table, distances, principal_coordinates, rows, run_sql, sql_vectors, vector_frame
 
 
@@ -129,6 +131,15 @@ def test_a_layout_with_many_copies_is_finite_and_repeatable(spark, forces):
     np.testing.assert_allclose(first, second, atol=1e-3)
 
 
+@pytest.mark.parametrize("forces", [StudentT(perplexity=5), Fuzzy(min_distance=0.1)])
+def test_a_layout_does_not_depend_on_the_number_of_blocks(spark, forces):
+    frame = vector_frame(spark, np.random.default_rng(3).normal(size=(200, 5)))
+    graph = pin(nearest_neighbors(frame, 10))
+    roomy = rows(neighbor_layout(frame, graph, forces, exchanges=2))
+    with configured(spark, {BLOCK_BYTES: 12_000}):
+        np.testing.assert_allclose(rows(neighbor_layout(frame, graph, forces, exchanges=2)), roomy, atol=1e-3)
+
+
 def test_a_single_vector_is_laid_out_at_the_origin(spark):
     frame = vector_frame(spark, np.ones((1, 4)))
     assert rows(neighbor_layout(frame, nearest_neighbors(frame, 10), Fuzzy(0.1))) == [(0, 0.0, 0.0)]
