@@ -1,14 +1,17 @@
 """Turn a model's exports into maps of its factor space, and into the words behind its hits and misses."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.draws import DEFAULT_SEED
+from tastemill.functions.forces import Fuzzy, StudentT
 from tastemill.functions.text import STOP_WORDS
 from tastemill.operators import outcomes, profiles
+from tastemill.operators.approximate import approximate_neighbors
 from tastemill.operators.holdout import valid_ratings
+from tastemill.operators.layout import neighbor_layout
 from tastemill.operators.pca import plane
 from tastemill.operators.tags import tag_terms
 from tastemill.plans.ingest import import_lists, import_side
@@ -25,15 +28,21 @@ def map_movies(
     dimensions: int = 0,
     seed: int = DEFAULT_SEED,
     overwrite: bool = False,
+    method: str = "pca",
+    neighbors: int = 100,
+    perplexity: float = 40.0,
+    min_distance: float = 0.1,
 ) -> DataFrame:
     """Place the movies of a vector dump in a plane, with their popularity and one genre each.
 
     Writes and returns ``map``. ``genre_counts`` counts each mapped movie under all its genres, and
-    ``picked_genres`` names the genres that the map's legend needs.
+    ``picked_genres`` names the genres that the map's legend needs. ``method`` is ``pca``, ``tsne`` (shaped by
+    ``neighbors`` and ``perplexity``) or ``umap`` (by ``neighbors`` and ``min_distance``).
     """
+    project = _projection(method, neighbors, perplexity, min_distance, seed)
     catalog, scores = tables.read_movies(spark, movies), tables.read_popularity(spark, popularity)
     table, counts, picked = claim(spark, output, "map", "genre_counts", "picked_genres", overwrite=overwrite)
-    points = plane(import_side(spark, dump, output, "movie", dimensions, overwrite))
+    points = project(import_side(spark, dump, output, "movie", dimensions, overwrite))
     mapped = tables.write_parquet(profiles.describe_movies(points, scores, catalog, seed), table)
     by_genre = profiles.movie_genres(catalog.join(mapped, "movie_id", "semi")).groupBy("genre")
     tables.write_csv(by_genre.agg(F.count("*").alias("n_movies")), counts)
@@ -42,12 +51,26 @@ def map_movies(
 
 
 def map_users(
-    spark: SparkSession, dump: str, ratings: str, output: str, dimensions: int = 0, overwrite: bool = False
+    spark: SparkSession,
+    dump: str,
+    ratings: str,
+    output: str,
+    dimensions: int = 0,
+    overwrite: bool = False,
+    method: str = "pca",
+    neighbors: int = 100,
+    perplexity: float = 40.0,
+    min_distance: float = 0.1,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Place the users of a vector dump in a plane, with their mean rating and activity. Writes and returns ``map``."""
+    """Place the users of a vector dump in a plane, with their mean rating and activity. Writes and returns ``map``.
+
+    ``method`` and its settings are those of ``map_movies``.
+    """
+    project = _projection(method, neighbors, perplexity, min_distance, seed)
     rows = tables.read_ratings(spark, ratings)
     [table] = claim(spark, output, "map", overwrite=overwrite)
-    points = plane(import_side(spark, dump, output, "user", dimensions, overwrite))
+    points = project(import_side(spark, dump, output, "user", dimensions, overwrite))
     return tables.write_parquet(profiles.describe_users(points, rows), table)
 
 
@@ -74,3 +97,19 @@ def analyze_errors(
     for outcome, folder in zip(("hit", "missed"), folders):
         tables.write_csv(terms.where(F.col("outcome") == outcome).drop("outcome"), folder)
     return terms
+
+
+def _projection(
+    method: str, neighbors: int, perplexity: float, min_distance: float, seed: int
+) -> Callable[[DataFrame], DataFrame]:
+    """The function that gives ``id, x, y`` for a vector table."""
+    forces = {"tsne": StudentT(perplexity), "umap": Fuzzy(min_distance)}
+    if method == "pca":
+        return plane
+    if method not in forces:
+        raise ValueError(f"A map's method is pca, tsne or umap, not {method!r}.")
+
+    def lay_out(vectors: DataFrame) -> DataFrame:
+        return neighbor_layout(vectors, approximate_neighbors(vectors, neighbors, seed=seed), forces[method], seed=seed)
+
+    return lay_out

@@ -51,6 +51,15 @@ def test_a_truth_file_is_taken_whole(spark, tmp_path, out):
     assert rows(diagnosis.analyze_errors(spark, dump, truth, tags, out), "outcome") == [("hit",)]
 
 
+def test_a_user_map_by_umap_separates_two_tastes(spark, tmp_path, out):
+    points = np.random.default_rng(0).normal(size=(40, 4)) + 30 * (np.arange(40) % 2)[:, None]
+    dump = write(tmp_path / "users", *(f"Row(id={at}, features={row})" for at, row in enumerate(points.tolist())))
+    ratings = write(tmp_path / "ratings.csv", HEADER, *(f"{user},1,4,9" for user in range(40)))
+    mapped = diagnosis.map_users(spark, dump, ratings, out, method="umap", neighbors=8)
+    sides = np.array(rows(mapped, "user_id", "x"))[:, 1] > 0
+    assert sides.tolist() == [sides[0], not sides[0]] * 20
+
+
 def test_a_small_distant_group_gets_its_own_cluster(spark):
     generator = np.random.default_rng(0)
     points = generator.normal(size=(200_000, 4)) + 10 * generator.normal(size=(19, 4))[np.arange(200_000) % 19]
