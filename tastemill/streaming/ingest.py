@@ -14,13 +14,18 @@ from tastemill.streaming.runner import FILES_PER_BATCH, run, stream_lines
 
 
 def follow_deliveries(
-    spark: SparkSession, deliveries: str, output: str, files_per_batch: int = FILES_PER_BATCH, every: str = ""
+    spark: SparkSession,
+    deliveries: str,
+    output: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str = "",
+    file_format: str = "",
 ) -> DataFrame:
     """Append each delivered rating to ``ratings`` exactly once, however far apart its copies arrive.
 
     Broken lines go to ``quarantine``. Returns the ratings table.
     """
-    parsed = RATING_FILES.parse(stream_lines(spark, deliveries, files_per_batch))
+    parsed = RATING_FILES.parse(stream_lines(spark, deliveries, files_per_batch, file_format))
     fresh = accepted(parsed).select(*RATING_COLUMNS).mapInArrow(_thin_out_copies, RATINGS).dropDuplicates()
 
     def appending(rows: DataFrame, name: str) -> DataStreamWriter:

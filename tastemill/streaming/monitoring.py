@@ -23,6 +23,7 @@ def follow_hit_rate(
     depth: int = DEPTH,
     files_per_batch: int = FILES_PER_BATCH,
     every: str = "",
+    file_format: str = "",
 ) -> DataFrame:
     """Count per day of event time the ratings, those by users with a list, and those that the list foresaw.
 
@@ -49,6 +50,6 @@ def follow_hit_rate(
         totals = add_totals(new.unionByName(old), "epoch_day")
         days.upsert(batch, totals.withColumn("hit_rate", F.try_divide(hits, "n_listed")))
 
-    stream = accepted(RATING_FILES.parse(stream_lines(spark, deliveries, files_per_batch)))
+    stream = accepted(RATING_FILES.parse(stream_lines(spark, deliveries, files_per_batch, file_format)))
     run(spark, each_batch(stream, output, update), every=every)
     return days.read()

@@ -22,6 +22,7 @@ def follow_popular(
     length: int = LIST_LENGTH,
     files_per_batch: int = FILES_PER_BATCH,
     every: str = "",
+    file_format: str = "",
 ) -> DataFrame:
     """Publish the popularity list as ``list`` after every batch, and return the last one."""
     published = VersionedTable(spark, f"{output}/list", _LIST, ["pos"])
@@ -30,7 +31,7 @@ def follow_popular(
         # Spark saves a batch's state only if the batch is computed, which a replay would otherwise skip.
         published.replace(batch, pin(top_movies(totals, prior, length).drop("rating_sum")))
 
-    stream = rating_totals(valid_ratings(stream_ratings(spark, ratings, files_per_batch)), "movie_id")
+    stream = rating_totals(valid_ratings(stream_ratings(spark, ratings, files_per_batch, file_format)), "movie_id")
     run(spark, each_batch(stream, output, publish, "complete"), every=every)
     return published.read()
 
@@ -43,6 +44,7 @@ def follow_monthly_popular(
     length: int = 10,
     files_per_batch: int = FILES_PER_BATCH,
     every: str = "",
+    file_format: str = "",
 ) -> DataFrame:
     """Keep a list per UTC month of event time in ``lists``, and return it. A late rating corrects its own month."""
     totals = VersionedTable(spark, f"{output}/totals", _MONTH_TOTALS, ["rating_month", "movie_id"])
@@ -54,7 +56,7 @@ def follow_monthly_popular(
         affected = totals.read().where(F.col("rating_month").isin(found["months"]))
         lists.upsert(batch, top_movies(affected, prior, length, per=["rating_month"]).drop("rating_sum"))
 
-    arriving = valid_ratings(stream_ratings(spark, ratings, files_per_batch))
+    arriving = valid_ratings(stream_ratings(spark, ratings, files_per_batch, file_format))
     dated = arriving.withColumn("rating_month", utc_month(F.col("ts"))).dropna(subset="rating_month")
     stream = rating_totals(dated, "rating_month", "movie_id")
     run(spark, each_batch(stream, output, update, "update"), every=every)

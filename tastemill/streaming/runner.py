@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tastemill.functions.ratings import RATING_COLUMNS
 from tastemill.session import configured
+from tastemill.sources.deliveries import RATING_FILES
 from tastemill.sources.files import holds_parquet
-from tastemill.sources.lines import LINES, source_file_name
-from tastemill.sources.tables import CSV_DIALECT, RATINGS
+from tastemill.sources.lines import LINES, accepted, source_file_name
+from tastemill.sources.tables import RATINGS
 
 FILES_PER_BATCH = 1000
 
@@ -17,18 +19,24 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_ratings(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """Typed ratings from Parquet or headered CSV files as they appear under ``path``."""
-    reader = spark.readStream.schema(RATINGS).option("maxFilesPerTrigger", files_per_batch)
-    if holds_parquet(spark, path):
-        return reader.parquet(_pattern(path))
-    return reader.options(**CSV_DIALECT).csv(_pattern(path))
+def stream_ratings(spark: SparkSession, path: str, files_per_batch: int, file_format: str = "") -> DataFrame:
+    """Typed ratings from files as they appear under ``path``; ``file_format`` is as for ``stream_lines``.
 
+    CSV is parsed strictly, as deliveries of ``userId,movieId,rating,timestamp``. A damaged line gives no rating;
+    ``follow_deliveries`` keeps such lines with their reasons.
+    """
+    if _is_parquet(spark, path, file_format):
+        return spark.readStream.schema(RATINGS).option("maxFilesPerTrigger", files_per_batch).parquet(_pattern(path))
+    return accepted(RATING_FILES.parse(stream_lines(spark, path, files_per_batch, "csv"))).select(*RATING_COLUMNS)
+
+
+def stream_lines(spark: SparkSession, path: str, files_per_batch: int, file_format: str = "") -> DataFrame:
+    """Lines from ``csv`` files, or from ``parquet`` tables of lines, as they appear.
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """Lines from text files, or from Parquet tables of lines, as they appear. An empty folder means text."""
+    Without a ``file_format`` the files that are there decide, and an empty folder means ``csv``.
+    """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    if holds_parquet(spark, path):
+    if _is_parquet(spark, path, file_format):
         return reader.schema(LINES).parquet(_pattern(path))
     text = reader.text(_pattern(path), lineSep="\n")
     return text.select(F.lit(None).cast("long").alias("line_id"), source_file_name(), F.col("value").alias("line"))
@@ -61,6 +69,12 @@ def run(spark: SparkSession, *writers: DataStreamWriter, every: str = "") -> Non
             query.stop()
 
 
+def _is_parquet(spark: SparkSession, path: str, file_format: str) -> bool:
+    if file_format not in ("", "csv", "parquet"):
+        raise ValueError(f"A stream's file format is csv or parquet, not {file_format!r}.")
+    return file_format == "parquet" if file_format else holds_parquet(spark, path)
+
+
 def _pattern(path: str) -> str:
     """A glob that matches just ``path``. A file stream accepts a single file only in this form."""
     parent, separator, name = path.rstrip("/").rpartition("/")

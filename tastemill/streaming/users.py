@@ -31,6 +31,7 @@ def follow_latest_ratings(
     keep: int = 3,
     files_per_batch: int = FILES_PER_BATCH,
     every: str = "",
+    file_format: str = "",
 ) -> DataFrame:
     """Keep each user's latest ratings by event time, and their number of ratings, in ``latest``. Returns it."""
     table = VersionedTable(spark, f"{output}/latest", _LATEST, ["user_id", "recency_rank"])
@@ -42,7 +43,8 @@ def follow_latest_ratings(
         latest = latest_ratings(arrived.union(known.select(*RATING_COLUMNS)), keep)
         table.upsert(batch, latest.join(counts, "user_id"))
 
-    run(spark, each_batch(valid_ratings(stream_ratings(spark, ratings, files_per_batch)), output, update), every=every)
+    stream = valid_ratings(stream_ratings(spark, ratings, files_per_batch, file_format))
+    run(spark, each_batch(stream, output, update), every=every)
     return table.read()
 
 
@@ -54,6 +56,7 @@ def follow_newcomers(
     reg: float = FOLD_IN_REG,
     files_per_batch: int = FILES_PER_BATCH,
     every: str = "",
+    file_format: str = "",
 ) -> DataFrame:
     """Give each user whom the model lacks a vector in ``vectors``, and refit it whenever they rate. Returns it."""
     factors = load_model(spark, model)
@@ -68,6 +71,6 @@ def follow_newcomers(
         history.upsert(batch, totals)
         vectors.upsert(batch, fold_in(totals, factors.movies, reg).withColumnRenamed("id", "user_id"))
 
-    stream = accepted(RATING_FILES.parse(stream_lines(spark, deliveries, files_per_batch)))
+    stream = accepted(RATING_FILES.parse(stream_lines(spark, deliveries, files_per_batch, file_format)))
     run(spark, each_batch(stream, output, update), every=every)
     return vectors.read()

@@ -12,6 +12,7 @@ from tastemill.sources import files
 from tastemill.streaming.ingest import follow_deliveries
 from tastemill.streaming.monitoring import follow_hit_rate
 from tastemill.streaming.popular import follow_monthly_popular, follow_popular
+from tastemill.streaming.runner import each_batch, run, stream_ratings
 from tastemill.streaming.users import follow_latest_ratings, follow_newcomers
 from tests.helpers import RATING_HEADER, assert_same_table, ridge_solution, rows, run_sql, sql_vectors, write_lines
 
@@ -57,6 +58,21 @@ def test_text_deliveries_are_deduplicated_and_quarantined(spark, tmp_path, out):
     assert rows(spark.read.parquet(f"{out}/quarantine")) == [(None, "a.csv", "1,10,four,5", "bad_value")]
 
 
+def test_a_csv_stream_takes_no_rating_from_a_damaged_line(spark, tmp_path, out):
+    # Deliberately corrupted lines, made up for the test.
+    write_lines(tmp_path / "inbox" / "a.csv", RATING_HEADER, "1,10,4.0,5", "3,77,3,5,17", "7;8;4.0;9", '1,11,4,"5')
+    assert rows(follow_popular(spark, str(tmp_path / "inbox"), out), "movie_id", "n_ratings") == [(10, 1)]
+
+
+def test_a_stream_on_an_empty_inbox_reads_the_format_it_was_given(spark, odd_dir, tmp_path, out):
+    source, inbox, counts = pq.read_table(f"{odd_dir}/movie_ratings.parquet"), tmp_path / "inbox", []
+    inbox.mkdir()
+    stream = stream_ratings(spark, str(inbox), 1, "parquet")
+    pq.write_table(source, inbox / "late.parquet")
+    run(spark, each_batch(stream, out, lambda batch, _: counts.append(batch.count())))
+    assert counts == [len(source)]
+
+
 def test_a_newcomer_is_refined_across_a_crash_between_two_tables(spark, odd_dir, tmp_path, out, monkeypatch):
     inbox, mark_complete = tmp_path / "inbox", files.mark_complete
     write_lines(inbox / "a.csv", "500,10,5,1", "501,11,2,1", "1,10,3,1", "502,4,3,1")
