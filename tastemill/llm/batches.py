@@ -49,6 +49,9 @@ def map_slices(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, size):
             yield pa.record_batch(list(work(part)), schema=target)
+        # Python workers are reused, and would otherwise hold the peak memory of their largest task for good.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 

@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm import arrays
-from tastemill.llm.batches import map_slices, texts_of
+from tastemill.llm.batches import map_slices, slices, texts_of
 from tastemill.llm.components import connect_groups
 from tastemill.operators.skew import lookup, sized
 from tastemill.workspace import spool
 
 _SLAB = 4096
+_COMPARED_ROWS = 64
 
 
 def near_duplicates(
@@ -142,12 +143,14 @@ def _sign(width: int, coordinates: int, part: pa.RecordBatch) -> tuple:
 
 def _collide(matches: int, payloads: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     signatures = arrays.raw_bytes(payloads)[0].view(np.uint32).reshape(len(payloads), -1)
-    return (signatures[left, None] == signatures[right]).sum(axis=2, dtype=np.uint16) >= matches
+    bands = (signatures[left[at : at + _COMPARED_ROWS], None] for at in range(0, len(left) + 1, _COMPARED_ROWS))
+    return np.vstack([(band == signatures[right]).sum(axis=2, dtype=np.uint16) >= matches for band in bands])
 
 
 def _overlap(width: int, percent: int, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Exact intersections, as products of slabs of the incidence matrix of shingles that occur more than once."""
-    shingles, sizes = _shingle_sets(texts, width)
+    parts = (_shingle_sets(part["text"], width) for part in slices([pa.record_batch({"text": texts})]))
+    shingles, sizes = map(np.concatenate, zip(*parts))
     _, columns = arrays.factorize(shingles)
     shared = np.bincount(columns) > 1
     rows, columns = arrays.owners(sizes)[shared[columns]], (np.cumsum(shared) - 1)[columns[shared[columns]]]
