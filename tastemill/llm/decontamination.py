@@ -4,13 +4,19 @@ Items and documents are cut into overlapping passages and weighted by TF-IDF, wi
 A distributed randomized SVD (Halko, Martinsson and Tropp, 2011) of the benchmark's passages gives the latent space,
 into which every corpus passage is folded. A high cosine there makes a candidate, which is then checked by longest
 common subsequence and by whether the item's answer appears.
+
+Leaks make an item's words frequent in the corpus, so a term never weighs less than its rarity in the benchmark says.
+Each benchmark passage also has an *anchor*, its heaviest five words in a row. Meeting it makes a candidate at any
+cosine, so that verbatim copies are found whatever the weights and the rank.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +32,8 @@ _OVERSAMPLING = 16
 _POWER_STEPS = 2
 _SLAB = 1024
 _FEWEST_WORDS = 5
+# A smaller benchmark cannot show that a term is rare, and counts as having so many items.
+_FEWEST_ITEMS = 100
 
 
 @dataclass(frozen=True)
@@ -52,7 +60,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rul
     items = benchmark.select(F.col("item_id").cast("long"), "text", F.coalesce(answer, F.lit("")).alias("answer"))
     items = spool(items.dropna(subset="text").distinct())
     n_shards = parts_of(items.agg(F.sum(F.octet_length(F.concat("text", "answer")))).first()[0] or 0, rules.shard_bytes)
-    idf = _inverse_frequencies(texts)
+    idf = _inverse_frequencies(texts, items)
     schema = "doc_id long, item_id long, cosine double, overlap double, has_answer boolean"
     found = [docs.sparkSession.createDataFrame([], schema)]
     for shard in range(n_shards):
@@ -114,6 +122,7 @@ class _Passages:
         rows = arrays.owners(n_runs)
         self.first = np.flatnonzero(rows[1:] == rows[:-1])
         self.rows, self.starts = rows[self.first], arrays.places(n_runs)[self.first] * _STRIDE
+        self.offsets = words.offsets[self.rows] + self.starts
 
     def paired(self, per_run: np.ndarray) -> np.ndarray:
         return np.hstack([per_run[self.first], per_run[self.first + 1]])
@@ -136,7 +145,7 @@ class _Passages:
 
 @dataclass(frozen=True)
 class _Index:
-    """One shard of the benchmark: its latent basis, and its passages as queries, each with its item."""
+    """One shard of the benchmark: its latent basis, and its passages as queries, each with its item and anchor."""
 
     idf: np.ndarray
     columns: np.ndarray
@@ -145,21 +154,40 @@ class _Index:
     item_of: np.ndarray
     items: list[_Item]
     item_terms: np.ndarray
+    filled: np.ndarray
+    anchors: np.ndarray
 
 
 def _terms(words: arrays.Words) -> np.ndarray:
     return (words.hashes >> 64 - _TERM_BITS).astype(np.int64)
 
 
-def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
+def _grams(words: arrays.Words) -> np.ndarray:
+    """Per word, a hash of the ``_FEWEST_WORDS`` words that start there."""
+    padded, grams = np.pad(words.hashes, (0, _FEWEST_WORDS)), words.hashes
+    for ahead in range(1, _FEWEST_WORDS):
+        grams = grams * arrays.GOLDEN + padded[ahead : ahead + len(grams)]
+    return grams
+
+
+def _anchors(words: arrays.Words, passages: _Passages) -> np.ndarray:
+    """The heaviest gram that lies wholly in each passage."""
+    weights = np.lib.stride_tricks.sliding_window_view(passages.paired(passages.weights), _FEWEST_WORDS, axis=1)
+    return _grams(words)[passages.offsets + (weights.sum(axis=2) * (weights[..., -1] > 0)).argmax(axis=1)]
+
+
+def _inverse_frequencies(texts: DataFrame, items: DataFrame) -> np.ndarray:
+    """Each term's IDF in the corpus, or in the benchmark if it occurs there and that is higher."""
+
     def add(total: np.ndarray, part: pa.RecordBatch) -> None:
         words = arrays.plain_words(part["text"])
         uses, _ = arrays.tally(words.rows << _TERM_BITS | _terms(words))
         np.add.at(total, uses & (1 << _TERM_BITS) - 1, 1.0)
         total[-1] += len(part)
 
-    counts = sum_arrays(texts, add, ((1 << _TERM_BITS) + 1,))
-    return np.log((counts[-1] + 2) / (counts[:-1] + 1)).astype(np.float32)
+    in_corpus, in_items = (sum_arrays(rows, add, ((1 << _TERM_BITS) + 1,)) for rows in (texts, items))
+    floor = np.log(max(in_items[-1], _FEWEST_ITEMS) / (in_items[:-1] + 1)) * (in_items[:-1] > 0)
+    return np.maximum(np.log((in_corpus[-1] + 2) / (in_corpus[:-1] + 1)), floor).astype(np.float32)
 
 
 def _build_index(shard: DataFrame, idf: np.ndarray, rules: Rules) -> _Index | None:
@@ -182,7 +210,8 @@ def _build_index(shard: DataFrame, idf: np.ndarray, rules: Rules) -> _Index | No
     item_terms = np.zeros((len(items), len(used) // 8 + 1), np.uint8)
     own = columns[_terms(words)]
     np.bitwise_or.at(item_terms, (words.rows, own >> 3), (1 << (own & 7)).astype(np.uint8))
-    return _Index(idf, columns, basis, queries[usable], passages.rows[usable], items, item_terms)
+    item_of, anchors = passages.rows[usable], _anchors(words, passages)[usable]
+    return _Index(idf, columns, basis, queries[usable], item_of, items, item_terms, filled[usable], anchors)
 
 
 def _randomized_svd(shard: DataFrame, idf: np.ndarray, columns: np.ndarray, rules: Rules) -> np.ndarray:
@@ -201,24 +230,41 @@ def _randomized_svd(shard: DataFrame, idf: np.ndarray, columns: np.ndarray, rule
     return (basis @ np.linalg.eigh(basis.T @ product).eigenvectors[:, -rules.rank :]).astype(np.float32)
 
 
-def _search(index: _Index, rules: Rules, part: pa.RecordBatch) -> list:
-    words = arrays.plain_words(part["text"])
-    passages, least = _Passages(words, index.idf), min(rules.min_overlap, rules.min_overlap_with_answer)
+def _anchored(index: _Index, words: arrays.Words, passages: _Passages) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of a passage and a query whose anchor starts in it."""
+    grams, order = _grams(words), np.argsort(index.anchors)
+    hits = np.flatnonzero(pc.is_in(pa.array(grams), pa.array(index.anchors)).to_numpy(zero_copy_only=False))
+    first, end = (np.searchsorted(index.anchors[order], grams[hits], side) for side in ("left", "right"))
+    at = np.searchsorted(passages.offsets, hits, "right") - 1
+    return np.repeat(at, end - first), order[np.repeat(first, end - first) + arrays.places(end - first)]
+
+
+def _candidates(index: _Index, rules: Rules, words: arrays.Words, passages: _Passages) -> Iterator[tuple]:
+    """Yield ``passage, query, cosine`` wherever the cosine is high or the query's anchor is met."""
     latent = passages.project(index.columns, index.basis) / passages.norms(index.idf)[:, None]
     columns, squares = index.columns.take(passages.paired(passages.terms)), passages.paired(passages.weights) ** 2
-    found = []
+    anchored, anchor_of = _anchored(index, words, passages)
     for start in range(0, len(latent), _SLAB):
         cosines = latent[start : start + _SLAB] @ index.queries.T
-        close = np.flatnonzero(cosines >= rules.min_cosine)
-        at, item_of = start + close // len(index.queries), index.item_of[close % len(index.queries)]
+        close, width = np.flatnonzero(cosines >= rules.min_cosine), len(index.queries)
+        at, query = start + close // width, close % width
         # Truncation also inflates cosines. The true one is at most the root of the share of weight on shared terms.
-        shared = index.item_terms[item_of[:, None], columns[at] >> 3] >> (columns[at] & 7) & 1
-        possible = (squares[at] * shared).sum(axis=1) >= rules.min_cosine**2 * squares[at].sum(axis=1)
-        for passage, number, cosine in zip(at[possible], item_of[possible], cosines.ravel()[close[possible]].tolist()):
-            row, item = passages.rows[passage], index.items[number]
-            text = words.hashes[words.offsets[row] : words.offsets[row + 1]]
-            overlap, has_answer = item.check(text, passages.starts[passage], least)
-            if overlap >= (least if has_answer else rules.min_overlap):
-                doc_id = part["doc_id"][row].as_py()
-                found.append((doc_id, item.item_id, min(round(cosine, 4), 1.0), overlap, has_answer))
+        shared = index.item_terms[index.item_of[query, None], columns[at] >> 3] >> (columns[at] & 7) & 1
+        needed = (rules.min_cosine * index.filled[query]) ** 2 * squares[at].sum(axis=1)
+        here = (start <= anchored) & (anchored < start + _SLAB)
+        exact = (anchored[here] - start) * width + anchor_of[here]
+        cells = np.union1d(close[(squares[at] * shared).sum(axis=1) >= needed], exact)
+        yield from zip(start + cells // width, cells % width, cosines.ravel()[cells].clip(0, 1).tolist())
+
+
+def _search(index: _Index, rules: Rules, part: pa.RecordBatch) -> list:
+    words = arrays.plain_words(part["text"])
+    passages, least = _Passages(words, index.idf), min(rules.min_overlap, rules.min_overlap_with_answer)
+    found = []
+    for passage, query, cosine in _candidates(index, rules, words, passages):
+        row, item = passages.rows[passage], index.items[index.item_of[query]]
+        text = words.hashes[words.offsets[row] : words.offsets[row + 1]]
+        overlap, has_answer = item.check(text, passages.starts[passage], least)
+        if overlap >= (least if has_answer else rules.min_overlap):
+            found.append((part["doc_id"][row].as_py(), item.item_id, round(cosine, 4), overlap, has_answer))
     return [list(column) for column in zip(*found)] or [[]] * 5

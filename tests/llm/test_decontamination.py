@@ -1,5 +1,6 @@
 """Planted benchmark items are found, and nothing else."""
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -43,3 +44,18 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     assert [(row.doc_id, row.has_answer) for row in find_contamination(frame(spark, rows), benchmark).collect()] == [
         (1, True)
     ]
+
+
+def among_rare_words(key, text):
+    filler = [f"w{key}x{place}" for place in range(60)]
+    return " ".join([*filler[: 12 + key % 25], text, *filler[12 + key % 25 :]])
+
+
+@pytest.mark.parametrize("n_words, reworded", [(5, False), (15, False), (15, True)])
+def test_a_short_item_is_found_when_a_third_of_the_documents_hold_it(spark, n_words, reworded):
+    item = prose("widespread", n_words)
+    leak = " ".join("other" if reworded and place % 5 == 2 else word for place, word in enumerate(item.split()))
+    rows = [(at, among_rare_words(at, leak * (at % 3 == 0)), "aa") for at in range(600)]
+    found = find_contamination(frame(spark, rows), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    leaked = sorted(row.doc_id for row in found.collect())
+    assert len(leaked) == 200 and leaked == list(range(0, 600, 3))
