@@ -38,7 +38,10 @@ _FEWEST_ITEMS = 100
 
 @dataclass(frozen=True)
 class Rules:
-    """When a passage is a candidate, and which share of an item's words must appear in order to confirm it."""
+    """When a passage is a candidate, and which share of an item's words must appear in order to confirm it.
+
+    ``min_passage_overlap`` of one full-length passage of the item confirms it too, however long the item is.
+    """
 
     rank: int = 128
     min_cosine: float = 0.35
@@ -46,6 +49,7 @@ class Rules:
     min_overlap_with_answer: float = 0.5
     shard_bytes: int = 1 << 20
     seed: int = 0
+    min_passage_overlap: float = 0.9
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -54,6 +58,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rul
     ``benchmark`` has ``item_id, text`` and perhaps an ``answer``; without one, an item's last quarter stands in.
     Case and punctuation are ignored. Null texts, and items of under five words, match nothing. Rows that share an
     id count as one document. Tasks receive the benchmark in shards of about ``shard_bytes``, one corpus pass each.
+    An excerpt counts if it covers a passage, as any 35 words in a row do; ``overlap`` is still of the whole item.
     """
     texts = texts_of(docs)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit("")
@@ -91,7 +96,7 @@ class _Item:
     """One benchmark item, ready to be looked for."""
 
     def __init__(self, item_id: int | None, words: np.ndarray, answer: np.ndarray):
-        self.item_id, self.length, self.positions = item_id, len(words), {}
+        self.item_id, self.words, self.length, self.positions = item_id, words, len(words), {}
         self.answer = (answer if len(answer) else words[-max(len(words) // 4, _FEWEST_WORDS) :]).tobytes()
         for place, word in enumerate(words.tolist()):
             self.positions[word] = self.positions.get(word, 0) | 1 << place
@@ -107,6 +112,11 @@ class _Item:
         longest = max(common_subsequence(self.positions, self.length, window) for window in windows)
         return longest / self.length, self.answer in around.tobytes()
 
+    def has_passage(self, start: int, words: np.ndarray, place: int, least: float) -> bool:
+        """Whether ``least`` of the passage at ``start`` lies near ``place``. A short last one is extended backwards."""
+        passage = _Item(self.item_id, self.words[: start + 2 * _STRIDE][-2 * _STRIDE :], self.words[:0])
+        return passage.length == 2 * _STRIDE and passage.check(words, place, least)[0] >= least
+
 
 class _Passages:
     """Texts cut into runs of ``_STRIDE`` words, padded at weight 0. A passage is a run and its successor."""
@@ -156,6 +166,7 @@ class _Index:
     item_terms: np.ndarray
     filled: np.ndarray
     anchors: np.ndarray
+    starts: np.ndarray
 
 
 def _terms(words: arrays.Words) -> np.ndarray:
@@ -210,8 +221,8 @@ def _build_index(shard: DataFrame, idf: np.ndarray, rules: Rules) -> _Index | No
     item_terms = np.zeros((len(items), len(used) // 8 + 1), np.uint8)
     own = columns[_terms(words)]
     np.bitwise_or.at(item_terms, (words.rows, own >> 3), (1 << (own & 7)).astype(np.uint8))
-    item_of, anchors = passages.rows[usable], _anchors(words, passages)[usable]
-    return _Index(idf, columns, basis, queries[usable], item_of, items, item_terms, filled[usable], anchors)
+    item_of, anchors, starts = passages.rows[usable], _anchors(words, passages)[usable], passages.starts[usable]
+    return _Index(idf, columns, basis, queries[usable], item_of, items, item_terms, filled[usable], anchors, starts)
 
 
 def _randomized_svd(shard: DataFrame, idf: np.ndarray, columns: np.ndarray, rules: Rules) -> np.ndarray:
@@ -264,7 +275,9 @@ def _search(index: _Index, rules: Rules, part: pa.RecordBatch) -> list:
     for passage, query, cosine in _candidates(index, rules, words, passages):
         row, item = passages.rows[passage], index.items[index.item_of[query]]
         text = words.hashes[words.offsets[row] : words.offsets[row + 1]]
-        overlap, has_answer = item.check(text, passages.starts[passage], least)
-        if overlap >= (least if has_answer else rules.min_overlap):
+        place, of_passage = passages.starts[passage], rules.min_passage_overlap * 2 * _STRIDE / item.length
+        overlap, has_answer = item.check(text, place, min(least, of_passage))
+        whole = overlap >= (least if has_answer else rules.min_overlap)
+        if whole or (overlap and item.has_passage(index.starts[query], text, place, rules.min_passage_overlap)):
             found.append((part["doc_id"][row].as_py(), item.item_id, round(cosine, 4), overlap, has_answer))
     return [list(column) for column in zip(*found)] or [[]] * 5

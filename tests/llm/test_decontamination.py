@@ -59,3 +59,17 @@ def test_a_short_item_is_found_when_a_third_of_the_documents_hold_it(spark, n_wo
     found = find_contamination(frame(spark, rows), spark.createDataFrame([(1, item)], "item_id long, text string"))
     leaked = sorted(row.doc_id for row in found.collect())
     assert len(leaked) == 200 and leaked == list(range(0, 600, 3))
+
+
+def test_excerpts_of_long_items_are_found_but_phrases_are_not(spark):
+    items = [prose("medium", 59).split(), prose("lengthy", 300).split()]
+    excerpts = [(0, 0, 40), (1, 70, 100), *((1, start, 35) for start in range(0, 266, 5))]
+    parts = [items[item][start : start + length] for item, start, length in excerpts]
+    parts += [items[1][start : start + 12] for start in range(0, 289, 4)] + [items[1][::-1]]
+    rows = [(at, among_rare_words(at, " ".join(part)), "aa") for at, part in enumerate(parts)]
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), "item_id long, text string")
+    found = find_contamination(frame(spark, rows), benchmark).collect()
+    assert len(found) == len(excerpts)
+    assert {(row.doc_id, row.item_id): row.overlap for row in found} == {
+        (at, item): length / len(items[item]) for at, (item, _, length) in enumerate(excerpts)
+    }
