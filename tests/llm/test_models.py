@@ -85,6 +85,29 @@ def test_one_insult_in_a_long_text_is_found_with_evidence(spark):
     assert all(row.evidence_ids[0] % 21 == row.doc_id % 21 for row in flagged)
 
 
+@pytest.mark.parametrize("exact", [True, False], ids=["copies", "near copies"])
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_insults(spark, exact):
+    # The insults and the long toxic text are made up for the test.
+    insults, rant = ["grubnik", "snarflet", "blorp"], " ".join(f"rare{at}" for at in range(1500))
+    rows = [(at, f"{prose(at, 400)} {insults[at % 3] * (at % 20 == 0)}", "aa") for at in range(1200)]
+    rows += [(at, f"{rant} grubnik {'' if exact else at}", "aa") for at in range(2000, 2030)]
+    rows += [(3000 + at, word, "aa") for at, word in enumerate(rant.split())]
+    labels = [(at, int(at % 20 == 0)) for at in range(1000)] + [(at, 1) for at in range(2000, 2030)]
+    found = score_toxicity(frame(spark, rows), spark.createDataFrame(labels, LABELS)).collect()
+    flagged = {row.doc_id for row in found if row.score >= 0.5 and row.doc_id < 2000}
+    assert len(flagged) == 60 and flagged == set(range(0, 1200, 20))
+    assert sum(bool(row.evidence_ids) for row in found if row.doc_id >= 3000) == (0 if exact else 1500)
+
+
+def test_block_max_search_equals_brute_force_over_thousands_of_terms():
+    generator = np.random.default_rng(0)
+    vectors = generator.random((400, 3000)) * (generator.random((400, 3000)) < 0.03)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    found, cosines = BlockMaxIndex(vectors[50:]).nearest(vectors[:50], 7)
+    exact = vectors[:50] @ vectors[50:].T
+    assert np.allclose(cosines, -np.sort(-exact)[:, :7]) and (found == np.argsort(-exact)[:, :7]).all()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text", None)]], ids=["no rows", "nothing to learn"])
 def test_models_without_training_data(spark, rows):
     docs, labels = frame(spark, rows), spark.createDataFrame([], LABELS)
