@@ -1,6 +1,6 @@
 """Score texts with a logistic context-mixing model of their bits (after Mahoney, 2005).
 
-Several predictors each look up bit counts under a hashed context. Their logits are mixed by a weight set that is
+Several predictors each look up bit counts under their own context. Their logits are mixed by a weight set that is
 gated by how many contexts have been seen and how often, and an adaptive probability map refines the result.
 Mixer and map learn online inside tasks, whose results are averaged; they are frozen for scoring, so that a text's
 score does not depend on its neighbors.
@@ -10,6 +10,10 @@ before, the *head* the next two, and the *word* the rest given its start. Link a
 hash of the word that the text has used most so far, which tells its language and style. Equal units cost the same,
 so bits are predicted once per distinct unit of the corpus. The costs of a bounded number of frequent units are
 broadcast, and those of all others are joined, so that neither texts nor hot words are shuffled.
+
+Counts are keyed by a 56-bit hash of the context, and grow with the corpus; no task holds them all. Units are dealt
+into blocks of bounded size. Each block sends its counts of a context to the one block that owns that context, and
+gets back the totals over all blocks.
 """
 
 from collections.abc import Iterator
@@ -24,8 +28,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm import arrays
-from tastemill.llm.batches import map_slices, sum_arrays, texts_of
+from tastemill.llm.batches import map_slices, texts_of
+from tastemill.operators.blocks import each_block, meet, parts_of, place
 from tastemill.operators.skew import lookup, sized
+from tastemill.session import configured
 from tastemill.workspace import releasing_shuffles, spool
 
 _END = "\n"
@@ -37,9 +43,9 @@ _HEAD_BYTES = 3
 # A unit's first byte is its kind. Per kind, so many leading bytes are only context.
 _GIVEN_BYTES = 1 + np.array([_HEAD_BYTES, _TAIL_BYTES + 1, 2])
 _REGISTER_USES = 3
-_TABLE_SIZES = 1 << np.array([16, 18, 20, 21, 22])
-# A count is stored as one byte: exactly below 32, and beyond that on a geometric scale. All slots take 15 MB.
-_LEVELS = np.append(np.arange(32), np.geomspace(32, 1e15, 224)).astype(np.float32)
+# A count is stored as one byte: exactly while it is small, and beyond that on a geometric scale.
+_EXACT_COUNTS = 32
+_LEVELS = np.append(np.arange(_EXACT_COUNTS), np.geomspace(_EXACT_COUNTS, 1e15, 256 - _EXACT_COUNTS)).astype(np.float32)
 _CONFIDENCE_EDGES = (2, 6, 30)
 _N_GATES = len(_KINDS) * (len(_CONFIDENCE_EDGES) + 1) * (_N_PREDICTORS + 1)
 _N_KNOTS = 25
@@ -48,6 +54,10 @@ _STEP_BYTES = 2048
 _BLOCK_BYTES = 4 << 20
 _LONGEST_BROADCAST_UNIT = 32
 _UNITS_PER_LEARNER = 100_000
+_BYTES_PER_LEARNER = 2 << 20
+_KEYS_PER_ROW = 256
+_SENT = "block int, sender int, start long, keys binary, counts binary"
+_TOTALS = "block int, start long, levels binary"
 
 
 def score_texts(docs: DataFrame, held_out: Column, broadcast_units: int = 500_000) -> DataFrame:
@@ -63,13 +73,12 @@ def score_texts(docs: DataFrame, held_out: Column, broadcast_units: int = 500_00
     uses = map_slices(texts, _count_units, "unit binary, n long, uses long", _BLOCK_BYTES)
     with releasing_shuffles(docs.sparkSession):
         units = spool(uses.groupBy("unit").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
-    trained = units.where(F.col("n") > 0)
-    word = _is_word()
-    n_units, n_words, n_train = trained.agg(F.count("*"), F.count_if(word), F.sum(F.when(word, F.col("n")))).first()
-    model = _fit(trained.drop("uses"), n_units)
-
-    priced = map_slices(units, lambda part: (*part.columns, model.costs(part)), f"{units.schema.toDDL()}, bits float")
-    totals = _text_totals(texts, spool(priced), broadcast_units)
+    trained, word = F.col("n") > 0, _is_word()
+    n_units, n_words, n_train, n_bytes = units.agg(
+        F.count_if(trained), F.count_if(trained & word), F.sum(F.when(word, F.col("n"))), F.sum(F.octet_length("unit"))
+    ).first()
+    n_blocks = max(parts_of(n_units, _UNITS_PER_LEARNER), parts_of(n_bytes or 0, _BYTES_PER_LEARNER))
+    totals = _text_totals(texts, _price(units, n_blocks), broadcast_units)
     return totals.select(
         "doc_id",
         "held_out",
@@ -113,27 +122,46 @@ def _text_totals(texts: DataFrame, priced: DataFrame, broadcast_units: int) -> D
     return totals.drop("rare").join(sums, "row", "left").withColumns(whole)
 
 
+class _Block:
+    """Some units in random order, with the whole corpus's counts for each of their bits."""
+
+    def __init__(self, units: pa.Table, totals: pa.Table):
+        self.units = units.sort_by("draw")
+        self.n = self.units["n"].to_numpy()
+        self.rows, self.kinds, keys = _coded_bytes(self.units["unit"].combine_chunks())
+        self.values, self.key_of = keys[0].astype(np.uint8), _ranked(keys.ravel())[1].reshape(keys.shape)
+        self.levels = _joined(totals.sort_by("start")["levels"], np.uint8).reshape(-1, 8, 2)
+
+    def events(self, fewest_uses: int = 0) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield, some thousand at a time, each coded bit's unit, that unit's kind, its counts, and its value."""
+        coded = np.flatnonzero(self.n[self.rows] >= fewest_uses)
+        for start in range(0, len(coded), _STEP_BYTES):
+            at = coded[start : start + _STEP_BYTES]
+            counts = _LEVELS.take(self.levels.take(self.key_of[:, at], axis=0)).reshape(_N_PREDICTORS, -1, 2)
+            yield np.repeat(self.rows[at], 8), np.repeat(self.kinds[at], 8), counts, np.unpackbits(self.values[at])
+
+
 @dataclass
 class _Mixer:
-    """Count levels per slot, and per gate the predictors' weights followed by the knots of the probability map."""
+    """Per gate, the predictors' weights followed by the knots of the probability map."""
 
-    levels: Broadcast
     weights: np.ndarray
 
-    def costs(self, units: pa.RecordBatch) -> np.ndarray:
+    def costs(self, block: _Block) -> np.ndarray:
         """The code length of each unit in bits."""
-        total = np.zeros(len(units))
-        for rows, kinds, slots, bits in _events(units):
-            *_, refined = self._predict(self._counts(slots), kinds)
-            total += np.bincount(rows, np.log2(1 + np.exp(np.where(bits, -refined, refined))), len(units))
+        total = np.zeros(len(block.units))
+        for rows, kinds, counts, bits in block.events():
+            *_, refined = self._predict(counts, kinds)
+            lengths = np.log2(1 + np.exp(np.where(bits, -refined, refined)))
+            total[rows[0] : rows[-1] + 1] += np.bincount(rows - rows[0], lengths)
         return total.astype(np.float32)
 
-    def learn(self, units: pa.RecordBatch) -> None:
+    def learn(self, block: _Block) -> None:
         """One online pass. Each bit is taken out of its own counts, so that the mixer sees what new text would."""
-        weights = units["n"].to_numpy()
+        weights = block.n
         squares = np.full(self.weights.shape, 1.0)
-        for rows, kinds, slots, bits in _events(units):
-            others = np.maximum(self._counts(slots) - np.column_stack([1 - bits, bits]), 0)
+        for rows, kinds, counts, bits in block.events(fewest_uses=1):
+            others = np.maximum(counts - np.column_stack([1 - bits, bits]), 0)
             inputs, gates, knots, mixed, refined = self._predict(others, kinds)
             errors = weights[rows] * (bits - arrays.sigmoid(mixed))
             of_mixer = [np.bincount(gates, errors * logits, _N_GATES) for logits in inputs]
@@ -143,9 +171,6 @@ class _Mixer:
             squares += gradient**2
             self.weights += 0.1 * gradient / np.sqrt(squares)
 
-    def _counts(self, slots: np.ndarray) -> np.ndarray:
-        return _LEVELS.take(self.levels.value.take(slots, axis=0))
-
     def _predict(self, counts: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
         zeros, ones = counts[..., 0], counts[..., 1]
         inputs = np.log((ones + 0.2) / (zeros + 0.2))
@@ -158,59 +183,105 @@ class _Mixer:
         return inputs, gates, knots, mixed, mixed + self.weights[gates, _N_PREDICTORS + knots]
 
 
-def _fit(units: DataFrame, n_units: int) -> _Mixer:
-    def count(total: np.ndarray, part: pa.RecordBatch) -> None:
-        weights = part["n"].to_numpy().astype(float)
-        for rows, _, slots, bits in _events(part):
-            np.add.at(total, (2 * slots + bits).ravel(), np.tile(weights[rows], _N_PREDICTORS))
-
+def _price(units: DataFrame, n_blocks: int) -> DataFrame:
+    """Fit the model to the units' training counts ``n``, and store the units with their cost in ``bits``."""
+    draw = F.xxhash64("unit")
+    blocks = place(units.withColumn("block", F.pmod(draw, F.lit(n_blocks)).cast("int")), n_blocks)
+    drawn = blocks.withColumn("draw", draw)
     with releasing_shuffles(units.sparkSession):
-        levels = sum_arrays(units, count, (2 * _TABLE_SIZES.sum(),), _nearest_levels)
-    levels = units.sparkSession.sparkContext.broadcast(levels.reshape(-1, 2))
+        sent = place(each_block(blocks, partial(_send_counts, n_blocks), _SENT), n_blocks)
+        # Most contexts are rare, so their levels are nearly all 0 or 1 and suit an entropy coder.
+        with configured(units.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+            totals = place(spool(each_block(sent, _total_counts, _TOTALS)), n_blocks)
+        mixer = _fit(drawn, totals)
+
+        def price(own: pa.Table, met: pa.Table) -> pa.Table:
+            block = _Block(own, met)
+            return block.units.drop_columns(["block", "draw"]).append_column("bits", pa.array(mixer.costs(block)))
+
+        return spool(meet(drawn, totals, price, f"{units.schema.toDDL()}, bits float"))
+
+
+def _fit(blocks: DataFrame, totals: DataFrame) -> _Mixer:
     start = np.zeros((_N_GATES, _N_PREDICTORS + _N_KNOTS))
     start[:, :_N_PREDICTORS] = 1 / _N_PREDICTORS
 
-    def learn(share: pa.Table) -> pa.Table:
-        mixer = _Mixer(levels, start.copy())
-        for part in share.sort_by("draw").combine_chunks().to_batches():
-            mixer.learn(part)
-        return pa.table({"place": np.arange(start.size), "weight": mixer.weights.ravel()})
+    def learn(own: pa.Table, met: pa.Table) -> pa.Table:
+        mixer, block = _Mixer(start.copy()), _Block(own, met)
+        mixer.learn(block)
+        learned = pa.table({"cell": np.arange(start.size), "weight": mixer.weights.ravel()})
+        return learned if block.n.any() else learned.slice(0, 0)
 
-    shares = units.withColumn("draw", F.xxhash64("unit"))
-    shares = shares.withColumn("learner", F.pmod("draw", F.lit(n_units // _UNITS_PER_LEARNER + 1)))
-    learned = shares.groupBy("learner").applyInArrow(learn, "place long, weight double")
     weights = start.copy()
-    for place, weight in learned.groupBy("place").avg("weight").collect():
-        weights.flat[place] = round(weight, 6)
-    return _Mixer(levels, weights)
+    for cell, weight in meet(blocks, totals, learn, "cell long, weight double").groupBy("cell").avg("weight").collect():
+        weights.flat[cell] = round(weight, 6)
+    return _Mixer(weights)
+
+
+def _send_counts(n_blocks: int, units: pa.Table) -> pa.Table:
+    """A block's distinct keys in order with their training counts, cut into rows for the blocks that own them."""
+    rows, _, keys = _coded_bytes(units["unit"].combine_chunks())
+    keys, key_of = _ranked(keys.ravel())
+    counts = np.bincount(key_of, np.tile(units["n"].to_numpy()[rows], _N_PREDICTORS))
+    homes = ((keys >> 32) * n_blocks >> 32).astype(np.int32)
+    starts = np.union1d(np.flatnonzero(np.diff(homes)) + 1, np.arange(0, len(keys), _KEYS_PER_ROW))
+    offsets = 8 * np.append(starts, len(keys))
+    keys, counts = (arrays.byte_strings(each.view(np.uint8), offsets) for each in (keys, counts))
+    senders = pa.repeat(units["block"][0], len(starts))
+    return pa.table({"block": homes[starts], "sender": senders, "start": starts, "keys": keys, "counts": counts})
+
+
+def _total_counts(sent: pa.Table) -> pa.Table:
+    """Answer each row: per key and bit of its byte, the levels of the zeros and ones seen at that point."""
+    keys, key_of = _ranked(_joined(sent["keys"], np.uint64))
+    counts = np.bincount(key_of, _joined(sent["counts"], np.float64))
+    values, levels = keys.astype(np.uint8), np.empty((len(keys), 8, 2), np.uint8)
+    changes = np.append(np.uint64(256), keys[1:] ^ keys[:-1])
+    for bit in range(8):
+        # Keys that agree in their context and in the bits before this one lie side by side.
+        starts = np.flatnonzero(changes >= 256 >> bit)
+        lengths, ones = np.diff(starts, append=len(keys)), counts * (values >> 7 - bit & 1)
+        for value, seen in enumerate((counts - ones, ones)):
+            levels[:, bit, value] = np.repeat(_nearest_levels(np.add.reduceat(seen, starts)), lengths)
+    offsets = arrays.offsets_of(pc.binary_length(sent["keys"]).to_numpy() // 8) * levels[0].size
+    answers = arrays.byte_strings(levels.take(key_of, axis=0).ravel(), offsets)
+    return pa.table({"block": sent["sender"], "start": sent["start"], "levels": answers})
+
+
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and each key's place among them. Only distinct keys are sorted."""
+    distinct, key_of = arrays.factorize(keys)
+    order, ranks = np.argsort(distinct), np.empty(len(distinct), np.int32)
+    ranks[order] = np.arange(len(order))
+    return distinct[order], ranks[key_of]
+
+
+def _joined(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), dtype)
 
 
 def _nearest_levels(counts: np.ndarray) -> np.ndarray:
-    return np.searchsorted((_LEVELS[1:] + _LEVELS[:-1]) / 2, counts).astype(np.uint8)
+    levels, large = np.minimum(counts, _EXACT_COUNTS).astype(np.uint8), np.flatnonzero(counts > _EXACT_COUNTS)
+    levels[large] = np.searchsorted((_LEVELS[1:] + _LEVELS[:-1]) / 2, counts[large])
+    return levels
 
 
-def _events(units: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield, some thousand at a time, each coded bit's unit, that unit's kind, its slots, and its value."""
-    data, offsets = arrays.raw_bytes(units["unit"])
+def _coded_bytes(units: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each coded byte's unit, that unit's kind, and per predictor a key: the context's hash, then the byte."""
+    data, offsets = arrays.raw_bytes(units)
     rows, places = arrays.owners(np.diff(offsets)), arrays.places(np.diff(offsets))
     kinds = data[offsets[:-1]][rows]
     terms = arrays.mix((places * 256 + data + 1).astype(np.uint64))
     before = np.cumsum(terms) - terms
-    coded = np.flatnonzero(places >= _GIVEN_BYTES[kinds])
-    for start in range(0, len(coded), _STEP_BYTES):
-        at = coded[start : start + _STEP_BYTES]
-        history = kind = kinds[at].astype(np.uint64) + 1
-        contexts = []
-        for order in range(1, max(_ORDERS) + 1):
-            history = history << 8 | data.take(at - order, mode="clip") * (order <= places[at])
-            if order in _ORDERS:
-                contexts.append(history)
-        contexts = arrays.mix(np.array([*contexts, before[at] - before[at - places[at]] + kind]))
-        # The bits of a byte seen so far, behind a leading one, pick a slot close to the context's own.
-        partial_bytes = (data[at, None].astype(int) | 256) >> np.arange(8, 0, -1)
-        homes = (contexts.view(np.int64) & _TABLE_SIZES[:, None] - 1) + arrays.offsets_of(_TABLE_SIZES)[:-1, None]
-        slots = (homes[:, :, None] ^ partial_bytes).reshape(_N_PREDICTORS, -1)
-        yield np.repeat(rows[at], 8), np.repeat(kinds[at], 8), slots, np.unpackbits(data[at])
+    at = np.flatnonzero(places >= _GIVEN_BYTES[kinds])
+    history = kind = kinds[at].astype(np.uint64) + 1
+    contexts, places, values = [], places[at], data[at]
+    for order in range(1, max(_ORDERS) + 1):
+        history = history << 8 | data.take(at - order, mode="clip") * (order <= places)
+        if order in _ORDERS:
+            contexts.append(history)
+    contexts.append(before[at] - before[at - places] + kind)
+    return rows[at], kinds[at], np.array([arrays.mix(context) << 8 | values for context in contexts])
 
 
 def _registers(words: pa.Array, tokens: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:

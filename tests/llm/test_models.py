@@ -1,6 +1,8 @@
 """The learned operators on held-out, odd and empty input."""
 
 import math
+import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -42,6 +44,16 @@ def test_the_mixer_beats_unigrams_on_held_out_documents(spark):
     assert base < mixed < 0
 
 
+def test_unseen_contexts_get_no_counts_from_a_large_vocabulary(spark):
+    # Random strings, made up for the test. The probes differ only in the order of bytes that training never saw.
+    draw = random.Random(0)
+    vocabulary = ["".join(draw.choices(string.ascii_lowercase + string.digits, k=10)) for _ in range(120_000)]
+    rows = [(at, " ".join(vocabulary[at::100]), None) for at in range(100)]
+    rows += [(-1 - at, "!!!" + "".join(draw.sample("#$%&()*+<=>?", 12)), None) for at in range(30)]
+    scores = [row.score for row in score_texts(frame(spark, rows), F.col("doc_id") < 0).where("held_out").collect()]
+    assert len(scores) == 30 and np.ptp(scores) < 1e-4
+
+
 def test_quality_is_learned_without_any_negative_label(spark):
     # Deliberately corrupted text, made up for the test.
     spoil = [str.upper, lambda text: text.replace(" ", "### "), lambda text: (text.split()[0] + " ") * 90]
