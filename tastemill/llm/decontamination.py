@@ -1,7 +1,7 @@
 """Find benchmark items in documents, verbatim or reworded, by latent semantic retrieval.
 
 Items and documents are cut into overlapping passages and weighted by TF-IDF, with frequencies from the whole corpus.
-A distributed randomized SVD (Halko, Martinsson and Tropp, 2011) of the benchmark's passages gives the latent space,
+A randomized SVD (Halko, Martinsson and Tropp, 2011), in one task per shard of the benchmark, gives the latent space,
 into which every corpus passage is folded. A high cosine there makes a candidate, which is then checked by longest
 common subsequence and by whether the item's answer appears.
 
@@ -17,20 +17,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm import arrays
-from tastemill.llm.batches import map_slices, sum_arrays, texts_of
-from tastemill.operators.blocks import parts_of, union_all
+from tastemill.llm.batches import map_groups, map_slices, slices, sum_arrays, texts_of
+from tastemill.operators import blocks
 from tastemill.operators.skew import lookup, sized
-from tastemill.workspace import spool
+from tastemill.workspace import pin, spool
 
 _TERM_BITS = 20
 _STRIDE = 12
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
 _SLAB = 1024
+_SCAN_BYTES = 32 << 20
 _FEWEST_WORDS = 5
 # A smaller benchmark cannot show that a term is rare, and counts as having so many items.
 _FEWEST_ITEMS = 100
@@ -57,23 +59,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rul
 
     ``benchmark`` has ``item_id, text`` and perhaps an ``answer``; without one, an item's last quarter stands in.
     Case and punctuation are ignored. Null texts, and items of under five words, match nothing. Rows that share an
-    id count as one document. Tasks receive the benchmark in shards of about ``shard_bytes``, one corpus pass each.
+    id count as one document. One pass searches all benchmark shards, of about ``shard_bytes``, one at a time.
     An excerpt counts if it covers a passage, as any 35 words in a row do; ``overlap`` is still of the whole item.
     """
     texts = texts_of(docs)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), "text", F.coalesce(answer, F.lit("")).alias("answer"))
     items = spool(items.dropna(subset="text").distinct())
-    n_shards = parts_of(items.agg(F.sum(F.octet_length(F.concat("text", "answer")))).first()[0] or 0, rules.shard_bytes)
-    idf = _inverse_frequencies(texts, items)
+    shards = _index_shards(items, _inverse_frequencies(texts, items), rules)
     schema = "doc_id long, item_id long, cosine double, overlap double, has_answer boolean"
-    found = [docs.sparkSession.createDataFrame([], schema)]
-    for shard in range(n_shards):
-        index = _build_index(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard), idf, rules)
-        if index:
-            found.append(map_slices(texts, partial(_search, index, rules), schema))
+    found = map_slices(texts, partial(_search_shards, shards, rules), schema, _SCAN_BYTES)
     strongest = (F.max(name).alias(name) for name in ("cosine", "overlap", "has_answer"))
-    return union_all(*found).groupBy("doc_id", "item_id").agg(*strongest)
+    return found.groupBy("doc_id", "item_id").agg(*strongest)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -201,8 +198,22 @@ def _inverse_frequencies(texts: DataFrame, items: DataFrame) -> np.ndarray:
     return np.maximum(np.log((in_corpus[-1] + 2) / (in_corpus[:-1] + 1)), floor).astype(np.float32)
 
 
-def _build_index(shard: DataFrame, idf: np.ndarray, rules: Rules) -> _Index | None:
-    table = shard.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
+def _index_shards(items: DataFrame, idf: np.ndarray, rules: Rules) -> list[Broadcast]:
+    """Index each shard in a task. The pickled indexes pass one by one into broadcasts, which can spill to disk."""
+
+    def build(shard: pa.Table) -> list:
+        index = _build_index(shard, idf, rules)
+        return [[cloudpickle.dumps(index)] if index else []]
+
+    n_bytes = items.agg(F.sum(F.octet_length(F.concat("text", "answer")))).first()[0] or 0
+    n_shards = blocks.parts_of(n_bytes, rules.shard_bytes)
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)).cast("int"))
+    indexes = pin(map_groups(blocks.place(dealt, n_shards), ["block"], build, "pickled binary"))
+    return [items.sparkSession.sparkContext.broadcast(row.pickled) for row in indexes.toLocalIterator()]
+
+
+def _build_index(shard: pa.Table, idf: np.ndarray, rules: Rules) -> _Index | None:
+    table = shard.sort_by([("item_id", "ascending"), ("text", "ascending")])
     words, answers = (arrays.plain_words(table[name].combine_chunks()) for name in ("text", "answer"))
     passages, n_words = _Passages(words, idf), np.diff(words.offsets)
     usable = n_words[passages.rows] >= _FEWEST_WORDS
@@ -211,7 +222,7 @@ def _build_index(shard: DataFrame, idf: np.ndarray, rules: Rules) -> _Index | No
     # Row 0 of the basis is zero, and serves all terms that the benchmark lacks.
     used, columns = np.unique(_terms(words)), np.zeros(len(idf), np.int32)
     columns[used] = np.arange(1, len(used) + 1)
-    basis = _randomized_svd(shard, idf, columns, rules)
+    basis = _randomized_svd(passages, idf, columns, rules)
     latent = passages.project(columns, basis) / passages.norms(idf)[:, None]
     # Scaled to make up for what truncation loses, and for the share of a passage that a short item can fill.
     filled = np.sqrt(np.minimum(n_words[passages.rows] / (2 * _STRIDE), 1))
@@ -225,19 +236,14 @@ def _build_index(shard: DataFrame, idf: np.ndarray, rules: Rules) -> _Index | No
     return _Index(idf, columns, basis, queries[usable], item_of, items, item_terms, filled[usable], anchors, starts)
 
 
-def _randomized_svd(shard: DataFrame, idf: np.ndarray, columns: np.ndarray, rules: Rules) -> np.ndarray:
-    """The leading right singular vectors of the unit TF-IDF passages ``A``. Spark computes each product ``AᵀA Q``."""
-
-    def add_product(basis: np.ndarray, total: np.ndarray, part: pa.RecordBatch) -> None:
-        passages = _Passages(arrays.plain_words(part["text"]), idf)
-        latent = passages.project(columns, basis) / passages.norms(idf)[:, None] ** 2
-        for terms, weights in zip(passages.paired(passages.terms).T, passages.paired(passages.weights).T):
-            np.add.at(total, columns[terms], weights[:, None] * latent)
-
+def _randomized_svd(passages: _Passages, idf: np.ndarray, columns: np.ndarray, rules: Rules) -> np.ndarray:
+    """The leading right singular vectors of the unit TF-IDF passages ``A``, from repeated products ``AᵀA Q``."""
     product = np.random.default_rng(rules.seed).normal(size=(columns.max() + 1, rules.rank + _OVERSAMPLING))
     for _ in range(_POWER_STEPS):
         basis = np.pad(np.linalg.qr(product[1:]).Q, ((1, 0), (0, 0)))
-        product = sum_arrays(shard, partial(add_product, basis), basis.shape)
+        latent, product = passages.project(columns, basis) / passages.norms(idf)[:, None] ** 2, np.zeros(basis.shape)
+        for terms, weights in zip(passages.paired(passages.terms).T, passages.paired(passages.weights).T):
+            np.add.at(product, columns[terms], weights[:, None] * latent)
     return (basis @ np.linalg.eigh(basis.T @ product).eigenvectors[:, -rules.rank :]).astype(np.float32)
 
 
@@ -268,7 +274,7 @@ def _candidates(index: _Index, rules: Rules, words: arrays.Words, passages: _Pas
         yield from zip(start + cells // width, cells % width, cosines.ravel()[cells].clip(0, 1).tolist())
 
 
-def _search(index: _Index, rules: Rules, part: pa.RecordBatch) -> list:
+def _search(index: _Index, rules: Rules, part: pa.RecordBatch) -> list[tuple]:
     words = arrays.plain_words(part["text"])
     passages, least = _Passages(words, index.idf), min(rules.min_overlap, rules.min_overlap_with_answer)
     found = []
@@ -280,4 +286,15 @@ def _search(index: _Index, rules: Rules, part: pa.RecordBatch) -> list:
         whole = overlap >= (least if has_answer else rules.min_overlap)
         if whole or (overlap and item.has_passage(index.starts[query], text, place, rules.min_passage_overlap)):
             found.append((part["doc_id"][row].as_py(), item.item_id, round(cosine, 4), overlap, has_answer))
+    return found
+
+
+def _search_shards(shards: list[Broadcast], rules: Rules, texts: pa.RecordBatch) -> list:
+    found = []
+    for shard in shards:
+        index = cloudpickle.loads(shard.value)
+        # A worker keeps every broadcast value that it has read. Without this copy, it reads the file again when needed.
+        vars(shard).pop("_value", None)
+        for part in slices([texts]):
+            found += _search(index, rules, part)
     return [list(column) for column in zip(*found)] or [[]] * 5

@@ -73,3 +73,13 @@ def test_excerpts_of_long_items_are_found_but_phrases_are_not(spark):
     assert {(row.doc_id, row.item_id): row.overlap for row in found} == {
         (at, item): length / len(items[item]) for at, (item, _, length) in enumerate(excerpts)
     }
+
+
+@pytest.mark.parametrize("n_items", [0, 12])
+def test_all_shards_are_searched_in_one_scan(spark, capsys, n_items):
+    items = [(at, prose(f"item {at}", 30)) for at in range(n_items)]
+    docs = frame(spark, [(at, among_rare_words(at, item), "aa") for at, item in [*items, (99, "")]])
+    found = find_contamination(docs, spark.createDataFrame(items, "item_id long, text string"), Rules(shard_bytes=500))
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert sorted((row.doc_id, row.item_id) for row in found.collect()) == [(at, at) for at in range(n_items)]
