@@ -2,7 +2,8 @@
 
 Pieces are dealt into shards of bounded size. In each, best-fit decreasing gives a start. Underfull sequences then
 move pieces, or exchange them one for one and two for one, for as long as that raises the sum of squared fills,
-which drains the emptiest sequences until they vanish.
+which drains the emptiest sequences until they vanish. The emptiest that remain in each shard then meet those of other
+shards, in ever fewer shards, and are packed again.
 """
 
 from bisect import bisect_left, insort
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 
 from tastemill.llm import arrays
 from tastemill.llm.batches import map_groups, map_slices, texts_of
+from tastemill.operators.blocks import parts_of, union_all
 from tastemill.workspace import spool
 
 _MOST_CACHED_WORDS = 1_000_000
@@ -24,6 +26,7 @@ _SLICE_BYTES = 4 << 20
 _ID_BYTES = 4
 _WORDS_PER_CALL = 128
 _SEPARATOR = "~"
+_SHARDS_PER_MERGE = 8
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -55,9 +58,16 @@ def pack(pieces: DataFrame, capacity: int, shard_rows: int = 20_000) -> DataFram
     rows = spool(rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial")))
     n_shards = max(-(-rows.count() // shard_rows), 1)
     rows = rows.select("*", "row.length", F.pmod(F.xxhash64("serial"), F.lit(n_shards)).alias("shard"))
-    schema = f"{rows.select('row').schema.toDDL()}, sequence_id long, offset long"
-    placed = map_groups(rows, ["shard"], partial(_pack_shard, capacity, n_shards), schema)
-    return placed.select("row.*", "sequence_id", "offset")
+    schema = f"{rows.select('row', 'serial').schema.toDDL()}, sequence_id long, offset long, loose boolean"
+    placed, settled = map_groups(rows, ["shard"], partial(_pack_shard, capacity, n_shards), schema), []
+    while n_shards > 1:
+        placed = spool(placed)
+        settled.append(placed.where(~F.col("loose")))
+        n_shards = parts_of(n_shards, _SHARDS_PER_MERGE)
+        shard = F.pmod(F.xxhash64("sequence_id"), F.lit(n_shards)).alias("shard")
+        loose = placed.where("loose").select("*", "row.length", shard)
+        placed = map_groups(loose, ["shard"], partial(_repack_shard, capacity), schema)
+    return union_all(*settled, placed).select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -130,10 +140,29 @@ def _pack_shard(capacity: int, n_shards: int, shard: pa.Table) -> tuple:
     if not ((lengths >= 1) & (lengths <= capacity)).all():
         raise ValueError(f"Every piece needs a length from 1 to {capacity}.")
     bins = improve(lengths, best_fit(lengths, capacity), capacity)
-    order = np.argsort(bins, kind="stable")
-    bins, before = bins[order], arrays.offsets_of(lengths[order])[:-1]
-    offsets = before - before[np.searchsorted(bins, bins)]
-    return shard["row"].take(order), bins * n_shards + shard["shard"][0].as_py(), offsets
+    return _lay_out(shard, bins * n_shards + shard["shard"][0].as_py(), capacity)
+
+
+def _repack_shard(capacity: int, shard: pa.Table) -> tuple:
+    """Pack whole sequences again under their own ids, never into more than they were."""
+    shard = shard.sort_by("serial")
+    lengths = shard["length"].to_numpy()
+    ids, bins = np.unique(shard["sequence_id"].to_numpy(), return_inverse=True)
+    start = min(bins, best_fit(lengths, capacity), key=np.max)
+    return _lay_out(shard, ids[improve(lengths, start, capacity)], capacity)
+
+
+def _lay_out(shard: pa.Table, ids: np.ndarray, capacity: int) -> tuple:
+    """The pieces by sequence, with their offsets and whether they are in one of the emptiest, which go on."""
+    order = np.argsort(ids, kind="stable")
+    shard, ids = shard.take(order), ids[order]
+    before = arrays.offsets_of(shard["length"].to_numpy())
+    _, starts, n_pieces = np.unique(ids, return_index=True, return_counts=True)
+    fills = before[starts + n_pieces] - before[starts]
+    emptiest, loose = np.argsort(fills, kind="stable"), fills < capacity
+    loose[emptiest] &= arrays.offsets_of(n_pieces[emptiest])[:-1] * _SHARDS_PER_MERGE < len(ids)
+    offsets = before[:-1] - np.repeat(before[starts], n_pieces)
+    return shard["row"], shard["serial"], ids, offsets, np.repeat(loose, n_pieces)
 
 
 class _Encoder:

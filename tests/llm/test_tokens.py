@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tastemill.llm.packing import assemble, best_fit, cut_pieces, improve, pack
@@ -49,6 +50,16 @@ def test_documents_can_be_read_back_from_their_sequences(spark, name):
     assert max(fills) <= 256 and sum(fills) == sum(len(ids) for _, ids in encoded) > 0.98 * 256 * len(fills)
 
 
+@pytest.mark.parametrize("n_pieces", [1200, 4000])
+def test_underfull_sequences_of_different_shards_are_merged(spark, n_pieces):
+    packed = pack(spark.range(n_pieces, numPartitions=2).withColumn("length", F.lit(25)), 100, shard_rows=200).collect()
+    sequences = {row.sequence_id for row in packed}
+    assert len(sequences) == n_pieces // 4
+    assert sorted(row.id for row in packed) == list(range(n_pieces))
+    places = {(key, offset) for key in sequences for offset in range(0, 100, 25)}
+    assert {(row.sequence_id, row.offset) for row in packed} == places
+
+
 def test_local_search_empties_a_bin_that_best_fit_needs():
     lengths = np.array([5, 4, 3, 3, 3, 2])
     start = best_fit(lengths, 10)
