@@ -1,5 +1,8 @@
 """Build small DataFrames, and compare results with SQL and with NumPy."""
 
+from contextlib import contextmanager
+from uuid import uuid4
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -99,3 +102,36 @@ def principal_coordinates(matrix, k):
 def distances(left, right):
     squares = (left**2).sum(axis=1)[:, None] - 2 * left @ right.T + (right**2).sum(axis=1)
     return np.sqrt(np.maximum(squares, 0))
+
+
+def crowd_ratings(n_users, n_movies=12):
+    """A pandas frame in which each of many users rates about two thirds of a few movies, some of them twice."""
+    random = np.random.default_rng(7)
+    users, movies = np.repeat(np.arange(n_users), n_movies), random.integers(n_movies, size=n_users * n_movies)
+    stars, times = random.integers(1, 11, len(users)) / 2, random.integers(1 << 24, size=len(users))
+    return pd.DataFrame({"user_id": users + (1 << 40), "movie_id": 7 * movies, "rating": stars, "ts": times})
+
+
+@contextmanager
+def recorded_stages(spark):
+    """Yields a list that afterwards holds Spark's metrics of the stages that ran inside the ``with`` block."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, core = context.statusTracker(), context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    attempts = (core.statusStore().lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number))
+    stages.extend(stage for stage in attempts if stage.numCompleteTasks())
+
+
+def shuffled_rows(stages):
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def most_rows_per_task(stages):
+    """The most shuffled rows that the tasks of any one stage read on average."""
+    return max(stage.shuffleReadRecords() / stage.numCompleteTasks() for stage in stages)
