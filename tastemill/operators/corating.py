@@ -22,10 +22,11 @@ from tastemill.functions.closeness import first_per_row
 from tastemill.functions.draws import bucket
 from tastemill.functions.ratings import whole_quotient
 from tastemill.functions.vectors import flat_values, list_offsets, to_lists
-from tastemill.operators.blocks import MOST_PARTITIONS, each_block, parts_of, place
+from tastemill.operators.blocks import MOST_PARTITIONS, each_block, parts_of, place, tasks_for
 from tastemill.operators.ordering import top_per_group
-from tastemill.operators.skew import key_sizes, lookup
+from tastemill.operators.skew import key_sizes, lookup, sized
 from tastemill.session import limits
+from tastemill.workspace import pin_measured
 
 _SHARDS_PER_MERGE = 8
 _BYTES_PER_CELL = 96
@@ -77,14 +78,23 @@ def recommend_by_corating(watched: DataFrame, neighbors: DataFrame, length: int)
     """``user_id, pos, movie_id, score``: unseen movies by their summed similarity to those a user has watched.
 
     ``watched`` has distinct ``user_id, movie_id`` rows, each of which votes for its movie's ``corating_neighbors``.
-    Votes are whole billionths, so that their sum, and with it every tie, is the same in any order.
+    Votes are whole billionths, so that their sum, and with it every tie, is the same in any order. A user's rows
+    meet in one task before they vote, so the votes themselves are never shuffled.
     """
     vote = F.struct("neighbor_id", F.floor(F.col("similarity") * _VOTES_PER_UNIT).alias("votes"))
     ballots = neighbors.groupBy("movie_id").agg(F.collect_list(vote).alias("ballot"))
-    votes = lookup(watched, ballots, "movie_id", how="inner").select("user_id", F.inline("ballot"))
-    score = (F.sum("votes") / _VOTES_PER_UNIT).alias("score")
-    scored = votes.groupBy("user_id", F.col("neighbor_id").alias("movie_id")).agg(score)
-    unseen = scored.join(watched, ["user_id", "movie_id"], "anti")
+    ballots, found = pin_measured(ballots, longest=F.max(F.size("ballot")))
+    ballots = sized(ballots, stored=True)
+    tasks = tasks_for(watched.sparkSession, watched.count() * (found["longest"] or 1))
+    if ballots.broadcastable:
+        voters = lookup(watched.repartition(tasks, "user_id"), ballots, "movie_id")
+    else:
+        voters = lookup(watched, ballots, "movie_id").repartition(tasks, "user_id")
+    # A null vote marks the watched movie itself as seen.
+    veto = F.array(F.struct(F.col("movie_id").alias("neighbor_id"), F.lit(None).cast("long").alias("votes")))
+    votes = voters.select("user_id", F.inline(F.coalesce(F.concat("ballot", veto), veto)))
+    score, seen = (F.sum("votes") / _VOTES_PER_UNIT).alias("score"), F.bool_or(F.col("votes").isNull()).alias("seen")
+    unseen = votes.groupBy("user_id", F.col("neighbor_id").alias("movie_id")).agg(score, seen).where(~F.col("seen"))
     best = top_per_group(unseen, ["user_id"], [F.desc("score"), "movie_id"], length)
     return best.select("user_id", "pos", "movie_id", "score")
 

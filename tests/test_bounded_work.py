@@ -3,6 +3,7 @@
 import numpy as np
 
 from tastemill.functions.forces import Fuzzy
+from tastemill.operators.corating import recommend_by_corating
 from tastemill.operators.layout import neighbor_layout
 from tastemill.operators.matching import nearest_neighbors
 from tastemill.workspace import pin
@@ -17,3 +18,12 @@ def test_a_layout_exchange_shuffles_no_row_per_point(spark):
             neighbor_layout(frame, graph, Fuzzy(0.1), exchanges)
         totals.append(helpers.shuffled_rows(stages))
     assert totals[1] - totals[0] < 3000
+
+
+def test_corating_votes_are_not_shuffled(spark):
+    watched = spark.range(2000).selectExpr("id div 2 AS user_id", "id % 2 * 50 AS movie_id")
+    neighbors = spark.range(1, 51).selectExpr("0L AS movie_id", "id AS neighbor_id", "id / 64 AS similarity")
+    with helpers.recorded_stages(spark) as stages:
+        found = helpers.rows(recommend_by_corating(watched, neighbors, 2))
+    assert found == [(user, pos, 50 - pos, (50 - pos) / 64) for user in range(1000) for pos in (1, 2)]
+    assert helpers.shuffled_rows(stages) < 2 * 2000
