@@ -6,6 +6,7 @@ from tastemill.functions.forces import Fuzzy
 from tastemill.operators.corating import recommend_by_corating
 from tastemill.operators.layout import neighbor_layout
 from tastemill.operators.matching import nearest_neighbors
+from tastemill.session import BLOCK_BYTES, configured
 from tastemill.workspace import pin
 from tests import helpers
 
@@ -27,3 +28,11 @@ def test_corating_votes_are_not_shuffled(spark):
         found = helpers.rows(recommend_by_corating(watched, neighbors, 2))
     assert found == [(user, pos, 50 - pos, (50 - pos) / 64) for user in range(1000) for pos in (1, 2)]
     assert helpers.shuffled_rows(stages) < 2 * 2000
+
+
+def test_lists_from_several_tiles_are_merged_without_a_row_per_entry(spark):
+    points = np.random.default_rng(4).normal(size=(600, 32))
+    with configured(spark, {BLOCK_BYTES: 400_000}), helpers.recorded_stages(spark) as stages:
+        found = helpers.rows(nearest_neighbors(helpers.vector_frame(spark, points), 40))
+    assert [matches for _, matches, _ in found] == helpers.distances(points, points).argsort(axis=1)[:, 1:41].tolist()
+    assert helpers.shuffled_rows(stages) < 600 * 40
