@@ -23,6 +23,7 @@ from tastemill.operators.tiles import Tiling, plan_tiling
 from tastemill.session import limits
 
 _MATCHES = "id long, matches array<long>, values array<double>"
+_ENTRIES_PER_BATCH = 1 << 19
 
 
 def top_matches(
@@ -124,8 +125,10 @@ def _comparable(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) ->
 def _match_broadcast(
     k: int, measure: Measure, candidates: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    step = max(1, _ENTRIES_PER_BATCH // k)
     for batch in batches:
-        yield from _match_tile(k, measure, False, pa.table(batch), candidates.value).to_batches()
+        for start in range(0, len(batch), step):
+            yield from _match_tile(k, measure, False, pa.table(batch.slice(start, step)), candidates.value).to_batches()
 
 
 def _match_tile(k: int, measure: Measure, skip_self: bool, queries: pa.Table, offered: pa.Table) -> pa.Table:

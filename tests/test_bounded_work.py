@@ -1,8 +1,14 @@
 """What a task holds and what a step shuffles stay bounded as the input grows."""
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 
+from tastemill.functions.closeness import Measure
 from tastemill.functions.forces import Fuzzy
+from tastemill.functions.vectors import to_lists
+from tastemill.operators import matching
 from tastemill.operators.corating import recommend_by_corating
 from tastemill.operators.layout import neighbor_layout
 from tastemill.operators.matching import nearest_neighbors
@@ -36,3 +42,12 @@ def test_lists_from_several_tiles_are_merged_without_a_row_per_entry(spark):
         found = helpers.rows(nearest_neighbors(helpers.vector_frame(spark, points), 40))
     assert [matches for _, matches, _ in found] == helpers.distances(points, points).argsort(axis=1)[:, 1:41].tolist()
     assert helpers.shuffled_rows(stages) < 600 * 40
+
+
+def test_long_lists_leave_python_in_bounded_batches():
+    vectors = to_lists(np.random.default_rng(5).normal(size=(3000, 2)))
+    catalogue = SimpleNamespace(value=pa.table({"match": np.arange(500), "vector": vectors[:500]}))
+    users = pa.record_batch({"id": np.arange(3000), "features": vectors})
+    batches = list(matching._match_broadcast(500, Measure.SCORE, catalogue, iter([users])))
+    assert pa.Table.from_batches(batches)["id"].to_pylist() == list(range(3000))
+    assert max(batch.nbytes for batch in batches) < 10_000_000
