@@ -17,7 +17,8 @@ GRID = ("first_tile", "query_parts", "candidate_parts")
 
 _COPIES_PER_STAGE = 32
 _FEWEST_QUERIES = 64
-_BYTES_PER_PAIR = 64
+# A marked pair is held as a row, as its filtered copy, and as several arrays of positions.
+_BYTES_PER_PAIR = 256
 
 
 class Tiling(NamedTuple):
@@ -75,6 +76,8 @@ def plan_tiling(bounds: Limits, asked: Shape, offered: Shape, k: int, n_pairs: i
     """One grid whose tiles fit a task, also with their share of ``n_pairs`` marked pairs, and occupy the cores."""
     query_rows, candidate_rows = part_sizes(bounds, asked.dims, k)
     across = parts_of(offered.rows, candidate_rows)
+    # Once a tile has more queries than candidates, further ones cost memory and save few copies.
+    query_rows = min(query_rows, max(offered.rows, query_rows // 4))
     down = max(
         parts_of(asked.rows, query_rows),
         parts_of(n_pairs * _BYTES_PER_PAIR / across, bounds.block_bytes),

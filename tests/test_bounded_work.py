@@ -9,10 +9,12 @@ from tastemill.functions.closeness import Measure
 from tastemill.functions.forces import Fuzzy
 from tastemill.functions.vectors import to_lists
 from tastemill.operators import matching
+from tastemill.operators.blocks import Shape
 from tastemill.operators.corating import recommend_by_corating
 from tastemill.operators.layout import neighbor_layout
 from tastemill.operators.matching import nearest_neighbors
-from tastemill.session import BLOCK_BYTES, configured
+from tastemill.operators.tiles import plan_tiling
+from tastemill.session import BLOCK_BYTES, Limits, configured
 from tastemill.workspace import pin
 from tests import helpers
 
@@ -51,3 +53,10 @@ def test_long_lists_leave_python_in_bounded_batches():
     batches = list(matching._match_broadcast(500, Measure.SCORE, catalogue, iter([users])))
     assert pa.Table.from_batches(batches)["id"].to_pylist() == list(range(3000))
     assert max(batch.nbytes for batch in batches) < 10_000_000
+
+
+def test_tiles_over_a_small_catalogue_hold_few_users_and_seen_movies():
+    bounds = Limits(cores=12, shuffle_partitions=12, broadcast_bytes=64 << 20, block_bytes=192 << 20, hot_key_rows=1)
+    for n_users, n_seen in ((10**6, 5 * 10**7), (10**7, 10**10)):
+        tiling = plan_tiling(bounds, Shape(n_users, 64), Shape(5000, 64), 100, n_seen)
+        assert n_users / tiling.down < 8000 and n_seen / tiling.down < 10**6
