@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import RATING_COLUMNS, is_valid, on_scale
-from tastemill.operators.blocks import union_all
+from tastemill.operators.blocks import cut_for, union_all
 from tastemill.operators.holdout import Split
 from tastemill.operators.model import FactorModel, predict
 from tastemill.operators.ordering import running_total
@@ -104,10 +104,12 @@ def time_leakage(split: Split) -> DataFrame:
         counted = seconds.withColumn(name, F.col("beyond") + F.sum("copies").over(newer) - F.col("copies"))
         return counted.where("asked").select(*within, "ts", name)
 
-    by_span = spool(merged(both, "movie_id", "span"))
-    rows = lookup(split.held_out, by_span.groupBy("movie_id").agg(F.sum("copies").alias("n_movie_train")), "movie_id")
-    rows = lookup(rows, later("n_movie_later", "movie_id"), "movie_id", "ts")
-    rows = lookup(rows, later("n_all_later"), "ts")
+    with cut_for(both.sparkSession, both.count()):
+        by_span = spool(merged(both, "movie_id", "span"))
+        per_movie = by_span.groupBy("movie_id").agg(F.sum("copies").alias("n_movie_train"))
+        rows = lookup(split.held_out, per_movie, "movie_id")
+        rows = lookup(rows, later("n_movie_later", "movie_id"), "movie_id", "ts")
+        rows = lookup(rows, later("n_all_later"), "ts")
     return rows.select("user_id", "recency_rank", "split", "movie_id", "n_movie_train", "n_movie_later", "n_all_later")
 
 

@@ -38,7 +38,7 @@ def running_total(
     ranged = frame.withColumn(name, amount).repartitionByRange(*within, *order)
     sliced, found = pin_measured(ranged.withColumn("_slice", F.spark_partition_id()), last=F.max("_slice"))
     so_far = Window.partitionBy("_slice", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = sliced.withColumn(name, F.sum(name).over(so_far))
+    summed = sliced.repartitionById((found["last"] or 0) + 1, "_slice").withColumn(name, F.sum(name).over(so_far))
     if found["last"]:
         # Only a slice's first and last group can continue elsewhere: two rows per slice to broadcast.
         summed = summed.join(F.broadcast(_carried(sliced, name, within)), ["_slice", *within], "left")

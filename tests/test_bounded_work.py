@@ -4,13 +4,16 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tastemill.functions.closeness import Measure
 from tastemill.functions.forces import Fuzzy
 from tastemill.functions.vectors import to_lists
 from tastemill.operators import matching
+from tastemill.operators.audits import time_leakage
 from tastemill.operators.blocks import Shape
 from tastemill.operators.corating import recommend_by_corating
+from tastemill.operators.holdout import draw_split
 from tastemill.operators.layout import neighbor_layout
 from tastemill.operators.matching import nearest_neighbors
 from tastemill.operators.tiles import plan_tiling
@@ -60,3 +63,22 @@ def test_tiles_over_a_small_catalogue_hold_few_users_and_seen_movies():
     for n_users, n_seen in ((10**6, 5 * 10**7), (10**7, 10**10)):
         tiling = plan_tiling(bounds, Shape(n_users, 64), Shape(5000, 64), 100, n_seen)
         assert n_users / tiling.down < 8000 and n_seen / tiling.down < 10**6
+
+
+@pytest.fixture
+def few_partitions(spark):
+    """Two shuffle partitions, and blocks that take 1,000 ratings."""
+    settings = {"spark.sql.shuffle.partitions": 2, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+    with configured(spark, settings | {BLOCK_BYTES: 128_000}):
+        yield
+
+
+def test_time_leakage_is_counted_in_tasks_of_bounded_size(spark, few_partitions):
+    given = helpers.crowd_ratings(2000).eval("ts = 64 * ts")
+    split = draw_split(spark.createDataFrame(given).localCheckpoint())
+    with helpers.recorded_stages(spark) as stages:
+        found = helpers.rows(time_leakage(split), "user_id", "recency_rank", "n_all_later")
+    held_out = helpers.rows(split.held_out, "user_id", "recency_rank", "ts")
+    times = np.array([ts for *_, ts in held_out])
+    assert found == [(*key, (given["ts"] > ts).sum() - (times > ts).sum()) for *key, ts in held_out]
+    assert helpers.most_rows_per_task(stages) <= 2000
