@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import RATING_COLUMNS, is_valid, newest_first
+from tastemill.operators.blocks import cut_for, tasks_for
 from tastemill.operators.cohorts import SplitRule, cohort_column
 from tastemill.operators.ordering import running_total, top_per_group
 from tastemill.operators.skew import KeySizes, key_sizes
+from tastemill.session import limits
 from tastemill.workspace import pin_measured
 
 _COPIES_PER_RUN = 1 << 16
@@ -94,29 +96,34 @@ def _booked(ratings: DataFrame, copies: int) -> DataFrame:
 
 def _ranked(ratings: DataFrame, sizes: KeySizes) -> DataFrame:
     """Ratings with ``recency_rank`` and their user's ``n_rows``. Hot users are ranked across many tasks."""
-    hot = sizes.hot()
+    tasks = tasks_for(ratings.sparkSession, sizes.n_rows)
+    half_task = max(sizes.n_rows // (2 * tasks), limits(ratings.sparkSession).hot_key_rows)
+    hot = sizes.above(min(sizes.fair_share, half_task))
     if hot is None:
-        return _ranked_in_place(ratings)
-    # There are at most two hot users per shuffle partition.
-    light = _ranked_in_place(ratings.join(F.broadcast(hot), "user_id", "anti"))
-    return light.unionByName(_ranked_in_slices(ratings.join(F.broadcast(hot), "user_id")))
+        return _ranked_in_place(ratings, tasks)
+    # There are at most two hot users per task or shuffle partition.
+    light = _ranked_in_place(ratings.join(F.broadcast(hot), "user_id", "anti"), tasks)
+    n_hot_rows = hot.agg(F.sum("n_rows")).first()[0]
+    return light.unionByName(_ranked_in_slices(ratings.join(F.broadcast(hot), "user_id"), n_hot_rows))
 
 
-def _ranked_in_place(ratings: DataFrame) -> DataFrame:
+def _ranked_in_place(ratings: DataFrame, tasks: int) -> DataFrame:
     history = Window.partitionBy("user_id").orderBy(*newest_first())
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return ratings.select(
+    return ratings.repartition(tasks, "user_id").select(
         *RATING_COLUMNS,
         F.row_number().over(history).cast("long").alias("recency_rank"),
         F.count("*").over(whole).alias("n_rows"),
     )
 
 
-def _ranked_in_slices(ratings: DataFrame) -> DataFrame:
+def _ranked_in_slices(ratings: DataFrame, n_rows: int) -> DataFrame:
     """Identical rows cannot be told apart by range, so they are ranked as one and then written out in runs."""
     distinct = ratings.groupBy(*RATING_COLUMNS, "n_rows").agg(F.count("*").alias("copies"))
-    summed = running_total(distinct, newest_first(), F.col("copies"), "last", within=["user_id"])
+    with cut_for(ratings.sparkSession, n_rows):
+        summed = running_total(distinct, newest_first(), F.col("copies"), "last", within=["user_id"])
     starts = F.sequence(F.col("last") - F.col("copies") + 1, "last", F.lit(_COPIES_PER_RUN))
-    runs = summed.withColumn("first", F.explode(starts)).repartition("user_id", "first")
+    runs = summed.withColumn("first", F.explode(starts))
+    runs = runs.repartition(tasks_for(ratings.sparkSession, n_rows), "user_id", "first")
     ranks = F.sequence("first", F.least("last", F.col("first") + _COPIES_PER_RUN - 1))
     return runs.select(*RATING_COLUMNS, F.explode(ranks).alias("recency_rank"), "n_rows")

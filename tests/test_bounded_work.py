@@ -12,8 +12,9 @@ from tastemill.functions.vectors import to_lists
 from tastemill.operators import matching
 from tastemill.operators.audits import time_leakage
 from tastemill.operators.blocks import Shape
+from tastemill.operators.cohorts import SplitRule
 from tastemill.operators.corating import recommend_by_corating
-from tastemill.operators.holdout import draw_split
+from tastemill.operators.holdout import draw_split, label_ratings
 from tastemill.operators.layout import neighbor_layout
 from tastemill.operators.matching import nearest_neighbors
 from tastemill.operators.tiles import plan_tiling
@@ -82,3 +83,17 @@ def test_time_leakage_is_counted_in_tasks_of_bounded_size(spark, few_partitions)
     times = np.array([ts for *_, ts in held_out])
     assert found == [(*key, (given["ts"] > ts).sum() - (times > ts).sum()) for *key, ts in held_out]
     assert helpers.most_rows_per_task(stages) <= 2000
+
+
+def assert_labelled_in_bounded_tasks(spark, given, rule):
+    ratings = spark.createDataFrame(given).localCheckpoint()
+    with helpers.recorded_stages(spark) as stages:
+        found = helpers.rows(label_ratings(ratings, rule), *given.columns, "recency_rank")
+    ordered = given.sort_values(["ts", "movie_id", "rating"], ascending=[False, True, False])
+    ranked = ordered.assign(recency_rank=ordered.groupby("user_id").cumcount() + 1)
+    assert found == sorted(ranked.itertuples(index=False, name=None))
+    assert helpers.most_rows_per_task(stages) <= 2000
+
+
+def test_ratings_are_ranked_in_tasks_of_bounded_size(spark, few_partitions):
+    assert_labelled_in_bounded_tasks(spark, helpers.crowd_ratings(2000), SplitRule())
