@@ -97,3 +97,9 @@ def assert_labelled_in_bounded_tasks(spark, given, rule):
 
 def test_ratings_are_ranked_in_tasks_of_bounded_size(spark, few_partitions):
     assert_labelled_in_bounded_tasks(spark, helpers.crowd_ratings(2000), SplitRule())
+
+
+def test_a_huge_user_is_ranked_in_tasks_of_bounded_size(spark, few_partitions):
+    given = helpers.crowd_ratings(2000)
+    given.loc[:20_000, "user_id"] = 1
+    assert_labelled_in_bounded_tasks(spark, given, SplitRule("random"))
