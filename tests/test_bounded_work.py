@@ -18,6 +18,7 @@ from tastemill.operators.holdout import draw_split, label_ratings
 from tastemill.operators.layout import neighbor_layout
 from tastemill.operators.matching import nearest_neighbors
 from tastemill.operators.tiles import plan_tiling
+from tastemill.plans.split import split_ratings
 from tastemill.session import BLOCK_BYTES, Limits, configured
 from tastemill.workspace import pin
 from tests import helpers
@@ -103,3 +104,10 @@ def test_a_huge_user_is_ranked_in_tasks_of_bounded_size(spark, few_partitions):
     given = helpers.crowd_ratings(2000)
     given.loc[:20_000, "user_id"] = 1
     assert_labelled_in_bounded_tasks(spark, given, SplitRule("random"))
+
+
+def test_a_split_is_stored_by_tasks_of_bounded_size(spark, few_partitions, tmp_path, out):
+    helpers.crowd_ratings(2000).to_parquet(ratings := str(tmp_path / "ratings.parquet"))
+    with helpers.recorded_stages(spark) as stages:
+        assert split_ratings(spark, ratings, out).count() == 24_000
+    assert helpers.most_rows_per_task(stages) <= 2000
