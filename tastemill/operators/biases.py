@@ -27,7 +27,7 @@ def fit_biases(ratings: DataFrame, damping: float = 10, sweeps: int = 10) -> Dat
         return sized(with_other_bias.groupBy(key).agg(count.alias("n"), (residual / (count + damping)).alias("bias")))
 
     with ExitStack() as scope:
-        by_user, by_movie = Lookup(pairs, "user_id", scope=scope), Lookup(pairs, "movie_id", scope=scope)
+        by_user, by_movie = (Lookup(pairs, key, scope=scope, n_joins=sweeps) for key in ("user_id", "movie_id"))
         users = None
         for _ in range(sweeps):
             movies = refit("movie_id", by_user.join(users) if users else pairs.withColumn("bias", F.lit(0.0)))

@@ -5,12 +5,14 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tastemill.functions.closeness import Measure
 from tastemill.functions.forces import Fuzzy
 from tastemill.functions.vectors import to_lists
 from tastemill.operators import matching
 from tastemill.operators.audits import time_leakage
+from tastemill.operators.biases import fit_biases
 from tastemill.operators.blocks import Shape
 from tastemill.operators.cohorts import SplitRule
 from tastemill.operators.corating import recommend_by_corating
@@ -19,7 +21,7 @@ from tastemill.operators.layout import neighbor_layout
 from tastemill.operators.matching import nearest_neighbors
 from tastemill.operators.tiles import plan_tiling
 from tastemill.plans.split import split_ratings
-from tastemill.session import BLOCK_BYTES, Limits, configured
+from tastemill.session import BLOCK_BYTES, BROADCAST_BYTES, Limits, configured
 from tastemill.workspace import pin
 from tests import helpers
 
@@ -111,3 +113,12 @@ def test_a_split_is_stored_by_tasks_of_bounded_size(spark, few_partitions, tmp_p
     with helpers.recorded_stages(spark) as stages:
         assert split_ratings(spark, ratings, out).count() == 24_000
     assert helpers.most_rows_per_task(stages) <= 2000
+
+
+def test_all_sweeps_of_a_bias_fit_share_one_broadcast_limit(spark, monkeypatch):
+    ratings = spark.createDataFrame(helpers.crowd_ratings(100)).localCheckpoint()
+    expected, sent, broadcast = helpers.rows(fit_biases(ratings, sweeps=3)), [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda table: sent.append(table.columns[0]) or broadcast(table))
+    with configured(spark, {BROADCAST_BYTES: 5000}):
+        assert helpers.rows(fit_biases(ratings, sweeps=3)) == [pytest.approx(row) for row in expected]
+    assert sent == ["movie_id"] * 3
