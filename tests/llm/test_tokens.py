@@ -3,17 +3,19 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from tastemill.llm.packing import assemble, best_fit, cut_pieces, improve, pack
+from tastemill.llm.packing import _Encoder, assemble, best_fit, cut_pieces, improve, pack
 from tastemill.llm.token_counts import CountingTransducer, count_tokens
 from tests.llm.corpus import frame, odd_rows, prose, tokenizer_file
 
 FRAGMENTS = st.sampled_from([*"'' \n\t \x85\x1cstrvelmdA1!é日", "  ", "'ll", "'re", "<|endoftext|>", "word" * 20])
+MARKS = st.sampled_from([*'.,;:!?)"~\u0301', "e.g.", "end."])
 TEXTS = st.lists(FRAGMENTS | st.text(max_size=2), max_size=60).map("".join)
 
 
@@ -50,6 +52,33 @@ def test_documents_can_be_read_back_from_their_sequences(spark, name):
     assert max(fills) <= 256 and sum(fills) == sum(len(ids) for _, ids in encoded) > 0.98 * 256 * len(fills)
 
 
+def test_a_word_is_tokenized_once_whatever_mark_follows_it(monkeypatch):
+    encoder, asked = _Encoder(tokenizer_file("word_bpe_49k.json")), []
+    ids = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: asked.append(text) or ids(text))
+    for texts in (["a heron, a heron.", "", "the heron"], ["no heron!! one heron?"]):
+        assert encoder.encode(pa.array(texts)) == [ids(text) for text in texts]
+    assert "".join(asked).count("heron") == 1
+
+
+@pytest.fixture(scope="module", params=["as given", "marks stay on words", "added token with a mark"])
+def encoder(request, tmp_path_factory):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    if request.param == "marks stay on words":
+        tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    if request.param == "added token with a mark":
+        tokenizer.add_tokens(["e.g."])
+    tokenizer.save(path := str(tmp_path_factory.mktemp("tokenizer") / "tokenizer.json"))
+    return _Encoder(path)
+
+
+@settings(max_examples=200, deadline=None)
+@given(texts=st.lists(st.lists(FRAGMENTS | MARKS, max_size=40).map("".join), min_size=1, max_size=5))
+def test_texts_encoded_word_by_word_get_the_ids_of_the_library(encoder, texts):
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(["skipped", *texts])[1:])]
+    assert found == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @pytest.mark.parametrize("n_pieces", [1200, 4000])
 def test_underfull_sequences_of_different_shards_are_merged(spark, n_pieces):
     packed = pack(spark.range(n_pieces, numPartitions=2).withColumn("length", F.lit(25)), 100, shard_rows=200).collect()
