@@ -17,6 +17,7 @@ from tastemill.operators.tags import tag_terms
 from tastemill.plans.ingest import import_lists, import_side
 from tastemill.sources import tables
 from tastemill.sources.files import claim
+from tastemill.workspace import spool
 
 
 def map_movies(
@@ -92,7 +93,8 @@ def analyze_errors(
     """
     ratings, tag_rows = valid_ratings(tables.read_ratings(spark, truth)), tables.read_tags(spark, tags)
     folders = claim(spark, output, "hit_terms", "missed_terms", overwrite=overwrite)
-    pairs = outcomes.pair_with_latest(import_lists(spark, dump, output, overwrite), ratings, latest)
+    lists = import_lists(spark, dump, output, overwrite)
+    pairs = spool(outcomes.pair_with_latest(lists, ratings, latest, stored=True))
     terms = tag_terms(tag_rows, stop_words, hit=outcomes.hits(pairs, depth), missed=outcomes.misses(pairs))
     for outcome, folder in zip(("hit", "missed"), folders):
         tables.write_csv(terms.where(F.col("outcome") == outcome).drop("outcome"), folder)

@@ -13,7 +13,7 @@ from tastemill.sources.dumps import print_lists, print_vectors
 from tastemill.sources.files import claim
 from tastemill.sources.models import load_model
 from tastemill.sources.splits import read_split
-from tastemill.sources.tables import read_ratings, read_table, write_parquet, write_popularity
+from tastemill.sources.tables import compressed, read_ratings, read_table, write_parquet, write_popularity
 
 SAMPLES = ("user_sample", "movie_sample")
 
@@ -27,10 +27,12 @@ def export_model(
     prior: int = DEFAULT_PRIOR,
     seed: int = DEFAULT_SEED,
     overwrite: bool = False,
+    compression: str = "none",
 ) -> DataFrame:
     """Export movie popularity, sampled vectors, and each test user's truth and list.
 
     Returns ``predictions`` (``user_id, relevant, recommended``), whose lists ``prediction_lines`` repeats as text.
+    ``compression`` names a codec for that text, such as ``gzip``.
     """
     stored, factors = read_split(spark, split), load_model(spark, model)
     outputs = "predictions", "prediction_lines", "popularity", *SAMPLES
@@ -39,7 +41,7 @@ def export_model(
     export_samples(spark, model, output, seed=seed)
     lists = recommendation_lists(factors, length, stored.test)
     predictions = write_parquet(pair_with_own_lists(truth_lists(stored.test), lists), table)
-    print_lists(predictions).write.text(text)
+    print_lists(predictions).write.options(**compressed(compression)).text(text)
     return predictions
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.draws import DEFAULT_SEED
-from tastemill.operators.blocks import union_all
+from tastemill.operators.blocks import parts_of, union_all
 from tastemill.operators.cohorts import FRACTIONS
 from tastemill.operators.evaluation import user_metrics
 from tastemill.plans.diagnosis import analyze_errors
@@ -18,9 +18,14 @@ from tastemill.plans.experiments import BASELINE_REPORT, tune_baseline
 from tastemill.plans.export import export_model
 from tastemill.plans.split import split_ratings
 from tastemill.plans.training import train_model
+from tastemill.session import configured, limits
 from tastemill.sources import files, splits, tables
 from tastemill.sources.models import load_model
 
+_TEXT_CODEC = "gzip"
+# A compressed rating takes about a twelfth of the room that it needs in a task.
+_EXPANSION = 12
+
 
 def run_study(
     spark: SparkSession,
@@ -37,25 +42,33 @@ def run_study(
     """Run the stages split, baseline, model, export and diagnosis, resuming after the last finished one.
 
     A stage is finished only if its folder is marked complete for the same arguments. Otherwise what it left is
-    set aside, and it runs again together with all later stages. Returns ``artifact, n_rows, test_map``.
+    set aside, and it runs again together with all later stages. The split's CSV files and the printed lists, which
+    are most of what a study writes, are gzipped. Returns ``artifact, n_rows, test_map``.
     """
     split, model = f"{output}/split", f"{output}/model"
     train, test = (f"{split}/{splits.FOLDERS[name]}" for name in ("train", "test"))
     stages = {
-        "split": partial(split_ratings, ratings=ratings, mode=mode, fractions=tuple(fractions), seed=seed),
+        "split": partial(
+            split_ratings, ratings=ratings, mode=mode, fractions=tuple(fractions), seed=seed, compression=_TEXT_CODEC
+        ),
         "baseline": partial(tune_baseline, split=split),
         "model": partial(train_model, train=train, rank=rank, reg=reg, iterations=iterations, seed=seed),
-        "export": partial(export_model, split=split, model=model, seed=seed),
+        "export": partial(export_model, split=split, model=model, seed=seed, compression=_TEXT_CODEC),
         "diagnosis": partial(analyze_errors, dump=f"{output}/export/prediction_lines", truth=test, tags=tags),
     }
 
     def is_finished(name: str) -> bool:
         return files.is_complete(spark, f"{output}/{name}", _fingerprint(stages[name]))
 
+    storage = {
+        "spark.sql.parquet.compression.codec": "zstd",
+        "spark.sql.files.maxPartitionBytes": parts_of(limits(spark).block_bytes, _EXPANSION),
+    }
     pending = list(dropwhile(is_finished, stages))
     for name, folder in zip(pending, files.claim(spark, output, *pending, overwrite=True)):
         logging.getLogger(__name__).info("Running the stage %s", name)
-        stages[name](spark, output=folder)
+        with configured(spark, storage):
+            stages[name](spark, output=folder)
         files.mark_complete(spark, folder, _fingerprint(stages[name]))
     return _inventory(spark, output)
 

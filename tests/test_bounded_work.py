@@ -1,5 +1,7 @@
 """What a task holds and what a step shuffles stay bounded as the input grows."""
 
+import gzip
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -20,7 +22,10 @@ from tastemill.operators.holdout import draw_split, label_ratings
 from tastemill.operators.layout import neighbor_layout
 from tastemill.operators.matching import nearest_neighbors
 from tastemill.operators.tiles import plan_tiling
+from tastemill.plans.diagnosis import analyze_errors
 from tastemill.plans.split import split_ratings
+from tastemill.plans.study import run_study
+from tastemill.plans.training import train_model
 from tastemill.session import BLOCK_BYTES, BROADCAST_BYTES, Limits, configured
 from tastemill.workspace import pin
 from tests import helpers
@@ -115,6 +120,45 @@ def test_a_split_is_stored_by_tasks_of_bounded_size(spark, few_partitions, tmp_p
     assert helpers.most_rows_per_task(stages) <= 2000
 
 
+def test_training_sums_repeated_ratings_in_as_many_tasks_as_read_them(spark, few_partitions, tmp_path, out):
+    given = helpers.crowd_ratings(200, 120)
+    given.to_csv(train := str(tmp_path / "train.csv"), index=False)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 30_000}), helpers.recorded_stages(spark) as stages:
+        saved = train_model(spark, train, out, rank=2, iterations=1)
+    found = helpers.rows(saved.where("side = 'movie'"), "id", "n_ratings")
+    assert dict(found) == given.groupby("movie_id").size().to_dict()
+    assert helpers.most_rows_per_task([stage for stage in stages if stage.outputRecords()]) <= 2000
+
+
+@pytest.fixture
+def tags(tmp_path):
+    return helpers.write_lines(tmp_path / "tags.csv", "userId,movieId,tag,timestamp", "1,7,quiet,5")
+
+
+def test_a_study_stores_its_split_and_its_printed_lists_compressed(spark, tags, tmp_path, out):
+    helpers.crowd_ratings(500, 40).to_parquet(ratings := str(tmp_path / "ratings.parquet"))
+    counts = dict(helpers.rows(run_study(spark, ratings, tags, out, rank=2, iterations=1), "artifact", "n_rows"))
+    assert [counts[name] for name in ("train", "val", "test", "predictions")] == [19_400, 300, 300, 100]
+    for folder, n_rows in (("split/split=train", 19_400), ("export/prediction_lines", 100)):
+        stored = b"".join(path.read_bytes() for path in Path(out, folder).glob("part-*"))
+        text = gzip.decompress(stored)
+        assert sum(not line.startswith(b"user_id,") for line in text.splitlines()) == n_rows
+        assert 2 * len(stored) < len(text)
+
+
+def test_hits_and_misses_share_one_join_of_the_lists(spark, tags, tmp_path, out):
+    lists = np.random.default_rng(6).integers(1 << 62, size=(200, 500))
+    lists[:150, 0] = 7
+    dump = str(tmp_path / "dump")
+    for user, movies in enumerate(lists.tolist()):
+        helpers.write_lines(Path(dump, f"{user}.txt"), f"Row(userId={user}, movieId={movies})")
+    truth = helpers.write_lines(tmp_path / "truth.csv", helpers.RATING_HEADER, *(f"{at},7,4,9" for at in range(200)))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), helpers.recorded_stages(spark) as stages:
+        found = helpers.rows(analyze_errors(spark, dump, truth, tags, out), "outcome", "term", "n")
+    assert found == [("hit", "quiet", 150), ("missed", "quiet", 50)]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 2.5 * lists.nbytes
+
+
 def test_all_sweeps_of_a_bias_fit_share_one_broadcast_limit(spark, monkeypatch):
     ratings = spark.createDataFrame(helpers.crowd_ratings(100)).localCheckpoint()
     expected, sent, broadcast = helpers.rows(fit_biases(ratings, sweeps=3)), [], F.broadcast
